@@ -1,0 +1,6 @@
+"""The accounting period that jobs report on unless they are given other dates."""
+
+from datetime import date
+
+OPENING_DAY = date(2023, 1, 1)
+CLOSING_DAY = date(2024, 12, 31)
