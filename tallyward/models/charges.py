@@ -88,6 +88,7 @@ def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def age_receivables(src: Sources, as_of: date | None = None) -> DataFrame:
     """What patient and responsible insurer owe per bill and service day, aged to ``as_of`` (today)."""
     items = with_bill(_with_payers(bill_lines(src), src), bills(src))
+    items = items.withColumn("line_copies", F.expr("line_copies * bill_copies"))
     sums = _sum_items(items, ["tran_id", reported_day().alias("actual_date")], balance_measures())
     return with_aging(with_totals(sums, "balance_due"), as_of)
 
