@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.dates import month_start
 from tallyward.functions.flags import is_insurer_line
+from tallyward.functions.money import or_zero
 from tallyward.models.entities import coded_lines
 from tallyward.operators.joins import join_parent
+from tallyward.operators.subtotals import subtotals
 from tallyward.session import checkpoint
 from tallyward.sources import Source, open_sources
 from tallyward.sources.schemas import LINE_KEY
@@ -19,22 +22,20 @@ def approx_distinct_patients(spark: SparkSession, source: Source, precision_bits
     One HyperLogLog sketch per month is merged upwards. The standard error is 1.04 / sqrt(2 ** precision_bits).
     """
     counted = {"patients": "patient_id", "visits": "ref_id"}
-    level = (F.grouping("office_id") + F.grouping("month")).cast("int")
-    return (
+    months = (
         open_sources(spark, source)["billing_header"]
         .where("office_id is not null and service_from is not null")
-        .groupBy("office_id", F.trunc("service_from", "month").alias("month"))
+        .groupBy("office_id", month_start("service_from").alias("month"))
         .agg(
             F.count("*").alias("bills"),
             *(F.hll_sketch_agg(column, precision_bits).alias(name) for name, column in counted.items()),
         )
-        .rollup("office_id", "month")
-        .agg(
-            level.alias("level"),
-            F.sum("bills").alias("bills"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-        .select("level", "office_id", "month", "bills", *counted)
+    )
+    return subtotals(
+        months,
+        {0: ["office_id", "month"], 1: ["office_id"], 2: []},
+        or_zero(F.sum("bills")).alias("bills"),
+        *(or_zero(F.hll_sketch_estimate(F.hll_union_agg(name))).alias(name) for name in counted),
     )
 
 

@@ -15,3 +15,8 @@ def column(value: ColumnLike) -> Column:
 def named(columns: Mapping[str, ColumnLike]) -> list[Column]:
     """The expressions of a mapping, each aliased to its key."""
     return [column(value).alias(name) for name, value in columns.items()]
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the plain sum of each named column, under the same name."""
+    return [F.expr(f"sum({name}) as {name}") for name in names]

@@ -7,61 +7,56 @@ from tallyward.sources.schemas import PATIENT_LINE
 
 
 def is_adjustment_bill() -> Column:
-    return F.col("adjustment_bill").eqNullSafe("Y")
-
-
-def is_case_form() -> Column:
-    return F.col("form_flag").eqNullSafe("U")
+    return F.expr("adjustment_bill <=> 'Y'")
 
 
 def is_patient_line() -> Column:
-    return F.col("line_id") == PATIENT_LINE
+    return F.expr(f"line_id = {PATIENT_LINE}")
 
 
 def is_insurer_line() -> Column:
-    return F.col("line_id") != PATIENT_LINE
+    return F.expr(f"line_id <> {PATIENT_LINE}")
 
 
 def is_settled() -> Column:
-    return F.col("is_pending") == 0
+    return F.expr("is_pending = 0")
 
 
 def patient_owes() -> Column:
-    return (F.col("is_pending") == 1) & (F.col("pat_balance") > 0)
+    return F.expr("is_pending = 1 and pat_balance > 0")
 
 
 def insurer_owes() -> Column:
-    return (F.col("is_pending") == 1) & (F.col("ins_balance") > 0)
+    return F.expr("is_pending = 1 and ins_balance > 0")
 
 
 def paid_by_patient() -> Column:
-    return F.col("paid_by") == "P"
+    return F.expr("paid_by = 'P'")
 
 
 def paid_by_insurer() -> Column:
-    return F.col("paid_by") == "I"
+    return F.expr("paid_by = 'I'")
 
 
 def is_adjustment_receipt() -> Column:
-    return F.col("payment_type").eqNullSafe("A")
+    return F.expr("payment_type <=> 'A'")
 
 
 def moves_money() -> Column:
     """Whether a receipt is known to be a payment. One without a type is neither this nor an adjustment."""
-    return F.col("payment_type") != "A"
+    return F.expr("payment_type <> 'A'")
 
 
 def payer_class() -> Column:
     """A payer line's insurance category in the terms that bill lines use for their responsible party."""
-    category = F.col("ins_category")
-    return F.when(category == "I", "CI").when(category == "P", "PI").otherwise("P")
+    return F.expr("case ins_category when 'I' then 'CI' when 'P' then 'PI' else 'P' end")
 
 
 def reported_day() -> Column:
     """The service day a line is reported under: its own on a case form, else its bill's."""
-    return F.when(is_case_form(), F.col("service_date")).otherwise(F.col("service_from"))
+    return F.expr("if(form_flag = 'U', service_date, service_from)")
 
 
 def reported_code() -> Column:
     """The procedure a line is reported under: the case code on a case form, else its own."""
-    return F.when(is_case_form(), F.col("case_code")).otherwise(F.col("billing_id"))
+    return F.expr("if(form_flag = 'U', case_code, billing_id)")

@@ -1,6 +1,6 @@
-"""Exact money arithmetic. Amounts stay decimal; only ratios are floating point."""
+"""Exact money arithmetic. Amounts are decimals or whole cents; only ratios are floating point."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnLike, column
@@ -24,20 +24,32 @@ def total(value: ColumnLike, where: Column | None = None) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """Aggregates: the total of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"cast(coalesce(sum({name}), 0) as {TOTAL_TYPE}) as {name}") for name in names]
 
 
 def nullable_totals(*names: str) -> list[Column]:
     """Aggregates: like ``totals``, but null where a column has no value at all."""
-    return [as_total(F.sum(name)).alias(name) for name in names]
-
-
-def times(value: ColumnLike, count: ColumnLike) -> Column:
-    """An amount taken ``count`` times. Most counts are 1, and those skip the decimal multiplication."""
-    value, count = column(value), column(count)
-    return F.when(count == 1, as_total(value)).otherwise(as_total(value * count))
+    return [F.expr(f"cast(sum({name}) as {TOTAL_TYPE}) as {name}") for name in names]
 
 
 def ratio(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """The quotient as a double, null for a zero divisor."""
     return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))
+
+
+def in_cents(rows: DataFrame) -> DataFrame:
+    """The rows with every decimal column as a bigint of hundredths, for jobs that sum many small groups.
+
+    A bigint sum takes a quarter of the memory of a decimal one and about half the shuffle. It is exact up to
+    92 quadrillion; beyond that Spark's ANSI mode raises an overflow error.
+    """
+    return rows.selectExpr(
+        *(f"bigint({name} * 100) as {name}" if kind.startswith("decimal") else name for name, kind in rows.dtypes)
+    )
+
+
+def from_cents(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with the named columns of hundredths as reported sums again."""
+    return rows.selectExpr(
+        *(f"cast({name} * 0.01 as {TOTAL_TYPE}) as {name}" if name in names else name for name in rows.columns)
+    )

@@ -1,4 +1,7 @@
-"""The charge model and the drill-downs that explain it."""
+"""The charge model and the drill-downs that explain it.
+
+Nearly every item is a group of its own here, so amounts travel as whole cents and become decimals at the end.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -6,13 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY
 from tallyward.functions.columns import ColumnLike
 from tallyward.functions.dates import month_start
 from tallyward.functions.flags import reported_day
-from tallyward.functions.money import as_total, or_zero
-from tallyward.models.entities import bill_lines, bills, coded_lines, payer_lines, with_bill
-from tallyward.models.layout import CHARGE_ROW, COUNTS, LABELS, PAYER_LABELS, in_mart_layout
+from tallyward.functions.money import from_cents, in_cents, or_zero
+from tallyward.models.entities import bill_lines, billed_lines, bills, payer_lines
+from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, in_mart_layout
 from tallyward.models.lines import build_folded_lines, fold_lines, opening_lines
 from tallyward.models.masters import with_employee, with_party
 from tallyward.models.measures import (
@@ -25,11 +27,12 @@ from tallyward.models.measures import (
     with_totals,
 )
 from tallyward.models.patients import with_patient_keys, with_patient_labels
-from tallyward.models.payers import with_balances, with_billing_order
+from tallyward.models.payers import billing_order, with_balances
 from tallyward.operators.copies import expand_copies
 from tallyward.sources import Source, Sources, open_sources
 from tallyward.sources.schemas import LINE_KEY, PAYER_KEY
 
+# Payer labels of a line without any payer, and of a payer line without a known plan or carrier.
 NO_PAYER, NO_INSURER = "(Zero Charge)", "Patient Responsible"
 
 # Items are grouped by these and their payer. The other labels follow, and are looked up after the shuffle.
@@ -45,21 +48,31 @@ def build_charge_data(
     """Counts, charges, write-offs, balances and net revenue by patient, bill, day, provider, payer and procedure.
 
     Balances are aged to ``as_of``, by default today. The lines come from a ``billing_lines`` model that has
-    already been built, or else from the sources. If ``src`` holds only some of the bills, ``openers`` must
+    already been built, or else from its folded form. If ``src`` holds only some of the bills, ``openers`` must
     give the ``opening_lines`` of all of them.
     """
-    measures = first_visit_measures() | anchored_measures() | settlement_measures() | balance_measures()
     items = _with_payer_labels(_items(src, billing_lines, openers), src)
-    sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, measures)
-    sums = with_totals(_with_names(sums, src), "write_off", "balance_due", "net_revenue")
-    return in_mart_layout(with_aging(sums, as_of))
+    sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), "write_off", "balance_due", "net_revenue")
+    return in_mart_layout(with_aging(_with_names(sums, src), as_of))
+
+
+def itemized_charges(src: Sources) -> DataFrame:
+    """The labels and summed measures of the charge model, before the items are grouped.
+
+    A report that only adds these up gets the same figures without the model's widest shuffle. The totals and
+    aging buckets are missing, because whether they are null depends on the whole group.
+    """
+    measures = _all_measures()
+    items = _with_names(_with_payer_labels(_items(src), src).withColumns(measures), src)
+    return from_cents(items.selectExpr(*LABELS, *measures), *AMOUNTS)
 
 
 def charge_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every line and payer behind the charge model, with the labels it is reported under."""
     src = open_sources(spark, source)
     items = _items(src).select(*PAYER_KEY, *GROUP_KEYS, "insurance_id", item_copies().alias("item_copies"))
-    return _with_names(_with_payer_labels(expand_copies(items, "item_copies"), src), src).select(*PAYER_KEY, *LABELS)
+    labelled = _with_names(_with_payer_labels(expand_copies(items, "item_copies"), src), src)
+    return labelled.selectExpr(*PAYER_KEY, *LABELS)
 
 
 def anchored_charges(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,9 +88,9 @@ def first_visit_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Write-offs, open credit and collected money per bill, whether or not the bill reaches the mart."""
-    src = open_sources(spark, source)
-    sums = _sum_items(_with_payers(bill_lines(src), src), ["tran_id"], settlement_measures())
-    return with_totals(sums, "write_off", "net_revenue").select(
+    src = open_sources(spark, source).in_cents()
+    items = _with_payers(bill_lines(src), src)
+    return _sum_items(items, ["tran_id"], settlement_measures(), "write_off", "net_revenue").select(
         "tran_id",
         *(f"{part}_write_off" for part in ("pat", "ins", "total")),
         "open_credit",
@@ -85,42 +98,42 @@ def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def age_receivables(src: Sources, as_of: date | None = None) -> DataFrame:
+def receivable_aging(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """What patient and responsible insurer owe per bill and service day, aged to ``as_of`` (today)."""
-    items = with_bill(_with_payers(bill_lines(src), src), bills(src))
-    items = items.withColumn("line_copies", F.expr("line_copies * bill_copies"))
-    sums = _sum_items(items, ["tran_id", reported_day().alias("actual_date")], balance_measures())
-    return with_aging(with_totals(sums, "balance_due"), as_of)
-
-
-def receivable_aging(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
-    """What is still owed per bill and service day, in 30-day buckets."""
-    return age_receivables(open_sources(spark, source), as_of)
+    src = open_sources(spark, source).in_cents()
+    lines = billed_lines(src, bills(src)).withColumn("line_copies", F.expr("line_copies * bill_copies"))
+    keys = ["tran_id", reported_day().alias("actual_date")]
+    return with_aging(_sum_items(_with_payers(lines, src), keys, balance_measures(), "balance_due"), as_of)
 
 
 def _items(src: Sources, billing_lines: DataFrame | None = None, openers: DataFrame | None = None) -> DataFrame:
-    """The folded billing lines of known patients, each paired with its payer lines."""
+    """The folded billing lines of known patients, each paired with its payer lines, in cents."""
+    src = src.in_cents()
     if billing_lines is not None:
-        return _with_payers(with_patient_keys(fold_lines(billing_lines), src, "inner"), src)
-    # Payers join while the lines are still partitioned by line, and patients join the bills, the smaller side.
-    lines, headers = _with_payers(coded_lines(src), src), with_patient_keys(bills(src), src, "inner")
-    return build_folded_lines(src, lines, headers, opening_lines(src) if openers is None else openers)
+        return _with_payers(fold_lines(with_patient_keys(in_cents(billing_lines), src, "inner")), src)
+    headers = with_patient_keys(bills(src), src, "inner")
+    return _with_payers(build_folded_lines(src, headers, opening_lines(src) if openers is None else openers), src)
 
 
 def _with_payers(lines: DataFrame, src: Sources) -> DataFrame:
-    payers = with_billing_order(with_balances(payer_lines(src), src))
+    is_first_payer = F.row_number().over(billing_order()) == 1
+    payers = with_balances(payer_lines(src), src).withColumn("is_first_payer", is_first_payer)
     return lines.join(payers, LINE_KEY, "left").withColumn("payer_copies", F.expr("coalesce(payer_copies, 1)"))
 
 
-def _sum_items(items: DataFrame, keys: Sequence[ColumnLike], measures: Mapping[str, Column]) -> DataFrame:
-    sums = {name: F.sum(value) if name in COUNTS else as_total(F.sum(value)) for name, value in measures.items()}
-    return items.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items()))
+def _all_measures() -> dict[str, Column]:
+    return first_visit_measures() | anchored_measures() | settlement_measures() | balance_measures()
+
+
+def _sum_items(items: DataFrame, keys: Sequence[ColumnLike], measures: Mapping[str, Column], *totals: str) -> DataFrame:
+    sums = items.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+    return from_cents(with_totals(sums, *totals), *AMOUNTS)
 
 
 def _with_payer_labels(items: DataFrame, src: Sources) -> DataFrame:
     items = with_party(items, src, "plan", "insurance_id", plan_id="srno", insurance_plan="name", owner="carrier_id")
     items = with_party(items, src, "carrier", "owner", carrier_id="srno", insurance_carrier="name")
-    fallback = F.when(F.col("line_id").isNull(), NO_PAYER).otherwise(NO_INSURER)
+    fallback = F.when(F.isnull("line_id"), NO_PAYER).otherwise(NO_INSURER)
     return items.withColumns(
         {
             "plan_id": or_zero("plan_id"),

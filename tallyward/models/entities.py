@@ -12,8 +12,13 @@ from tallyward.sources.schemas import BILL_KEY, LINE_KEY, PAYER_KEY
 
 
 def bills(src: Sources, where: Column | None = None) -> DataFrame:
-    """The distinct bills that meet ``where``, with their ``bill_copies``."""
-    return collapse_copies(_filtered(src["billing_header"], where), BILL_KEY, "bill_copies")
+    """The distinct bills that meet ``where``, with their ``bill_copies``.
+
+    Their creator and entry time get the prefix ``bill_``, since lines have columns of the same names.
+    """
+    headers = _filtered(src["billing_header"], where)
+    renamed = headers.withColumnsRenamed({name: f"bill_{name}" for name in ("createdby_id", "created_date")})
+    return collapse_copies(renamed, BILL_KEY, "bill_copies")
 
 
 def bill_lines(src: Sources, where: Column | None = None) -> DataFrame:
@@ -27,24 +32,27 @@ def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
 
 
 def coded_lines(src: Sources, where: Column | None = None) -> DataFrame:
-    """Bill lines with their ``case_code`` and the ``lookup_code`` that finds their procedure and fee.
+    """``bill_lines`` with their ``case_code`` and the ``lookup_code`` that finds their procedure and fee."""
+    return _with_lookup_code(bill_lines(src, where).join(_cases(src), LINE_KEY, "left"))
+
 
-    ``line_copies`` also counts the copies of the case row.
+def billed_lines(src: Sources, headers: DataFrame, where: Column | None = None, how: str = "inner") -> DataFrame:
+    """``coded_lines`` with the columns of their bill among the ``headers``.
+
+    The bill is joined first, so the result is partitioned by line and payers join it without another shuffle.
     """
-    lines = bill_lines(src, where).join(_cases(src), LINE_KEY, "left")
-    return _with_lookup_code(lines).withColumn("line_copies", F.expr("line_copies * coalesce(case_copies, 1)"))
+    rows = join_parent(_filtered(src["billing_detail"], where), headers, BILL_KEY, how)
+    return _with_lookup_code(collapse_copies(rows, LINE_KEY, "line_copies").join(_cases(src), LINE_KEY, "left"))
 
 
 def procedure_rows(src: Sources) -> DataFrame:
-    """The key and ``lookup_code`` of lines with a known procedure, for uses that copies make no difference to."""
-    rows = _with_lookup_code(join_parent(src["billing_detail"], _cases(src), LINE_KEY))
-    return with_code(rows.select(*LINE_KEY, "lookup_code"), src, "procedure", "lookup_code", "inner")
-
+    """The key and ``lookup_code`` of lines with a known procedure, for uses that copies make no difference to.
 
-def with_bill(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of each line's bill, whose creator and entry time get the prefix ``bill_``."""
-    headers = headers.withColumnsRenamed({"createdby_id": "bill_createdby_id", "created_date": "bill_created_date"})
-    return join_parent(lines, headers, BILL_KEY, how)
+    Only the lines without a code of their own are shuffled to meet their case.
+    """
+    lines = src["billing_detail"].selectExpr(*LINE_KEY, "billing_id as lookup_code")
+    by_case = join_parent(lines.where("lookup_code is null"), _cases(src), LINE_KEY, "inner")
+    return with_code(lines.union(by_case.select(*LINE_KEY, "case_code")), src, "procedure", "lookup_code", "inner")
 
 
 def billed_amounts(src: Sources) -> DataFrame:
@@ -53,14 +61,15 @@ def billed_amounts(src: Sources) -> DataFrame:
 
 
 def written_off_amounts(src: Sources) -> DataFrame:
-    """Per bill with payer lines, the sum ``written_off``."""
+    """Per bill with a write-off, the sum ``written_off``."""
     payers = payer_lines(src, F.col("adjusted_amt") != 0)
     return payers.groupBy(BILL_KEY).agg(total("adjusted_amt").alias("written_off"))
 
 
 def open_items(src: Sources) -> DataFrame:
     """The aging items that are not fully settled, with their ``open_amount``. Equal rows are instalments."""
-    return src["billing_aging"].selectExpr(*PAYER_KEY, "amount - amt_adjusted as open_amount").where("open_amount > 0")
+    items = src["billing_aging"].where("amount > amt_adjusted")
+    return items.selectExpr(*PAYER_KEY, "amount - amt_adjusted as open_amount")
 
 
 def _cases(src: Sources) -> DataFrame:

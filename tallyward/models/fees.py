@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.money import times
-from tallyward.models.entities import bills, coded_lines, with_bill
+from tallyward.models.entities import billed_lines, bills
 from tallyward.operators.intervals import flatten_periods, join_period
 from tallyward.sources import Sources
 
@@ -38,7 +37,7 @@ def fee_calendar(src: Sources) -> DataFrame:
         F.min("approved_amt").alias("allowed_min"),
         F.max("approved_amt").alias("allowed_max"),
         F.sum("fee_copies").alias("fee_copies"),
-        F.sum(times("approved_amt", "fee_copies")).alias("fee_total"),
+        F.sum(F.expr("approved_amt * fee_copies")).alias("fee_total"),
     )
 
 
@@ -53,4 +52,4 @@ def with_fee(lines: DataFrame, periods: DataFrame, how: str = "left") -> DataFra
 
 def priced_lines(src: Sources, where: Column | None = None) -> DataFrame:
     """The distinct lines that meet ``where`` and have a bill, with their span of the fee calendar, if any."""
-    return with_fee(with_bill(coded_lines(src, where), bills(src)), fee_calendar(src))
+    return with_fee(billed_lines(src, bills(src), where), fee_calendar(src))

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import reported_code, reported_day
-from tallyward.functions.money import times
-from tallyward.models.entities import bills, coded_lines, procedure_rows, with_bill
+from tallyward.models.entities import billed_lines, bills, coded_lines, procedure_rows
 from tallyward.models.fees import fee_calendar, fees, with_fee
 from tallyward.models.masters import with_code, with_creator
 from tallyward.operators.copies import expand_copies
+from tallyward.operators.joins import join_parent
 from tallyward.operators.running import running_sum
 from tallyward.sources import Sources
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY
@@ -41,33 +41,30 @@ PAGE_KEY = ["tran_id", "page"]
 
 
 def build_billing_lines(src: Sources) -> DataFrame:
-    """The model with all its rows. Lines without a bill or a known procedure are left out."""
-    lines = with_fee(_billed_lines(src, coded_lines(src), bills(src)), fees(src)).withColumns(
-        {
-            "allowed_amt": F.col("approved_amt"),
-            "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)"),
-            "page": F.shiftright("sr_id", PAGE_BITS),
-        }
-    )
-    earlier = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.withColumn("before_in_page", F.coalesce(F.sum("line_copies").over(earlier), F.lit(0)))
-    rows = expand_copies(placed.join(_rows_before_pages(lines), PAGE_KEY), "line_copies")
-    numbers = [f"before_{number} + before_in_page + copy as {number}" for number in ROW_NUMBERS]
+    """The model with all its rows. Lines without a bill or a known procedure are left out.
+
+    Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page.
+    """
+    pages = join_parent(_rows_before_pages(src), bills(src), BILL_KEY, "inner")
+    lines = _per_fee(_with_page(coded_lines(src)).join(pages, PAGE_KEY), src)
+    so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
+    rows = expand_copies(lines.withColumn("through_line", F.sum("line_copies").over(so_far)), "line_copies")
+    numbers = [f"before_{number} + through_line - line_copies + copy as {number}" for number in ROW_NUMBERS]
     return _as_reported(rows, src).selectExpr(*VALUE_COLUMNS, *numbers)
 
 
-def build_folded_lines(src: Sources, lines: DataFrame, headers: DataFrame, openers: DataFrame) -> DataFrame:
-    """The folded form of ``coded_lines`` and their ``bills``; columns added to either are passed through.
+def build_folded_lines(src: Sources, headers: DataFrame, openers: DataFrame) -> DataFrame:
+    """The folded form for the given ``bills``, whose further columns are passed through.
 
     ``openers`` are the ``opening_lines`` of the whole history, also if ``headers`` are only a part of it.
     """
     flags = openers.groupBy(LINE_KEY).agg(
         F.expr("bool_or(scope = 'patient_id') as opens_patient"), F.expr("bool_or(scope = 'ref_id') as opens_visit")
     )
-    billed = _billed_lines(src, lines.join(flags, LINE_KEY, "left"), headers)
-    priced = with_fee(billed, fee_calendar(src)).withColumns(
+    lines = _with_procedure(billed_lines(src, headers).join(flags, LINE_KEY, "left"), src)
+    priced = with_fee(lines, fee_calendar(src)).withColumns(
         {
-            "allowed_total": times("fee_total", "line_copies"),
+            "allowed_total": F.expr("line_copies * fee_total"),
             "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)"),
         }
     )
@@ -75,12 +72,12 @@ def build_folded_lines(src: Sources, lines: DataFrame, headers: DataFrame, opene
 
 
 def fold_lines(billing_lines: DataFrame) -> DataFrame:
-    """The folded form of a model that has already been built."""
-    shared = [name for name in VALUE_COLUMNS if name not in (*LINE_KEY, "allowed_amt")]
+    """The folded form of a model that has already been built; further columns of the line are passed through."""
+    shared = [name for name in billing_lines.columns if name not in (*LINE_KEY, "allowed_amt", *ROW_NUMBERS)]
     return billing_lines.groupBy(LINE_KEY).agg(
-        *(F.first(name).alias(name) for name in shared),
-        F.count("*").alias("line_copies"),
-        F.sum("allowed_amt").alias("allowed_total"),
+        *(F.expr(f"max({name}) as {name}") for name in shared),
+        F.expr("count(*) as line_copies"),
+        F.expr("sum(allowed_amt) as allowed_total"),
         F.expr("bool_or(patient_rowid = 1) as opens_patient"),
         F.expr("bool_or(ref_rowid = 1) as opens_visit"),
     )
@@ -101,13 +98,26 @@ def opening_lines(src: Sources) -> DataFrame:
     )
 
 
-def _billed_lines(src: Sources, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    billed = with_bill(lines, headers).withColumn("line_copies", F.expr("line_copies * bill_copies"))
-    return with_code(billed, src, "procedure", "lookup_code", "inner", cpt_descr="descr")
+def _with_procedure(lines: DataFrame, src: Sources) -> DataFrame:
+    """Keep the billed lines with a known procedure. Copies of the bill and the case row multiply the line's."""
+    known = with_code(lines, src, "procedure", "lookup_code", "inner", cpt_descr="descr")
+    return known.withColumn("line_copies", F.expr("line_copies * bill_copies * coalesce(case_copies, 1)"))
+
+
+def _per_fee(lines: DataFrame, src: Sources) -> DataFrame:
+    """One row per billed line with a known procedure and distinct fee in force, if any."""
+    return with_fee(_with_procedure(lines, src), fees(src)).withColumns(
+        {"allowed_amt": F.col("approved_amt"), "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)")}
+    )
+
+
+def _with_page(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("page", F.shiftright("sr_id", PAGE_BITS))
 
 
-def _rows_before_pages(lines: DataFrame) -> DataFrame:
+def _rows_before_pages(src: Sources) -> DataFrame:
     """For each page, how many rows come before it in its bill, its visit and its patient's history."""
+    lines = _with_page(_per_fee(billed_lines(src, bills(src)), src))
     pages = lines.groupBy(*PAGE_KEY, "ref_id", "patient_id").agg(F.sum("line_copies").alias("page_rows"))
     scoped = pages.unpivot([*PAGE_KEY, "page_rows"], list(ROW_NUMBERS.values()), "scope", "member")
     counted = running_sum(scoped, ["scope", "member"], PAGE_KEY, through_page="page_rows")

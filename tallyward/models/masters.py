@@ -5,45 +5,37 @@ These are plain joins without a hint: Spark broadcasts a list while its measured
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyward.functions.columns import ColumnLike, named
 from tallyward.functions.text import full_name
 from tallyward.sources import Sources
 
 
 def parties(src: Sources, kind: str) -> DataFrame:
     """The offices, employees, referrers, plans or carriers."""
-    return src["party_master"].where(F.col("kind") == kind)
+    return src["party_master"].where(f"kind = '{kind}'")
 
 
 def codes(src: Sources, kind: str) -> DataFrame:
     """The procedures or the patient types."""
-    return src["code_master"].where(F.col("kind") == kind)
+    return src["code_master"].where(f"kind = '{kind}'")
 
 
-def with_party(rows: DataFrame, src: Sources, kind: str, on: str, **labels: str) -> DataFrame:
-    """Add, under each keyword, a column of the party that ``on`` names; null if the party is unknown."""
-    return _look_up(rows, on, parties(src, kind), "srno", "left", labels)
+def with_party(rows: DataFrame, src: Sources, kind: str, on: str, **labels: ColumnLike) -> DataFrame:
+    """Add, under each keyword, a value of the party that ``on`` names; null if the party is unknown."""
+    return rows.join(parties(src, kind).select(named({on: "srno", **labels})), on, "left")
 
 
-def with_code(rows: DataFrame, src: Sources, kind: str, on: str, how: str = "left", **labels: str) -> DataFrame:
-    """Add, under each keyword, a column of the code in ``on``; an inner join drops unknown codes."""
-    return _look_up(rows, on, codes(src, kind), "code", how, labels)
+def with_code(rows: DataFrame, src: Sources, kind: str, on: str, how: str = "left", **labels: ColumnLike) -> DataFrame:
+    """Add, under each keyword, a value of the code in ``on``; an inner join drops unknown codes."""
+    return rows.join(codes(src, kind).select(named({on: "code", **labels})), on, how)
 
 
 def with_employee(rows: DataFrame, src: Sources, on: str, label: str, separator: str = ", ", **more: str) -> DataFrame:
     """Add the full name of the employee that ``on`` names as ``label``."""
-    rows = with_party(rows, src, "employee", on, _last="name", _first="firstname", **more)
-    return rows.withColumn(label, full_name("_last", "_first", separator)).drop("_last", "_first")
+    return with_party(rows, src, "employee", on, **{label: full_name("name", "firstname", separator)}, **more)
 
 
 def with_creator(rows: DataFrame, src: Sources, on: str, label: str) -> DataFrame:
     """Add the name of the clerk who entered a row, in the billing system's form without a separator."""
     return with_employee(rows, src, on, label, separator="")
-
-
-def _look_up(rows: DataFrame, on: str, master: DataFrame, key: str, how: str, labels: dict[str, str]) -> DataFrame:
-    """Labels are named after the join, so that all roles of one list share a single broadcast."""
-    hidden = [f"_{name}" for name in master.columns]
-    joined = rows.join(master.toDF(*hidden), F.expr(f"{on} = _{key}"), how)
-    return joined.selectExpr("*", *(f"_{name} as {label}" for label, name in labels.items())).drop(*hidden)

@@ -9,11 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions import flags
 from tallyward.functions.columns import ColumnLike, column
 from tallyward.functions.dates import age_buckets, age_in_days
-from tallyward.functions.flags import insurer_owes, is_adjustment_bill, is_insurer_line, is_patient_line, patient_owes
-from tallyward.functions.flags import payer_class
-from tallyward.functions.money import as_total, times
 
 # Stands in for a missing min_line_id on adjustment bills.
 NO_LINE = -2
@@ -26,67 +24,69 @@ def item_copies() -> Column:
 
 def first_visit_measures() -> dict[str, Column]:
     """A patient or visit counts once in all history: on the first payer of its first line."""
-    leads = F.expr("coalesce(rows_before, 0) = 0")
     return {
-        "patient_count": F.when(leads & F.col("opens_patient"), 1).otherwise(0),
-        "patient_visit_count": F.when(leads & F.col("opens_visit"), 1).otherwise(0),
+        "patient_count": F.expr("if(opens_patient and is_first_payer is not false, 1, 0)"),
+        "patient_visit_count": F.expr("if(opens_visit and is_first_payer is not false, 1, 0)"),
     }
 
 
 def anchored_measures() -> dict[str, Column]:
-    """Values of the whole line, put on one of its payers so that several payers do not multiply them."""
-    line_id, charge = F.col("line_id"), F.col("total_billing_amount")
-    adjusted_here = is_adjustment_bill() & (line_id == F.coalesce("min_line_id", F.lit(NO_LINE)))
-    return {
-        "cpt_count": _all_copies(F.when(line_id.isNull(), F.col("billing_qty")).otherwise(_anchored("billing_qty"))),
-        "charges": _all_copies(_share(~is_adjustment_bill(), _anchored(charge))),
-        "adjustment_plus": _all_copies(_share(adjusted_here, charge)),
-        "allowed_amount": times(_anchored("allowed_total"), "payer_copies"),
-    }
+    """Values of the whole line, put on one of its payers so that several payers do not multiply them.
+
+    That is the stored first insurer, with null for the other payers; if uninsured, the first payer, with 0.
+    """
+    on_anchor = F.expr("line_id = if(ins_min_line_id <> 0, ins_min_line_id, min_line_id)")
+    elsewhere = F.expr("if(ins_min_line_id <> 0, null, 0)")
+
+    def anchored(value: str, here: Column = on_anchor) -> Column:
+        return F.when(here, F.col(value)).otherwise(elsewhere)
+
+    adjustment = flags.is_adjustment_bill()
+    adjusted_here = adjustment & F.expr(f"line_id = coalesce(min_line_id, {NO_LINE})")
+    measures = _for_all_copies(
+        cpt_count=anchored("billing_qty", here=on_anchor | F.isnull("line_id")),
+        charges=_share(~adjustment, anchored("total_billing_amount")),
+        adjustment_plus=_share(adjusted_here, "total_billing_amount"),
+    )
+    return measures | {"allowed_amount": anchored("allowed_total") * F.col("payer_copies")}
 
 
 def settlement_measures() -> dict[str, Column]:
     """Write-offs, overpayment and collected money, split between the patient and the insurers."""
-    patient, insurer = is_patient_line(), is_insurer_line()
-    return {
-        "pat_write_off": _all_copies(_share(patient, "adjusted_amt")),
-        "ins_write_off": _all_copies(_share(insurer, "adjusted_amt")),
-        "open_credit": _all_copies(_share(patient, "pat_open_credit")),
-        "pat_net_revenue": _all_copies(_share(patient, "paid")),
-        "ins_net_revenue": _all_copies(_share(insurer, "paid")),
-    }
+    patient, insurer = flags.is_patient_line(), flags.is_insurer_line()
+    return _for_all_copies(
+        pat_write_off=_share(patient, "adjusted_amt"),
+        ins_write_off=_share(insurer, "adjusted_amt"),
+        open_credit=_share(patient, "pat_open_credit"),
+        pat_net_revenue=_share(patient, "paid"),
+        ins_net_revenue=_share(insurer, "paid"),
+    )
 
 
 def balance_measures() -> dict[str, Column]:
     """The patient owes the open aging items; the insurer whose turn it is owes the line's insurer balance."""
-    responsible = F.expr("ins_srid = resp_party_id") & (payer_class() == F.col("resp_party_type"))
-    return {
-        "pat_balance_due": _all_copies(_share(is_patient_line() & patient_owes(), "open_balance")),
-        "ins_balance_due": _all_copies(_share(is_insurer_line() & insurer_owes() & responsible, "ins_balance")),
-    }
+    responsible = F.expr("ins_srid = resp_party_id") & (flags.payer_class() == F.col("resp_party_type"))
+    return _for_all_copies(
+        pat_balance_due=_share(flags.is_patient_line() & flags.patient_owes(), "open_balance"),
+        ins_balance_due=_share(flags.is_insurer_line() & flags.insurer_owes() & responsible, "ins_balance"),
+    )
 
 
 def with_totals(sums: DataFrame, *measures: str) -> DataFrame:
     """Add ``total_<measure>`` from the summed patient and insurer parts of each measure."""
-    return sums.withColumns({f"total_{name}": as_total(F.expr(f"pat_{name} + ins_{name}")) for name in measures})
+    return sums.selectExpr("*", *(f"pat_{name} + ins_{name} as total_{name}" for name in measures))
 
 
 def with_aging(sums: DataFrame, as_of: date | None) -> DataFrame:
     """Repeat total_balance_due in the bucket of actual_date's age. Undated rows are in no bucket."""
     buckets = age_buckets(age_in_days("actual_date", as_of))
-    return sums.withColumns({name: as_total(_share(within, "total_balance_due")) for name, within in buckets.items()})
-
-
-def _anchored(value: ColumnLike) -> Column:
-    """The value on the line's stored first insurer and null elsewhere; if uninsured, on its first payer and 0."""
-    on_first_insurer = F.when(F.expr("line_id = ins_min_line_id"), column(value))
-    on_first_payer = _share(F.expr("line_id = min_line_id"), value)
-    return F.when(F.expr("ins_min_line_id <> 0"), on_first_insurer).otherwise(on_first_payer)
+    return sums.withColumns({name: _share(within, "total_balance_due") for name, within in buckets.items()})
 
 
 def _share(applies: Column, value: ColumnLike) -> Column:
     return F.when(applies, column(value)).otherwise(0)
 
 
-def _all_copies(value: Column) -> Column:
-    return times(value, item_copies())
+def _for_all_copies(**measures: Column) -> dict[str, Column]:
+    copies = item_copies()
+    return {name: value * copies for name, value in measures.items()}

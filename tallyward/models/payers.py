@@ -1,10 +1,10 @@
 """Payer lines: the shares of a bill line that insurers and the patient are asked to pay."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_patient_line, moves_money, payer_class
-from tallyward.functions.money import as_total, times
+from tallyward.functions.money import from_cents
 from tallyward.models.entities import open_items, payer_lines
 from tallyward.models.payments import applications
 from tallyward.operators.copies import expand_copies
@@ -18,10 +18,10 @@ PATIENT_TURN = 999
 
 def payer_line_order(spark: SparkSession, source: Source) -> DataFrame:
     """Every payer line with its class and its place in the billing order of its bill line."""
-    payers = expand_copies(with_billing_order(payer_lines(open_sources(spark, source))), "payer_copies")
-    return payers.select(
+    payers = payer_lines(open_sources(spark, source)).withColumn("through", F.sum("payer_copies").over(billing_order()))
+    return expand_copies(payers, "payer_copies").select(
         *LINE_KEY,
-        F.expr("rows_before + copy").alias("line_rowid"),
+        F.expr("through - payer_copies + copy as line_rowid"),
         "line_id",
         "insurance_id",
         payer_class().alias("resp_party_type"),
@@ -30,31 +30,27 @@ def payer_line_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def payer_line_balances(spark: SparkSession, source: Source) -> DataFrame:
     """What is still open on each payer line and what has been paid on it; null where there is nothing."""
-    src = open_sources(spark, source)
-    return with_balances(payer_lines(src), src).select(*PAYER_KEY, "open_balance", "paid")
+    src, amounts = open_sources(spark, source).in_cents(), ["open_balance", "paid"]
+    return from_cents(with_balances(payer_lines(src), src).select(*PAYER_KEY, *amounts), *amounts)
 
 
-def with_billing_order(payers: DataFrame) -> DataFrame:
-    """Add ``rows_before``, the number of payer rows of the same bill line that are billed earlier.
-
-    Copies are already collapsed, so the window holds just the different payers of one bill line.
-    """
+def billing_order() -> WindowSpec:
+    """The payers of a bill line in the order they are billed. It is meant for rows without copies."""
     turn = F.when(is_patient_line(), PATIENT_TURN).otherwise(F.col("line_id"))
-    earlier = Window.partitionBy(LINE_KEY).orderBy(turn, is_patient_line()).rowsBetween(Window.unboundedPreceding, -1)
-    return payers.withColumn("rows_before", F.coalesce(F.sum("payer_copies").over(earlier), F.lit(0)))
+    return Window.partitionBy(LINE_KEY).orderBy(turn, is_patient_line()).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def with_balances(payers: DataFrame, src: Sources) -> DataFrame:
     """Add ``open_balance`` and ``paid``. Both are summed per payer line first, so the joins are one to one."""
-    open_balances = open_items(src).groupBy(PAYER_KEY).agg(as_total(F.sum("open_amount")).alias("open_balance"))
+    open_balances = open_items(src).groupBy(PAYER_KEY).agg(F.expr("sum(open_amount) as open_balance"))
     return payers.join(open_balances, PAYER_KEY, "left").join(_paid_amounts(src), PAYER_KEY, "left")
 
 
 def _paid_amounts(src: Sources) -> DataFrame:
     """An application counts once for every row of its receipt that moves money."""
-    payments = src["receipt_detail"].where(moves_money()).groupBy("receipt_id").agg(F.count("*").alias("receipt_rows"))
+    payments = src["receipt_detail"].where(moves_money()).groupBy("receipt_id").agg(F.expr("count(*) as receipt_rows"))
     return (
         join_parent(applications(src), payments, ["receipt_id"], "inner")
         .groupBy(PAYER_KEY)
-        .agg(as_total(F.sum(times("amount", "receipt_rows"))).alias("paid"))
+        .agg(F.expr("sum(amount * receipt_rows) as paid"))
     )

@@ -17,7 +17,7 @@ def collapse_copies(rows: DataFrame, key: Sequence[str], count: str) -> DataFram
 
     Columns that nothing reads later are still pruned from the scan, which ``distinct`` would prevent.
     """
-    values = [F.expr(f"first({name}) as {name}") for name in rows.columns if name not in key]
+    values = [F.expr(f"max({name}) as {name}") for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values, F.count("*").alias(count))
 
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY
 from tallyward.operators.joins import stack
 from tallyward.plans.declarations import EXPECTATIONS, MODELS
 from tallyward.plans.expectations import raise_on_failure, run_expectations
@@ -21,7 +20,7 @@ def build_models(src: Sources, as_of: date | None = None) -> dict[str, DataFrame
     return built
 
 
-def model_run(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
+def model_run(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Publish all models as views, replacing those of an earlier run, and report the size of each."""
     for name, rows in build_models(open_sources(spark, source), as_of).items():
         rows.createOrReplaceTempView(name)
@@ -55,7 +54,7 @@ def model_tests(spark: SparkSession, source: Source, strict: bool = False) -> Da
     return report
 
 
-def model_build(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY, strict: bool = False) -> DataFrame:
+def model_build(spark: SparkSession, source: Source, as_of: date | None = None, strict: bool = False) -> DataFrame:
     """Build, publish and test one model after another, skipping all that depend on a failed one.
 
     A skipped model is not published, and its view of an earlier run is withdrawn. With ``strict``, a failure

@@ -1,32 +1,21 @@
 """A stored table of current receipts, merged from loads of new, corrected and resent rows."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.books import CLOSING_DAY
-from tallyward.functions.dates import entered_between
 from tallyward.models.payments import latest_versions
-from tallyward.session import checkpoint, output_folder
+from tallyward.session import checkpoint
 from tallyward.sources import Source, StoredTable, open_sources
 from tallyward.sources.schemas import column_names
 
-MID_YEAR = datetime(CLOSING_DAY.year, 7, 1, tzinfo=UTC)
-
 
-def receipt_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, cutoffs: Sequence[datetime] = (MID_YEAR,)
-) -> DataFrame:
-    """Merge the receipts into the stored table, one load per span between ``cutoffs``, and return its rows."""
-    receipts, folder = open_sources(spark, source)["receipt_detail"], output_folder(spark, output, "receipt_upsert")
-    for start, end in pairwise([None, *cutoffs, None]):
-        merge_receipts(receipts.where(entered_between(start, end)), folder)
-    return current_receipts(spark, folder).read()
+def receipt_upsert(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Merge the source's receipts, as one load, into the table of current receipts and return its rows."""
+    merge_receipts(open_sources(spark, source)["receipt_detail"], output)
+    return current_receipts(spark, output).read()
 
 
 def current_receipts(spark: SparkSession, folder: str) -> StoredTable:
+    """The winning version of every receipt merged so far."""
     return StoredTable(spark, f"{folder}/current_receipts", ["receipt_id"])
 
 

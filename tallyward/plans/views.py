@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.books import CLOSING_DAY
 from tallyward.models.charges import build_charge_data
 from tallyward.models.lines import build_billing_lines
 from tallyward.models.mart import build_final_bill
@@ -32,7 +31,7 @@ def receipt_lines(spark: SparkSession, source: Source) -> DataFrame:
     return _publish("receipt_lines", build_receipt_lines(src), src)
 
 
-def charge_data(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
+def charge_data(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The charge model: counts, charges, write-offs, aged balances and net revenue under 25 labels."""
     src = open_sources(spark, source)
     return _publish("charge_data", build_charge_data(src, as_of), src)
@@ -42,11 +41,11 @@ def receipt_data(spark: SparkSession, source: Source) -> DataFrame:
     """The receipt model: revenue, refunds, overpayments, unapplied money and adjustments under 25 labels."""
     src = open_sources(spark, source)
     if unreadable := unreadable_applications(src).count():
-        log.warning("%d applications have an op_type that is no integer; see unreadable_applications", unreadable)
+        log.warning("%d applications have an op_type that is no integer; unreadable_op_types lists them", unreadable)
     return _publish("receipt_data", build_receipt_data(src, build_receipt_lines(src)), src)
 
 
-def final_bill(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
+def final_bill(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """The mart: the charge and the receipt model in one table of 50 columns."""
     src = open_sources(spark, source)
     return _publish("final_bill", build_final_bill(src, as_of), src)

@@ -5,18 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY
+from tallyward.functions.dates import today
 from tallyward.functions.flags import is_insurer_line, is_settled
 from tallyward.functions.money import as_total, or_zero, total, totals
-from tallyward.models.entities import bills, coded_lines, with_bill
+from tallyward.models.entities import billed_lines, bills
 from tallyward.models.fees import FEE_KEY, fee_calendar, fees, priced_lines, with_fee
 from tallyward.operators.intervals import number_runs
 from tallyward.operators.joins import join_parent
 from tallyward.sources import Source, open_sources
 from tallyward.sources.schemas import LINE_KEY
 
-REPRICING_DAY = CLOSING_DAY.replace(day=15)
-
 
 def fee_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The fee in force for each bill line, and the reason where there is none or more than one."""
@@ -59,7 +57,7 @@ def fee_period_overlaps(spark: SparkSession, source: Source) -> DataFrame:
         .drop("run")
     )
     hits = (
-        with_fee(with_bill(coded_lines(src), bills(src)), runs, "inner")
+        with_fee(billed_lines(src, bills(src)), runs, "inner")
         .groupBy(runs.columns)
         .agg(F.count("*").alias("line_count"), *totals("amount"))
     )
@@ -70,15 +68,15 @@ def fee_period_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def fee_repricing(spark: SparkSession, source: Source, day: date = REPRICING_DAY) -> DataFrame:
-    """What all past lines would be allowed under the fees in force on ``day``, beside what they were allowed.
+def fee_repricing(spark: SparkSession, source: Source, day: date | None = None) -> DataFrame:
+    """What all past lines would be allowed under the fees in force on ``day`` (today), beside what they were allowed.
 
     Where several fees hold, the lowest is taken; where none holds on ``day``, the old fee stays.
     """
     src = open_sources(spark, source)
     new_fees = (
         fees(src)
-        .where(F.lit(day).between(F.col("first_day"), F.col("last_day")))
+        .where(F.lit(day or today()).between(F.col("first_day"), F.col("last_day")))
         .groupBy(FEE_KEY)
         .agg(F.min("approved_amt").alias("new_fee"))
     )

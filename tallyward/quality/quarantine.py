@@ -13,7 +13,7 @@ from tallyward.sources import Source, Sources, StoredTable, open_sources
 
 def receipt_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every receipt row as accepted or as quarantined, replacing both tables, and report its verdict."""
-    folder = output_folder(spark, output, "receipt_quarantine")
+    folder = output_folder(spark, output)
     accepted = StoredTable(spark, f"{folder}/accepted_receipts")
     quarantined = StoredTable(spark, f"{folder}/quarantined_receipts")
     screened = checkpoint(screen_receipts(open_sources(spark, source)))

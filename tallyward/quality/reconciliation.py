@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.flags import is_insurer_line, is_patient_line
+from tallyward.functions.flags import is_insurer_line, is_patient_line, patient_owes
 from tallyward.functions.money import as_total, or_zero, total
-from tallyward.models.entities import bill_lines, billed_amounts, bills, payer_lines
-from tallyward.models.mart import build_final_bill
+from tallyward.models.entities import bill_lines, billed_amounts, bills, open_items, payer_lines
+from tallyward.models.mart import itemized_mart
 from tallyward.models.payments import applications
 from tallyward.operators.joins import stack
 from tallyward.sources import Source, Sources, open_sources
@@ -86,10 +86,32 @@ def line_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def patient_balance_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The pending lines whose patient balance is not the sum of the patient's open aging items.
+
+    The mart and the statements go by the items, so a positive ``difference`` is money that nobody is asked for.
+    """
+    src = open_sources(spark, source)
+    aged = (
+        open_items(src)
+        .where(is_patient_line())
+        .groupBy(LINE_KEY)
+        .agg(F.count("*").alias("open_items"), total("open_amount").alias("aged_balance"))
+    )
+    return (
+        bill_lines(src, patient_owes())
+        .select(*LINE_KEY, "pat_balance")
+        .join(aged, LINE_KEY, "left")
+        .fillna(0, ["open_items", "aged_balance"])
+        .withColumn("difference", as_total(F.expr("pat_balance - aged_balance")))
+        .where("difference <> 0")
+    )
+
+
 def mart_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Four totals of the mart against the distinct source rows, showing how much its joins lose or double."""
     src = open_sources(spark, source)
-    return control_totals(build_final_bill(src), src)
+    return control_totals(itemized_mart(src), src)
 
 
 def control_totals(mart: DataFrame, src: Sources) -> DataFrame:

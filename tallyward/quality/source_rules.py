@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.models.masters import parties
+from tallyward.models.receipts import unreadable_applications
 from tallyward.operators.assertions import null_rows, orphaned_keys, repeated_key_versions, unaccepted_values
 from tallyward.operators.joins import stack
 from tallyward.sources import Source, open_sources
@@ -86,6 +87,11 @@ def accepted_value_failures(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unreadable_op_types(spark: SparkSession, source: Source) -> DataFrame:
+    """The applications whose op_type is no integer, so that an overpayment among them would go unreported."""
+    return unreadable_applications(open_sources(spark, source))
+
+
 def relationship_failures(spark: SparkSession, source: Source) -> DataFrame:
     """The foreign keys that lead nowhere, and how many child rows hold each."""
     src = open_sources(spark, source)

@@ -33,7 +33,7 @@ def patient_ledger(spark: SparkSession, source: Source) -> DataFrame:
 
 def patient_statements(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a statement for every patient who owes money: balance, oldest open bill and last payment."""
-    table = StoredTable(spark, f"{output_folder(spark, output, 'patient_statements')}/patient_statements")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/patient_statements")
     table.replace(build_statements(open_sources(spark, source)))
     return table.read()
 

@@ -1,13 +1,13 @@
-"""Receivables over time: past month ends, and how fast each month's charges came in."""
+"""Receivables over time: past month ends, what moved them, and how fast each month's charges came in."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY, OPENING_DAY
-from tallyward.functions.dates import age_buckets, month_start, months_from
-from tallyward.functions.money import ratio, total, totals
+from tallyward.functions.columns import named
+from tallyward.functions.dates import age_buckets, month_start, months_from, today
+from tallyward.functions.money import as_total, ratio, total, totals
 from tallyward.models.entities import billed_amounts, bills
 from tallyward.models.payments import bill_payments
 from tallyward.operators.joins import join_parent, stack
@@ -17,7 +17,7 @@ from tallyward.sources.schemas import BILL_KEY
 
 
 def month_end_receivables(
-    spark: SparkSession, source: Source, first_month: date = OPENING_DAY, last_month: date = CLOSING_DAY
+    spark: SparkSession, source: Source, first_month: date, last_month: date | None = None
 ) -> DataFrame:
     """Each office's open bills and their aged balance as they stood at every month end of the period.
 
@@ -26,7 +26,7 @@ def month_end_receivables(
     """
     src = open_sources(spark, source)
     start = F.lit(first_month)
-    last = months_from(start, F.lit(last_month))
+    last = months_from(start, F.lit(last_month or today()))
     in_order = Window.partitionBy(BILL_KEY).orderBy("month")
     open_stretches = (
         bill_movements(src)
@@ -57,10 +57,32 @@ def month_end_receivables(
     )
 
 
-def collection_curve(spark: SparkSession, source: Source, last_month: date = CLOSING_DAY) -> DataFrame:
+def receivables_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
+    """Per office and month with activity: opening balance, plus charges, less write-offs and payments, and closing.
+
+    Entries are dated as in the patient ledger and go to their bill's office. Credit balances are netted.
+    """
+    src = open_sources(spark, source)
+    kind, amount = F.col("entry_type"), F.col("amount")
+    closing = F.sum("amount").over(Window.partitionBy("office_id").orderBy("month"))
+    flows = {
+        "charges": total(amount, kind == "charge"),
+        "write_offs": total(-amount, kind == "write_off"),
+        "payments": total(-amount, kind == "payment"),
+    }
+    return (
+        join_parent(bill_movements(src), bills(src, F.isnotnull("service_from")), BILL_KEY, "inner")
+        .groupBy("office_id", month_start(F.coalesce("paid_on", "service_from")).alias("month"))
+        .agg(*totals("amount"), *named(flows))
+        .withColumns({"opening_balance": as_total(closing - amount), "closing_balance": as_total(closing)})
+        .select("office_id", "month", "opening_balance", *flows, "closing_balance")
+    )
+
+
+def collection_curve(spark: SparkSession, source: Source, last_month: date | None = None) -> DataFrame:
     """For each month of service, how much of its charges had been collected 0, 1, 2 and more months later."""
     src = open_sources(spark, source)
-    end = F.last_day(F.lit(last_month))
+    end = F.last_day(F.lit(last_month or today()))
     cohorts = bills(src, F.col("service_from") <= end).select("tran_id", month_start("service_from").alias("service_month"))
     payments = join_parent(bill_payments(src, money_only=True).where(F.col("paid_on") <= end), cohorts, BILL_KEY, "inner")
     lag = F.greatest(months_from("service_month", "paid_on"), F.lit(0))

@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY
 from tallyward.functions.dates import age_in_days
 from tallyward.functions.flags import insurer_owes, is_insurer_line
 from tallyward.functions.money import ratio, total
@@ -29,7 +28,7 @@ def open_claims(src: Sources) -> DataFrame:
 
 
 def collection_worklist(
-    spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY, older_than_days: int = 90, top: int = 100
+    spark: SparkSession, source: Source, as_of: date | None = None, older_than_days: int = 90, top: int = 100
 ) -> DataFrame:
     """Each office's largest overdue insurer debts, a debt being the open lines of one bill and plan.
 

@@ -42,7 +42,7 @@ def daily_cash_sheet(spark: SparkSession, source: Source) -> DataFrame:
 def charge_entry_lag(spark: SparkSession, source: Source, late_after_days: int = 10) -> DataFrame:
     """How many days after the service each clerk enters bills, by month of entry."""
     src = open_sources(spark, source)
-    entered_on = utc_day("created_date")
+    entered_on = utc_day("bill_created_date")
     lag = F.datediff(entered_on, "service_from")
     figures = {
         "bills": F.count("*"),
@@ -53,7 +53,7 @@ def charge_entry_lag(spark: SparkSession, source: Source, late_after_days: int =
     }
     clerks = (
         bills(src, F.expr("service_from is not null and created_date is not null"))
-        .groupBy("createdby_id", month_start(entered_on).alias("month"))
+        .groupBy(F.col("bill_createdby_id").alias("createdby_id"), month_start(entered_on).alias("month"))
         .agg(*(value.alias(name) for name, value in figures.items()))
     )
     named_clerks = with_creator(clerks, src, "createdby_id", "bill_created_by")

@@ -8,16 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.books import CLOSING_DAY
 from tallyward.functions.dates import AGE_BUCKETS, age_in_days, month_start
 from tallyward.functions.money import ratio, total, totals
-from tallyward.models.charges import build_charge_data
+from tallyward.models.charges import build_charge_data, itemized_charges
 from tallyward.models.layout import PAYER_LABELS
-from tallyward.models.mart import build_final_bill
+from tallyward.models.mart import itemized_mart
 from tallyward.sources import Source, open_sources
 
 
-def carrier_aging(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
+def carrier_aging(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Aged receivables by carrier and plan, with the share that is over 90 days old."""
     return age_by_payer(build_charge_data(open_sources(spark, source), as_of))
 
@@ -40,7 +39,7 @@ def age_by_payer(charge_data: DataFrame) -> DataFrame:
 
 def payer_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each carrier's monthly share of what was charged and of what was received."""
-    return share_by_carrier(build_final_bill(open_sources(spark, source)))
+    return share_by_carrier(itemized_mart(open_sources(spark, source)))
 
 
 def share_by_carrier(mart: DataFrame) -> DataFrame:
@@ -59,9 +58,9 @@ def share_by_carrier(mart: DataFrame) -> DataFrame:
     )
 
 
-def days_in_receivables(spark: SparkSession, source: Source, as_of: date | None = CLOSING_DAY) -> DataFrame:
+def days_in_receivables(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """How many days of its recent charges each office has outstanding, from patients, insurers and in all."""
-    return days_outstanding(build_charge_data(open_sources(spark, source), as_of), as_of)
+    return days_outstanding(itemized_charges(open_sources(spark, source)), as_of)
 
 
 def days_outstanding(charge_data: DataFrame, as_of: date | None = None, recent_days: int = 90) -> DataFrame:

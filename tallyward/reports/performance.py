@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_number, month_start
-from tallyward.functions.money import ratio, totals
+from tallyward.functions.money import or_zero, ratio, totals
 from tallyward.models.charges import build_charge_data
 from tallyward.models.layout import COUNTS
 from tallyward.models.mart import build_final_bill
+from tallyward.operators.subtotals import subtotals
 from tallyward.sources import Source, open_sources
 
 
@@ -21,19 +22,17 @@ def office_month_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def summarize_offices(mart: DataFrame) -> DataFrame:
-    """``level`` is 0 for a month, 1 for an office and 2 for the total, which tells a subtotal from a null."""
-    months = mart.groupBy("office_id", month_start("actual_date").alias("month"))
+    """``level`` is 0 for a month, 1 for an office and 2 for the total."""
     sums = [
-        *(F.sum(name).alias(name) for name in COUNTS),
+        *(or_zero(F.sum(name)).alias(name) for name in COUNTS),
         *totals("charges", "gross_revenue", "refund", "total_write_off", "total_net_revenue", "total_balance_due"),
     ]
-    level = (F.grouping("office_id") + F.grouping("month")).cast("int")
-    levels = months.agg(*sums).rollup("office_id", "month").agg(*sums, level.alias("level"))
-    return levels.select(
-        "level",
-        *levels.drop("level").columns,
-        ratio("total_net_revenue", "charges").alias("gross_collection_rate"),
-        ratio("total_net_revenue", F.expr("charges - total_write_off")).alias("net_collection_rate"),
+    months = mart.groupBy("office_id", month_start("actual_date").alias("month")).agg(*sums)
+    return subtotals(months, {0: ["office_id", "month"], 1: ["office_id"], 2: []}, *sums).withColumns(
+        {
+            "gross_collection_rate": ratio("total_net_revenue", "charges"),
+            "net_collection_rate": ratio("total_net_revenue", F.expr("charges - total_write_off")),
+        }
     )
 
 
@@ -90,15 +89,8 @@ def referral_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def summarize_referrals(charge_data: DataFrame) -> DataFrame:
     """A patient has one referrer and one type, so patient counts add up and no level needs a distinct count."""
-    groups = ["ref_party_id", "patient_type"]
+    levels = {"both": ["ref_party_id", "patient_type"], "referrer": ["ref_party_id"], "type": ["patient_type"], "all": []}
     sums = totals("charges", "total_write_off", "total_net_revenue")
-    level = F.lit(["both", "referrer", "type", "all"])[F.grouping_id()]
-    levels = (
-        charge_data.groupBy("patient_id", *groups)
-        .agg(*sums)
-        .cube(*groups)
-        .agg(F.count("*").alias("patients"), *sums, level.alias("level"))
-    )
-    return levels.select(
-        "level", *levels.drop("level").columns, ratio("total_net_revenue", "patients").alias("revenue_per_patient")
-    )
+    patients = charge_data.groupBy("patient_id", *levels["both"]).agg(*sums)
+    groups = subtotals(patients, levels, F.count("patient_id").alias("patients"), *sums)
+    return groups.withColumn("revenue_per_patient", ratio("total_net_revenue", "patients"))

@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The mart alone generates more classes than Spark caches by default, and its plan is long to describe.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,9 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """Where a job writes: the folder the caller chose, else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job replaces its tables: the folder the caller chose, else this application's in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/tables"
+
+
+def fresh_folder(spark: SparkSession, job: str) -> str:
+    """A new place in the shared folder, for a job that is to start from nothing."""
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ PAYER_KEY = ["tran_id", "sr_id", "line_id"]
 # The line_id of the patient's own share of a bill line; every other value is an insurer's.
 PATIENT_LINE = -1
 FIRST_INSURER_LINE = 1
+SECOND_INSURER_LINE = 2
 
 SCHEMAS = {
     "billing_header": """

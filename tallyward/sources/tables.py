@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyward.functions.money import in_cents
 from tallyward.sources.schemas import SCHEMAS
 
 
@@ -35,6 +36,10 @@ class Sources:
         """The same sources with some tables swapped for other DataFrames."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def in_cents(self) -> Sources:
+        """The same sources with all amounts and quantities as whole hundredths."""
+        return Sources(self.spark, lambda name: in_cents(self[name]))
+
 
 Source = str | Sources
 

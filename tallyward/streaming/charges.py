@@ -16,7 +16,7 @@ from tallyward.functions.money import totals
 from tallyward.models.entities import bills
 from tallyward.operators.intervals import number_runs
 from tallyward.operators.joins import broadcast_if_small
-from tallyward.session import output_folder
+from tallyward.session import fresh_folder
 from tallyward.sources import Sources, StoredTable
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY
 from tallyward.streaming.runtime import append_to_folder, await_all, read_stream, upsert_into_table
@@ -36,7 +36,7 @@ ASSEMBLED_LINE = """
 
 def stream_charge_capture(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the lines and amount entered at each office per sliding week, to notice when entry stalls."""
-    table = StoredTable(spark, f"{output_folder(spark, output, 'charge_capture')}/charge_capture", WEEK_KEY)
+    table = StoredTable(spark, f"{output or fresh_folder(spark, 'charge_capture')}/charge_capture", WEEK_KEY)
     lines = read_stream(spark, source, "billing_detail")
     await_all(start_charge_capture(lines, Sources.from_folder(spark, source), table))
     return table.read()
@@ -57,7 +57,7 @@ def start_charge_capture(lines: DataFrame, src: Sources, table: StoredTable, eve
 
 def stream_bill_assembly(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Join bills and their lines as either arrives, for the lines entered within a day after their bill."""
-    path = f"{output_folder(spark, output, 'bill_assembly')}/assembled_lines"
+    path = f"{output or fresh_folder(spark, 'bill_assembly')}/assembled_lines"
     headers, lines = read_stream(spark, source, "billing_header"), read_stream(spark, source, "billing_detail")
     await_all(start_bill_assembly(headers, lines, path))
     return spark.read.schema(ASSEMBLED_LINE).parquet(path)
@@ -92,7 +92,7 @@ def start_bill_assembly(
 
 def stream_entry_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Follow each clerk's work sessions, which a pause of over 30 minutes between two lines ends."""
-    table = StoredTable(spark, f"{output_folder(spark, output, 'entry_sessions')}/entry_slots", SLOT_KEY)
+    table = StoredTable(spark, f"{output or fresh_folder(spark, 'entry_sessions')}/entry_slots", SLOT_KEY)
     await_all(start_entry_slots(read_stream(spark, source, "billing_detail"), table))
     return entry_sessions(table.read())
 

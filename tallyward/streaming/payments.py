@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.functions.money import as_total, or_zero, total
 from tallyward.models.entities import billed_amounts, written_off_amounts
 from tallyward.models.receipts import with_office, with_payer
-from tallyward.session import checkpoint, output_folder
+from tallyward.session import checkpoint, fresh_folder
 from tallyward.sources import Sources, StoredTable
 from tallyward.sources.schemas import BILL_KEY, SCHEMAS
 from tallyward.streaming.runtime import append_to_folder, await_all, read_stream, upsert_into_table
@@ -21,7 +21,7 @@ DAILY_KEY = ["receipt_date", "office_id", "carrier_id", "insurance_carrier"]
 
 def stream_receipt_landing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Land receipts in a folder, dropping resent copies and setting rows without an id aside."""
-    folder = output_folder(spark, output, "receipt_landing")
+    folder = output or fresh_folder(spark, "receipt_landing")
     await_all(*start_receipt_landing(read_stream(spark, source, "receipt_detail"), folder))
     return spark.read.schema(SCHEMAS["receipt_detail"]).parquet(f"{folder}/landed_receipts")
 
@@ -43,7 +43,7 @@ def start_receipt_landing(receipts: DataFrame, folder: str, every: str | None =
 
 def stream_daily_receipts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep daily receipt totals per office and carrier current; a late entry is added to its own day."""
-    table = StoredTable(spark, f"{output_folder(spark, output, 'daily_receipts')}/daily_receipts", DAILY_KEY)
+    table = StoredTable(spark, f"{output or fresh_folder(spark, 'daily_receipts')}/daily_receipts", DAILY_KEY)
     receipts = read_stream(spark, source, "receipt_detail")
     await_all(start_daily_receipts(receipts, Sources.from_folder(spark, source), table))
     return table.read()
@@ -67,7 +67,7 @@ def start_daily_receipts(
 
 def stream_bill_balances(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each bill's balance and status current as payments are applied to it."""
-    table = StoredTable(spark, f"{output_folder(spark, output, 'bill_balances')}/bill_balances", BILL_KEY)
+    table = StoredTable(spark, f"{output or fresh_folder(spark, 'bill_balances')}/bill_balances", BILL_KEY)
     applications = read_stream(spark, source, "receipt_subdetail")
     await_all(start_bill_balances(applications, Sources.from_folder(spark, source), table))
     return table.read()
