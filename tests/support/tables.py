@@ -20,7 +20,9 @@ def write_tables(folder: Path, tables: Tables) -> str:
     for name, schema in SCHEMAS.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), table_folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream skips hidden files, and so never sees one half written.
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), table_folder / ".draft")
+        (table_folder / ".draft").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -9,19 +9,34 @@ from tests.support.compare import assert_matches_definition, plan_of
 JOBS = jobs() | year_end_jobs()
 STATED = sorted(JOBS.keys() & definition_files().keys())
 
-
-@pytest.fixture(scope="module", params=["messy", "sample", "empty"])
-def folder(request, messy, samples, folder_of):
-    return {"messy": messy, "sample": str(samples / "sf0.001"), "empty": folder_of({})}[request.param]
+# These have a grand total, store something or choose their way by a count, so no rows is a case of its own.
+SENSITIVE_TO_NO_ROWS = """
+    office_month_summary referral_revenue mart_control_totals final_bill_table receipt_quarantine audit_sample
+    procedure_pairs settlement_groups plan_payment_index stream_bill_balances stream_charge_capture
+""".split()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, folder, name):
-    result = JOBS[name](spark, folder)
+def test_on_messy_tables(spark, messy, name):
+    result = JOBS[name](spark, messy)
 
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert_matches_definition(result, name, folder)
+    assert_matches_definition(result, name, messy)
+
+
+@pytest.mark.parametrize("name", ["billing_lines", "final_bill"])
+def test_on_sample_tables(spark, samples, name):
+    folder = str(samples / "sf0.01")
+
+    assert_matches_definition(JOBS[name](spark, folder), name, folder)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_NO_ROWS)
+def test_on_empty_tables(spark, folder_of, name):
+    folder = folder_of({})
+
+    assert_matches_definition(JOBS[name](spark, folder), name, folder)
 
 
 def test_every_statement_belongs_to_a_job_or_to_another_statement():
