@@ -49,7 +49,7 @@ def in_cents(rows: DataFrame) -> DataFrame:
 
 
 def from_cents(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows with the named columns of hundredths as reported sums again."""
+    """The rows with the named columns of hundredths as reported sums again; the product has just that type."""
     return rows.selectExpr(
-        *(f"cast({name} * 0.01 as {TOTAL_TYPE}) as {name}" if name in names else name for name in rows.columns)
+        *(f"cast({name} as decimal(25,0)) * 0.01 as {name}" if name in names else name for name in rows.columns)
     )

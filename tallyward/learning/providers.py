@@ -51,32 +51,41 @@ def provider_anomaly_scores(
 
 
 def _cells(src: Sources) -> DataFrame:
-    """Per provider and procedure the number of ``lines``, and the sum and the sum of squares of each signal."""
+    """Per provider and procedure the number of ``bills``, and the sum and the sum of squares of each signal.
+
+    The lines of one bill are no independent evidence, so a procedure counts once per bill, with its means.
+    """
     write_offs = payer_lines(src, F.col("adjusted_amt") != 0).groupBy(LINE_KEY).agg(*sums("adjusted_amt"))
-    return (
+    cell = ["provider_id", "lookup_code"]
+    per_bill = (
         billed_lines(src, bills(src, ~is_adjustment_bill()), F.col("amount") > 0)
         .join(write_offs, LINE_KEY, "left")
-        .groupBy(F.coalesce("perf_provider_id", "doctor_id").alias("provider_id"), "lookup_code")
+        .withColumn("provider_id", F.coalesce("perf_provider_id", "doctor_id"))
+        .dropna(subset=cell)
+        .groupBy(*cell, "tran_id")
         .agg(
-            F.count("*").alias("lines"),
+            F.count("*").alias("line_count"),
             F.sum("amount").alias("charges"),
-            *(F.expr(f"sum({value}) as {name}") for name, value in LINE_SIGNALS.items()),
-            *(F.expr(f"sum(pow({value}, 2)) as {name}_squares") for name, value in LINE_SIGNALS.items()),
+            *(F.expr(f"avg({value}) as {name}") for name, value in LINE_SIGNALS.items()),
         )
-        .where("provider_id is not null and lookup_code is not null")
+    )
+    return per_bill.groupBy(cell).agg(
+        F.count("*").alias("bills"),
+        *sums("line_count", "charges", *LINE_SIGNALS),
+        *(F.expr(f"sum(pow({name}, 2)) as {name}_squares") for name in LINE_SIGNALS),
     )
 
 
 def _deviations(cells: DataFrame) -> DataFrame:
-    """Per provider, each signal in the standard errors that chance alone would give their number of lines."""
-    moments = cells.drop("provider_id", "lookup_code", "charges").columns
+    """Per provider, each signal in the standard errors that chance alone would give their number of bills."""
+    moments = cells.drop("provider_id", "lookup_code", "line_count", "charges").columns
     procedures = cells.groupBy("lookup_code").agg(*(F.sum(name).alias(f"all_{name}") for name in moments))
     return (
         join_parent(cells, procedures, ["lookup_code"], "inner")
-        .withColumn("peer_lines", F.expr("nullif(all_lines - lines, 0)"))
+        .withColumn("peer_bills", F.expr("nullif(all_bills - bills, 0)"))
         .groupBy("provider_id")
         .agg(
-            F.sum("lines").alias("line_count"),
+            *sums("line_count"),
             *totals("charges"),
             _mix_deviation(procedures).alias("procedure_mix"),
             *(_mean_deviation(name).alias(name) for name in LINE_SIGNALS),
@@ -86,18 +95,18 @@ def _deviations(cells: DataFrame) -> DataFrame:
 
 def _mix_deviation(procedures: DataFrame) -> Column:
     """Aggregate: Pearson's chi-squared against the overall mix, scaled by its exact multinomial variance."""
-    kinds, lines, inverses = procedures.selectExpr("count(*)", "sum(all_lines)", "sum(1 / all_lines)").fillna(0).first()
-    own = F.sum("lines")
-    chi_squared = F.expr("sum(pow(lines, 2) / all_lines)") * lines / own - own
-    variance = 2 * (kinds - 1) + (lines * inverses - kinds**2 - 2 * kinds + 2) / own
+    kinds, size, inverses = procedures.selectExpr("count(*)", "sum(all_bills)", "sum(1 / all_bills)").fillna(0).first()
+    own = F.sum("bills")
+    chi_squared = F.expr("sum(pow(bills, 2) / all_bills)") * size / own - own
+    variance = 2 * (kinds - 1) + (size * inverses - kinds**2 - 2 * kinds + 2) / own
     return _in_standard_errors(chi_squared - (kinds - 1), variance)
 
 
 def _mean_deviation(signal: str) -> Column:
     """Aggregate: the excess over the peers' mean for the same procedures. Those that no peer bills are skipped."""
-    excess = F.expr(f"sum({signal} - lines * (all_{signal} - {signal}) / peer_lines)")
-    spread = f"all_{signal}_squares / all_lines - pow(all_{signal} / all_lines, 2)"
-    return _in_standard_errors(excess, F.expr(f"sum(({spread}) * lines * all_lines / peer_lines)"))
+    excess = F.expr(f"sum({signal} - bills * (all_{signal} - {signal}) / peer_bills)")
+    spread = f"all_{signal}_squares / all_bills - pow(all_{signal} / all_bills, 2)"
+    return _in_standard_errors(excess, F.expr(f"sum(({spread}) * bills * all_bills / peer_bills)"))
 
 
 def _in_standard_errors(excess: Column, variance: Column) -> Column:

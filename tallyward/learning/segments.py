@@ -24,10 +24,11 @@ PROFILE_AMOUNTS = {
 def patient_segments(spark: SparkSession, source: Source, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each billed patient's totals and k-means ``segment``. Segments are numbered from the least billed upward."""
     profiles = checkpoint(patient_profiles(open_sources(spark, source)))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     measures = [*PROFILE_AMOUNTS, "bills"]
-    points = profiles.withColumn("features", _standardized_logs(profiles, measures))
+    point = _standardized_logs(profiles, measures)
+    if point is None:
+        return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", point)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     billed = [centre[measures.index("billed")] for centre in model.clusterCenters()]
     in_order = sorted(range(len(billed)), key=billed.__getitem__)
@@ -46,9 +47,14 @@ def patient_profiles(src: Sources) -> DataFrame:
     )
 
 
-def _standardized_logs(rows: DataFrame, measures: list[str]) -> Column:
-    """The measures as a vector, on a log scale so that a few large accounts do not take a segment each."""
+def _standardized_logs(rows: DataFrame, measures: list[str]) -> Column | None:
+    """The measures as a vector, or None if no two rows differ.
+
+    They are on a log scale, so that a few large accounts do not take a segment each.
+    """
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in measures]
-    moments = rows.select([F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    scaled = [(value - mean) / spread if spread > 1e-9 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    moments = rows.select([F.array(F.avg(value), F.round(F.stddev_pop(value), 9)) for value in logs]).first()
+    if not any(spread for _, spread in moments):
+        return None
+    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
     return array_to_vector(F.array(scaled))

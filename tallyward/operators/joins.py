@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType
 
 from tallyward.session import checkpoint
 
@@ -28,16 +28,15 @@ def join_parent(
     well matches the same rows, but gives the join a partitioning of its own, which meets both.
 
     ``how`` is inner, left, left_semi or left_anti. With ``nulls_match`` a null key equals a null key.
-    ``where`` is a further join condition on the columns of both sides. Key columns must be integers or
-    have the same type on both sides.
+    ``where`` is a further join condition on the columns of both sides.
     """
     renamed = {name: f"_parent_{name}" for name in on}
-    parents = parents.withColumnsRenamed(renamed)
     equals = "<=>" if nulls_match else "="
     same_key = " and ".join(f"{child} {equals} {parent}" for child, parent in renamed.items())
-    same_hash = f"{_hash(children, on)} = {_hash(parents, renamed.values())}"
-    condition = F.expr(f"{same_key} and {same_hash} and ({where})")
-    return children.join(parents, condition, how).drop(*renamed.values())
+    child_key = ", ".join(_widened(name, parents.schema[name].dataType) for name in on)
+    parent_key = ", ".join(_widened(renamed[name], children.schema[name].dataType) for name in on)
+    condition = F.expr(f"{same_key} and hash({child_key}) = hash({parent_key}) and ({where})")
+    return children.join(parents.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -54,7 +53,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _hash(rows: DataFrame, key: Iterable[str]) -> str:
-    """Equal integers must hash alike, whatever their width."""
-    widened = (f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in key)
-    return f"hash({', '.join(widened)})"
+def _widened(name: str, other: DataType) -> str:
+    """The column in the type in which it is compared with the other side, since types hash differently."""
+    return f"coalesce({name}, cast(null as {other.simpleString()}))"

@@ -22,8 +22,9 @@ def build_models(src: Sources, as_of: date | None = None) -> dict[str, DataFrame
 
 def model_run(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Publish all models as views, replacing those of an earlier run, and report the size of each."""
-    for name, rows in build_models(open_sources(spark, source), as_of).items():
-        rows.createOrReplaceTempView(name)
+    built = build_models(open_sources(spark, source), as_of)
+    for model in MODELS:
+        model.publish(built[model.name])
     return stack(
         spark.table(model.name).agg(
             F.lit(model.name).alias("model"),
@@ -68,7 +69,7 @@ def model_build(spark: SparkSession, source: Source, as_of: date | None = None,
             results.append((model.name, "skipped", None, None))
             continue
         rows = model.build(src, as_of, passed)
-        rows.createOrReplaceTempView(model.name)
+        model.publish(rows)
         own_outcomes = run_expectations(EXPECTATIONS, {model.name: rows}, src)
         failed_tests = sum(1 for outcome in own_outcomes if outcome.failures)
         if not failed_tests:

@@ -1,7 +1,8 @@
 """Streams of bills and bill lines as they are entered.
 
 Each ``start_*`` function starts a stream that resumes where the last one under the same folder stopped.
-Each ``stream_*`` job works off what has arrived and returns the result so far.
+Each ``stream_*`` job works off what has arrived and returns the result so far; given an interval such as
+'1 minute' for ``every``, it keeps running instead.
 """
 
 from datetime import timedelta
@@ -34,11 +35,13 @@ ASSEMBLED_LINE = """
 """
 
 
-def stream_charge_capture(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_charge_capture(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the lines and amount entered at each office per sliding week, to notice when entry stalls."""
     table = StoredTable(spark, f"{output or fresh_folder(spark, 'charge_capture')}/charge_capture", WEEK_KEY)
     lines = read_stream(spark, source, "billing_detail")
-    await_all(start_charge_capture(lines, Sources.from_folder(spark, source), table))
+    await_all(start_charge_capture(lines, Sources.from_folder(spark, source), table, every))
     return table.read()
 
 
@@ -55,11 +58,13 @@ def start_charge_capture(lines: DataFrame, src: Sources, table: StoredTable, eve
     return upsert_into_table(weeks, table, every)
 
 
-def stream_bill_assembly(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_bill_assembly(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Join bills and their lines as either arrives, for the lines entered within a day after their bill."""
     path = f"{output or fresh_folder(spark, 'bill_assembly')}/assembled_lines"
     headers, lines = read_stream(spark, source, "billing_header"), read_stream(spark, source, "billing_detail")
-    await_all(start_bill_assembly(headers, lines, path))
+    await_all(start_bill_assembly(headers, lines, path, every))
     return spark.read.schema(ASSEMBLED_LINE).parquet(path)
 
 
@@ -90,10 +95,12 @@ def start_bill_assembly(
     return append_to_folder(assembled, path, every)
 
 
-def stream_entry_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_entry_sessions(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Follow each clerk's work sessions, which a pause of over 30 minutes between two lines ends."""
     table = StoredTable(spark, f"{output or fresh_folder(spark, 'entry_sessions')}/entry_slots", SLOT_KEY)
-    await_all(start_entry_slots(read_stream(spark, source, "billing_detail"), table))
+    await_all(start_entry_slots(read_stream(spark, source, "billing_detail"), table, every))
     return entry_sessions(table.read())
 
 

@@ -1,7 +1,8 @@
 """Streams of receipts and their applications.
 
 Each ``start_*`` function starts a stream that resumes where the last one under the same folder stopped.
-Each ``stream_*`` job works off what has arrived and returns the result so far.
+Each ``stream_*`` job works off what has arrived and returns the result so far; given an interval such as
+'1 minute' for ``every``, it keeps running instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ from tallyward.streaming.runtime import append_to_folder, await_all, read_stream
 DAILY_KEY = ["receipt_date", "office_id", "carrier_id", "insurance_carrier"]
 
 
-def stream_receipt_landing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_receipt_landing(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land receipts in a folder, dropping resent copies and setting rows without an id aside."""
     folder = output or fresh_folder(spark, "receipt_landing")
-    await_all(*start_receipt_landing(read_stream(spark, source, "receipt_detail"), folder))
+    await_all(*start_receipt_landing(read_stream(spark, source, "receipt_detail"), folder, every))
     return spark.read.schema(SCHEMAS["receipt_detail"]).parquet(f"{folder}/landed_receipts")
 
 
@@ -41,11 +44,13 @@ def start_receipt_landing(receipts: DataFrame, folder: str, every: str | None =
     ]
 
 
-def stream_daily_receipts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_daily_receipts(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily receipt totals per office and carrier current; a late entry is added to its own day."""
     table = StoredTable(spark, f"{output or fresh_folder(spark, 'daily_receipts')}/daily_receipts", DAILY_KEY)
     receipts = read_stream(spark, source, "receipt_detail")
-    await_all(start_daily_receipts(receipts, Sources.from_folder(spark, source), table))
+    await_all(start_daily_receipts(receipts, Sources.from_folder(spark, source), table, every))
     return table.read()
 
 
@@ -65,11 +70,13 @@ def start_daily_receipts(
     return upsert_into_table(daily, table, every)
 
 
-def stream_bill_balances(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_bill_balances(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each bill's balance and status current as payments are applied to it."""
     table = StoredTable(spark, f"{output or fresh_folder(spark, 'bill_balances')}/bill_balances", BILL_KEY)
     applications = read_stream(spark, source, "receipt_subdetail")
-    await_all(start_bill_balances(applications, Sources.from_folder(spark, source), table))
+    await_all(start_bill_balances(applications, Sources.from_folder(spark, source), table, every))
     return table.read()
 
 

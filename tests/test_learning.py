@@ -44,8 +44,8 @@ def test_denial_risk_ranks_later_denials_high_and_its_model_can_be_used_again(sp
     assert closed.risk.mean() == pytest.approx(closed.denied.mean(), abs=0.04)
 
     stored = StoredTable(spark, f"{tmp_path}/denial_scorecard").read()
-    again = score_denials(insured_lines(Sources.from_folder(spark, sample)), stored)
-    assert_same_rows(again.select(scores.column_names).toArrow(), scores)
+    recent = insured_lines(Sources.from_folder(spark, sample)).where("service_from >= date '2024-07-01'")
+    assert_same_rows(score_denials(recent, stored).select(scores.column_names).toArrow(), scores)
 
 
 def test_expected_payments_beat_a_flat_rate(spark, sample):

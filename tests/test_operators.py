@@ -164,10 +164,12 @@ def test_join_parent_and_null_keys(spark, nulls_match, parent_of_null):
     assert bag(joined) == {(1, "one"): 2, (2, None): 1, (None, parent_of_null): 1}
 
 
-def test_join_parent_matches_keys_of_different_widths(spark):
-    joined = join_parent(frame(spark, "key int", [(1,)]), frame(spark, "key bigint, name string", [(1, "one")]), ["key"])
+@pytest.mark.parametrize(("child_type", "parent_type"), [("int", "bigint"), ("decimal(19,2)", "decimal(18,2)")])
+def test_join_parent_matches_equal_keys_of_different_types(spark, child_type, parent_type):
+    children = frame(spark, f"key {child_type}", [(1,)])
+    parents = frame(spark, f"key {parent_type}, name string", [(1, "one")])
 
-    assert bag(joined) == {(1, "one"): 1}
+    assert bag(join_parent(children, parents, ["key"])) == {(1, "one"): 1}
 
 
 def test_subtotals_tell_a_null_from_a_total(spark):
