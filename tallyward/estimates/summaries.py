@@ -49,7 +49,7 @@ def approx_payment_percentiles(spark: SparkSession, source: Source, accuracy: in
         coded_lines(open_sources(spark, source), F.col("total_ins_paid") > 0)
         .where("lookup_code is not null")
         .groupBy("lookup_code")
-        .agg(F.count("*").alias("line_count"), *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("line_count"), *(estimates[at].alias(name) for at, name in enumerate(PERCENTILES)))
     )
 
 

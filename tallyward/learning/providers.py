@@ -37,7 +37,7 @@ def provider_anomaly_scores(
     src = open_sources(spark, source)
     providers = _against_usual_spread(checkpoint(_deviations(checkpoint(_cells(src)))))
     strength = {"procedure_mix": F.col("procedure_mix")} | {name: F.abs(name) for name in LINE_SIGNALS}
-    strongest = F.greatest(*(F.struct(named({"score": size, "signal": F.lit(name)})) for name, size in strength.items()))
+    strongest = F.greatest(*(F.struct(named({"score": z, "signal": F.lit(name)})) for name, z in strength.items()))
     return with_employee(providers, src, "provider_id", "provider").select(
         "provider_id",
         "provider",

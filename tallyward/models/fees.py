@@ -41,15 +41,15 @@ def fee_calendar(src: Sources) -> DataFrame:
     )
 
 
-def with_fee(lines: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
-    """Join lines that carry their bill to the periods in force on their ``lookup_date``.
+def with_fee(lines: DataFrame, src: Sources, periods: DataFrame, how: str = "left") -> DataFrame:
+    """Join lines that carry their bill to the fee periods in force on their ``lookup_date``.
 
     That is the line's own day, else the bill's, whichever day the line is reported under.
     """
     dated = lines.withColumn("lookup_date", F.coalesce("service_date", "service_from"))
-    return join_period(dated, periods, FEE_KEY, "lookup_date", how)
+    return join_period(dated, src.lookup("fee_schedule", periods), FEE_KEY, "lookup_date", how)
 
 
 def priced_lines(src: Sources, where: Column | None = None) -> DataFrame:
     """The distinct lines that meet ``where`` and have a bill, with their span of the fee calendar, if any."""
-    return with_fee(billed_lines(src, bills(src), where), fee_calendar(src))
+    return with_fee(billed_lines(src, bills(src), where), src, fee_calendar(src))

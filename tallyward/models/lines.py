@@ -20,6 +20,7 @@ from tallyward.models.masters import with_code, with_creator
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import join_parent
 from tallyward.operators.running import running_sum
+from tallyward.session import checkpoint
 from tallyward.sources import Sources
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY
 
@@ -45,10 +46,13 @@ def build_billing_lines(src: Sources) -> DataFrame:
 
     Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page.
     """
-    pages = join_parent(_rows_before_pages(src), bills(src), BILL_KEY, "inner")
+    offsets = _rows_before_pages(src)
+    longest_page = offsets.agg(F.max("page_rows")).first()[0] or 0
+    pages = join_parent(offsets, bills(src), BILL_KEY, "inner")
     lines = _per_fee(_with_page(coded_lines(src)).join(pages, PAGE_KEY), src)
     so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
-    rows = expand_copies(lines.withColumn("through_line", F.sum("line_copies").over(so_far)), "line_copies")
+    placed = lines.withColumn("through_line", F.sum("line_copies").over(so_far))
+    rows = expand_copies(placed, "line_copies", at_most=longest_page)
     numbers = [f"before_{number} + through_line - line_copies + copy as {number}" for number in ROW_NUMBERS]
     return _as_reported(rows, src).selectExpr(*VALUE_COLUMNS, *numbers)
 
@@ -62,7 +66,7 @@ def build_folded_lines(src: Sources, headers: DataFrame, openers: DataFrame) ->
         F.expr("bool_or(scope = 'patient_id') as opens_patient"), F.expr("bool_or(scope = 'ref_id') as opens_visit")
     )
     lines = _with_procedure(billed_lines(src, headers).join(flags, LINE_KEY, "left"), src)
-    priced = with_fee(lines, fee_calendar(src)).withColumns(
+    priced = with_fee(lines, src, fee_calendar(src)).withColumns(
         {
             "allowed_total": F.expr("line_copies * fee_total"),
             "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)"),
@@ -106,7 +110,7 @@ def _with_procedure(lines: DataFrame, src: Sources) -> DataFrame:
 
 def _per_fee(lines: DataFrame, src: Sources) -> DataFrame:
     """One row per billed line with a known procedure and distinct fee in force, if any."""
-    return with_fee(_with_procedure(lines, src), fees(src)).withColumns(
+    return with_fee(_with_procedure(lines, src), src, fees(src)).withColumns(
         {"allowed_amt": F.col("approved_amt"), "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)")}
     )
 
@@ -116,17 +120,16 @@ def _with_page(lines: DataFrame) -> DataFrame:
 
 
 def _rows_before_pages(src: Sources) -> DataFrame:
-    """For each page, how many rows come before it in its bill, its visit and its patient's history."""
+    """For each page its ``page_rows``, and how many rows come before it in its bill, visit and patient's history."""
     lines = _with_page(_per_fee(billed_lines(src, bills(src)), src))
     pages = lines.groupBy(*PAGE_KEY, "ref_id", "patient_id").agg(F.sum("line_copies").alias("page_rows"))
     scoped = pages.unpivot([*PAGE_KEY, "page_rows"], list(ROW_NUMBERS.values()), "scope", "member")
-    counted = running_sum(scoped, ["scope", "member"], PAGE_KEY, through_page="page_rows")
-    return counted.groupBy(PAGE_KEY).agg(
-        *(
-            F.expr(f"max(through_page - page_rows) filter (where scope = '{scope}') as before_{number}")
-            for number, scope in ROW_NUMBERS.items()
-        )
-    )
+    counted = running_sum(scoped, ["member", "scope"], PAGE_KEY, through_page="page_rows")
+    before = [
+        F.expr(f"max(through_page - page_rows) filter (where scope = '{scope}') as before_{number}")
+        for number, scope in ROW_NUMBERS.items()
+    ]
+    return checkpoint(counted.groupBy(*PAGE_KEY, "page_rows").agg(*before))
 
 
 def _as_reported(lines: DataFrame, src: Sources) -> DataFrame:

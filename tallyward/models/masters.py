@@ -1,7 +1,6 @@
 """Look-ups in the master lists of parties and codes.
 
-These are plain joins without a hint: Spark broadcasts a list while its measured size is under
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles it and splits the hot keys.
+A list is broadcast while its files are small; beyond that Spark shuffles it and splits the hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -23,12 +22,14 @@ def codes(src: Sources, kind: str) -> DataFrame:
 
 def with_party(rows: DataFrame, src: Sources, kind: str, on: str, **labels: ColumnLike) -> DataFrame:
     """Add, under each keyword, a value of the party that ``on`` names; null if the party is unknown."""
-    return rows.join(parties(src, kind).select(named({on: "srno", **labels})), on, "left")
+    values = parties(src, kind).select(named({on: "srno", **labels}))
+    return rows.join(src.lookup("party_master", values), on, "left")
 
 
 def with_code(rows: DataFrame, src: Sources, kind: str, on: str, how: str = "left", **labels: ColumnLike) -> DataFrame:
     """Add, under each keyword, a value of the code in ``on``; an inner join drops unknown codes."""
-    return rows.join(codes(src, kind).select(named({on: "code", **labels})), on, how)
+    values = codes(src, kind).select(named({on: "code", **labels}))
+    return rows.join(src.lookup("code_master", values), on, how)
 
 
 def with_employee(rows: DataFrame, src: Sources, on: str, label: str, separator: str = ", ", **more: str) -> DataFrame:

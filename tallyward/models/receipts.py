@@ -31,7 +31,8 @@ def build_receipt_data(src: Sources, receipt_lines: DataFrame) -> DataFrame:
 
     Only what a known patient paid is reported under that patient.
     """
-    receipts = _with_measures(receipt_lines, src).withColumn("patient_id", F.when(paid_by_patient(), F.col("patient_id")))
+    paying_patient = F.when(paid_by_patient(), F.col("patient_id"))
+    receipts = _with_measures(receipt_lines, src).withColumn("patient_id", paying_patient)
     receipts = with_payer(with_office(with_patient_keys(receipts, src, "left"), src), src)
     sums = receipts.groupBy(
         F.col("known_patient_id").alias("patient_id"),

@@ -5,6 +5,7 @@ and a huge group of copies shrinks to one row per task before it is shuffled.
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +22,19 @@ def collapse_copies(rows: DataFrame, key: Sequence[str], count: str) -> DataFram
     return rows.groupBy(*key).agg(*values, F.count("*").alias(count))
 
 
-def expand_copies(rows: DataFrame, count: str, number: str = "copy", chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row ``count`` times (at least once), numbering its copies from 1 in ``number``.
+def expand_copies(rows: DataFrame, count: str, at_most: float = inf, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row ``count`` times (at least once), numbering its copies from 1 in ``copy``.
 
-    A row with more than ``chunk`` copies is first cut into chunks that are dealt out over the cluster.
+    A row with more than ``chunk`` copies is first cut into chunks that are dealt out over the cluster. Finding
+    such rows takes a second pass, which a caller saves by showing that the counts are ``at_most`` a chunk.
     """
     copies = F.col(count)
-    few = rows.where(copies <= chunk).withColumn("_from", F.lit(1).cast("bigint"))
-    many = (
+    if at_most <= chunk:
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    chunks = (
         rows.where(copies > chunk)
         .withColumn("_from", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from", *rows.columns)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
-    numbers = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), copies))
-    return few.unionByName(many).withColumn(number, F.explode(numbers)).drop("_from")
+    many = chunks.withColumn("copy", F.explode(F.sequence("_from", F.least(F.col("_from") + (chunk - 1), copies))))
+    return expand_copies(rows.where(copies <= chunk), count, chunk, chunk).unionByName(many.drop("_from"))

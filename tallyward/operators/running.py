@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnLike
+from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
 
 
@@ -34,17 +35,33 @@ def _running(
 ) -> DataFrame:
     # Slice bounds come from a sample, so the slices must be fixed before they are read twice.
     sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
-        )
+        rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_everything": F.lit(True)})
+    )
+    by, slices = by or ["_everything"], max(sliced.rdd.getNumPartitions(), 1)
+    so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    results = sliced.repartitionById(slices, "_slice").withColumns(
+        {name: aggregate(value).over(so_far) for name, value in values.items()}
     )
-    slices_in_order = Window.partitionBy("_group").orderBy("_slice")
+    if slices > 1:
+        # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
+        carried = F.broadcast(_carried(sliced, by, values, aggregate))
+        results = join_parent(results, carried, [*by, "_slice"], nulls_match=True).withColumns(
+            {name: combine(F.col("_carried")[name], F.col(name)) for name in values}
+        )
+    return results.drop("_slice", "_everything", "_carried")
+
+
+def _carried(
+    sliced: DataFrame, by: Sequence[str], values: Mapping[str, ColumnLike], aggregate: Callable[[ColumnLike], Column]
+) -> DataFrame:
+    """For each group that continues into a slice, what it had reached in the slices before."""
+    slices_in_order = Window.partitionBy(*by).orderBy("_slice")
     earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_group", "_slice")
+    return (
+        sliced.groupBy(*by, "_slice")
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .select(
-            "_group",
+            *by,
             "_slice",
             F.struct(*(aggregate(name).over(earlier_slices).alias(name) for name in values)).alias("_carried"),
             F.row_number().over(slices_in_order).alias("_position"),
@@ -52,11 +69,3 @@ def _running(
         .where("_position > 1")
         .drop("_position")
     )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    results = {name: combine(F.col("_carried")[name], aggregate(value).over(so_far)) for name, value in values.items()}
-    # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
-    return (
-        sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .withColumns(results)
-        .drop("_group", "_slice", "_carried")
-    )

@@ -65,8 +65,13 @@ def relationships(model: str, column: str, parent: str, parent_column: str) -> E
     )
 
 
-def run_expectations(expectations: Iterable[Expectation], models: Mapping[str, DataFrame], src: Sources) -> list[Outcome]:
-    """Run, in one Spark query, those expectations that concern one of ``models``. Failures are logged."""
+def run_expectations(
+    expectations: Iterable[Expectation], models: Mapping[str, DataFrame], src: Sources
+) -> list[Outcome]:
+    """Run, in one Spark query, those expectations that concern one of ``models``.
+
+    Each outcome is logged, and what failed is published as the view ``failing_<model>_<column>_<test>``.
+    """
     relevant = [expected for expected in expectations if expected.model in models]
     if not relevant:
         return []
@@ -74,7 +79,8 @@ def run_expectations(expectations: Iterable[Expectation], models: Mapping[str, D
     numbered = stack(rows.select(F.lit(number).alias("number")) for number, rows in enumerate(failing))
     counts = dict(numbered.groupBy("number").count().collect())
     outcomes = [Outcome(expected, counts.get(number, 0), failing[number]) for number, expected in enumerate(relevant)]
-    for outcome in outcomes:
+    for expected, outcome in zip(relevant, outcomes):
+        outcome.failing_rows.createOrReplaceTempView(f"failing_{expected.model}_{expected.column}_{expected.test}")
         log.log(logging.WARNING if outcome.failures else logging.INFO, "%s", outcome)
     return outcomes
 

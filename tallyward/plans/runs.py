@@ -47,7 +47,6 @@ def model_tests(spark: SparkSession, source: Source, strict: bool = False) -> Da
     results = []
     for outcome in outcomes:
         name = (outcome.expectation.model, outcome.expectation.column, outcome.expectation.test)
-        outcome.failing_rows.createOrReplaceTempView("_".join(["failing", *name]))
         results.append((*name, outcome.failures, "fail" if outcome.failures else "pass"))
     report = run_report(spark, results, "model string, column_name string, test string, failures bigint, status string")
     if strict:

@@ -40,8 +40,8 @@ def charge_data(spark: SparkSession, source: Source, as_of: date | None = None)
 def receipt_data(spark: SparkSession, source: Source) -> DataFrame:
     """The receipt model: revenue, refunds, overpayments, unapplied money and adjustments under 25 labels."""
     src = open_sources(spark, source)
-    if unreadable := unreadable_applications(src).count():
-        log.warning("%d applications have an op_type that is no integer; unreadable_op_types lists them", unreadable)
+    if unreadable := _publish("unreadable_op_types", unreadable_applications(src), src).count():
+        log.warning("%d applications have an op_type that is no integer; see the view unreadable_op_types", unreadable)
     return _publish("receipt_data", build_receipt_data(src, build_receipt_lines(src)), src)
 
 

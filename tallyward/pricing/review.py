@@ -48,9 +48,10 @@ def audit_sample(
         return F.when(money >= start, F.call_function("div", money - start, F.lit(interval)) + 1).otherwise(0)
 
     reached = as_total("running_total")
+    hits = points_up_to(reached) - points_up_to(reached - F.col("amount"))
     return (
         running_sum(population, [], LINE_KEY, running_total="amount")
-        .withColumns({"running_total": reached, "hits": points_up_to(reached) - points_up_to(reached - F.col("amount"))})
+        .withColumns({"running_total": reached, "hits": hits})
         .where("hits > 0")
     )
 

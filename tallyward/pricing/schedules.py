@@ -34,7 +34,8 @@ def fee_lookup(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("on_boundary"), "boundary")
         .otherwise("outside")
     )
-    lines = join_parent(join_parent(priced_lines(src), listed, FEE_KEY), boundaries, [*FEE_KEY, "lookup_date"])
+    lines = join_parent(priced_lines(src), src.lookup("fee_schedule", listed), FEE_KEY)
+    lines = join_parent(lines, src.lookup("fee_schedule", boundaries), [*FEE_KEY, "lookup_date"])
     return lines.select(
         *LINE_KEY,
         "lookup_code",
@@ -57,7 +58,7 @@ def fee_period_overlaps(spark: SparkSession, source: Source) -> DataFrame:
         .drop("run")
     )
     hits = (
-        with_fee(billed_lines(src, bills(src)), runs, "inner")
+        with_fee(billed_lines(src, bills(src)), src, runs, "inner")
         .groupBy(runs.columns)
         .agg(F.count("*").alias("line_count"), *totals("amount"))
     )
@@ -84,7 +85,7 @@ def fee_repricing(spark: SparkSession, source: Source, day: date | None = None)
     old = total(as_total(F.expr("billing_qty * allowed_min")))
     new = total(as_total(F.expr("billing_qty * coalesce(new_fee, allowed_min)")))
     return (
-        join_parent(lines, new_fees, FEE_KEY)
+        join_parent(lines, src.lookup("fee_schedule", new_fees), FEE_KEY)
         .groupBy(FEE_KEY)
         .agg(
             F.count("*").alias("line_count"),

@@ -47,7 +47,11 @@ def receipt_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.max(F.struct("created_date", "amount", "unapply_amount")).alias("latest"))
     )
     applied = applications(src).groupBy("receipt_id").agg(total("amount").alias("applied"))
-    parts = {"received": or_zero("latest.amount"), "applied": or_zero("applied"), "unapplied": or_zero("latest.unapply_amount")}
+    parts = {
+        "received": or_zero("latest.amount"),
+        "applied": or_zero("applied"),
+        "unapplied": or_zero("latest.unapply_amount"),
+    }
     difference = parts["received"] - parts["applied"] - parts["unapplied"]
     status = (
         F.when(F.col("latest").isNull(), "no_receipt")

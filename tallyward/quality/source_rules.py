@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyward.models.masters import parties
 from tallyward.models.receipts import unreadable_applications
@@ -80,8 +79,8 @@ def accepted_value_failures(spark: SparkSession, source: Source) -> DataFrame:
     """The values of the steering flags that the models do not know, and how many rows hold each."""
     src = open_sources(spark, source)
     return stack(
-        unaccepted_values(src[table], column, accepted).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("value"), "row_count"
+        unaccepted_values(src[table], column, accepted).selectExpr(
+            f"'{table}' as table_name", f"'{column}' as column_name", f"{column} as value", "row_count"
         )
         for (table, column), accepted in ACCEPTED_VALUES.items()
     )

@@ -83,8 +83,9 @@ def collection_curve(spark: SparkSession, source: Source, last_month: date | Non
     """For each month of service, how much of its charges had been collected 0, 1, 2 and more months later."""
     src = open_sources(spark, source)
     end = F.last_day(F.lit(last_month or today()))
-    cohorts = bills(src, F.col("service_from") <= end).select("tran_id", month_start("service_from").alias("service_month"))
-    payments = join_parent(bill_payments(src, money_only=True).where(F.col("paid_on") <= end), cohorts, BILL_KEY, "inner")
+    cohorts = bills(src, F.col("service_from") <= end).withColumn("service_month", month_start("service_from"))
+    received = bill_payments(src, money_only=True).where(F.col("paid_on") <= end)
+    payments = join_parent(received, cohorts, BILL_KEY, "inner")
     lag = F.greatest(months_from("service_month", "paid_on"), F.lit(0))
     cells = (
         stack([cohorts.join(billed_amounts(src), BILL_KEY, "left"), payments])

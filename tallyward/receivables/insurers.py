@@ -42,10 +42,10 @@ def collection_worklist(
         .groupBy("tran_id", "insurance_id")
         .agg(F.count("*").alias("open_lines"), total("ins_balance").alias("balance"))
     )
-    by_urgency = Window.partitionBy("office_id").orderBy(F.desc("balance"), F.desc("age_days"), "tran_id", "insurance_id")
+    by_urgency = [F.desc("balance"), F.desc("age_days"), "tran_id", "insurance_id"]
     return (
         join_parent(debts, overdue, BILL_KEY, "inner")
-        .withColumn("position", F.row_number().over(by_urgency))
+        .withColumn("position", F.row_number().over(Window.partitionBy("office_id").orderBy(by_urgency)))
         .where(F.col("position") <= top)
         .select("office_id", "position", "tran_id", "insurance_id", "age_days", "open_lines", "balance")
     )
@@ -62,7 +62,8 @@ def days_to_payment(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(PAYER_KEY)
         .agg(F.min("paid_on").alias("paid_on"))
     )
-    claims = payer_lines(src, is_insurer_line() & F.col("insurance_id").isNotNull()).join(first_payments, PAYER_KEY, "left")
+    insurer_lines = payer_lines(src, is_insurer_line() & F.col("insurance_id").isNotNull())
+    claims = insurer_lines.join(first_payments, PAYER_KEY, "left")
     plan = Window.partitionBy("insurance_id")
     return (
         join_parent(claims, bills(src, F.col("service_from").isNotNull()), BILL_KEY, "inner")

@@ -49,8 +49,9 @@ def _remittances(src: Sources, claims: DataFrame) -> DataFrame:
     receipts = checkpoint(unapplied_payments(src, paid_by_insurer()))
     applied = join_parent(applications(src), receipts.select("receipt_id"), ["receipt_id"], "inner")
     insurers = payer_lines(src, is_insurer_line() & F.isnotnull("insurance_id"))
+    paid_lines = join_parent(applied, insurers, PAYER_KEY, "inner")
     return (
-        receipts.join(_main_plan(join_parent(applied, insurers, PAYER_KEY, "inner"), "receipt_id"), "receipt_id", "left")
+        receipts.join(_main_plan(paid_lines, "receipt_id"), "receipt_id", "left")
         .withColumnRenamed("main_plan", "paying_plan")
         .transform(join_parent, _main_plan(claims, "patient_id"), ["patient_id"])
         .withColumn("insurance_id", F.coalesce("insurance_id", "paying_plan", "main_plan"))

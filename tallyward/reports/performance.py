@@ -89,8 +89,9 @@ def referral_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def summarize_referrals(charge_data: DataFrame) -> DataFrame:
     """A patient has one referrer and one type, so patient counts add up and no level needs a distinct count."""
-    levels = {"both": ["ref_party_id", "patient_type"], "referrer": ["ref_party_id"], "type": ["patient_type"], "all": []}
+    both = ["ref_party_id", "patient_type"]
+    levels = {"both": both, "referrer": ["ref_party_id"], "type": ["patient_type"], "all": []}
     sums = totals("charges", "total_write_off", "total_net_revenue")
-    patients = charge_data.groupBy("patient_id", *levels["both"]).agg(*sums)
+    patients = charge_data.groupBy("patient_id", *both).agg(*sums)
     groups = subtotals(patients, levels, F.count("patient_id").alias("patients"), *sums)
     return groups.withColumn("revenue_per_patient", ratio("total_net_revenue", "patients"))

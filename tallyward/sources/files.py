@@ -1,17 +1,21 @@
-"""Small marker files on any file system that Spark can write to."""
+"""File sizes and small marker files, on any file system that Spark can use."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` has named."""
+    file_system, path = _locate(spark, spark.sparkContext._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 class MarkerFolder:
     """A folder of short text files, each of which appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs, self._path = _locate(spark, path)
 
     def names(self) -> list[str]:
         """The names of the finished files."""
@@ -20,6 +24,9 @@ class MarkerFolder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return [name for name in names if not name.startswith(".")]
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._path.suffix(f"/{name}"))
         try:
@@ -35,5 +42,12 @@ class MarkerFolder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another run")
+
+
+def _locate(spark: SparkSession, location) -> tuple:
+    """Hadoop's file system and path objects for a location."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -6,11 +6,16 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.functions.money import in_cents
+from tallyward.sources.files import file_size
 from tallyward.sources.schemas import SCHEMAS
 
+# A look-up table is broadcast while it is within both of these.
+LOOKUP_FILES, LOOKUP_BYTES = 64, 8 * 1024**2
+
 
 class Sources:
     """The source tables by name, as in ``src["billing_header"]``. A table is opened on first use."""
@@ -18,6 +23,7 @@ class Sources:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self._open_table = cache(open_table)
+        self._is_small = cache(lambda name: _has_small_files(self[name]))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -36,6 +42,10 @@ class Sources:
         """The same sources with some tables swapped for other DataFrames."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """Mark ``rows`` for broadcast if the table ``name``, which they come from and do not outgrow, is small."""
+        return F.broadcast(rows) if self._is_small(name) else rows
+
     def in_cents(self) -> Sources:
         """The same sources with all amounts and quantities as whole hundredths."""
         return Sources(self.spark, lambda name: in_cents(self[name]))
@@ -47,3 +57,8 @@ Source = str | Sources
 def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The tables a job was given, either as a folder or already opened."""
     return source if isinstance(source, Sources) else Sources.from_folder(spark, source)
+
+
+def _has_small_files(table: DataFrame) -> bool:
+    files = table.inputFiles()
+    return 0 < len(files) <= LOOKUP_FILES and sum(file_size(table.sparkSession, uri) for uri in files) <= LOOKUP_BYTES

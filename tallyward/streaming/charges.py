@@ -45,7 +45,9 @@ def stream_charge_capture(
     return table.read()
 
 
-def start_charge_capture(lines: DataFrame, src: Sources, table: StoredTable, every: str | None = None) -> StreamingQuery:
+def start_charge_capture(
+    lines: DataFrame, src: Sources, table: StoredTable, every: str | None = None
+) -> StreamingQuery:
     """A week starts at every UTC midnight, so a line is in seven. ``table`` is keyed by ``WEEK_KEY``."""
     offices = broadcast_if_small(bills(src).select("tran_id", "office_id"))
     weeks = (

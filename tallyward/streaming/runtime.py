@@ -34,7 +34,10 @@ def append_to_folder(rows: DataFrame, path: str, every: str | None) -> Streaming
 
 
 def upsert_into_table(
-    totals: DataFrame, table: StoredTable, every: str | None, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    totals: DataFrame,
+    table: StoredTable,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Upsert the groups that each batch changes, passed through ``finish``.
 

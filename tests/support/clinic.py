@@ -24,12 +24,12 @@ class Clinic:
         return self
 
     def bill(self, tran_id: int, **values) -> "Clinic":
-        usual = {"tran_id": tran_id, "bill_no": tran_id, "ref_id": tran_id, "patient_id": 1, "service_from": SERVICE_DAY}
-        return self.add("billing_header", **usual | values)
+        usual = {"bill_no": tran_id, "ref_id": tran_id, "patient_id": 1, "service_from": SERVICE_DAY}
+        return self.add("billing_header", tran_id=tran_id, **usual | values)
 
     def line(self, sr_id: int = 1, **values) -> "Clinic":
-        usual = {"sr_id": sr_id, "form_flag": "H", "billing_id": "XRAY", "billing_qty": 1, "amount": 100, "min_line_id": -1}
-        return self.add("billing_detail", **self._latest("billing_header") | usual | values)
+        usual = {"form_flag": "H", "billing_id": "XRAY", "billing_qty": 1, "amount": 100, "min_line_id": -1}
+        return self.add("billing_detail", sr_id=sr_id, **self._latest("billing_header") | usual | values)
 
     def case(self, billing_id: str) -> "Clinic":
         return self.add("case_bill_detail", **self._latest("billing_detail"), billing_id=billing_id)

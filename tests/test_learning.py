@@ -54,7 +54,8 @@ def test_expected_payments_beat_a_flat_rate(spark, sample):
 
     closed = year_end.expected_insurer_payment(spark, sample).toArrow().drop_null().to_pandas().astype(float)
 
-    assert (closed.predicted - closed.actual).abs().mean() < 0.7 * (closed.amount * flat_rate - closed.actual).abs().mean()
+    flat_error = (closed.amount * flat_rate - closed.actual).abs().mean()
+    assert (closed.predicted - closed.actual).abs().mean() < 0.7 * flat_error
 
 
 @pytest.mark.parametrize(
@@ -68,8 +69,9 @@ def test_every_recent_line_is_scored_without_a_look_at_its_outcome(spark, messy,
     expected = run_sql(messy, SCORED_LINES.format(">="))
     src = Sources.from_folder(spark, messy)
     is_earlier = ~F.col("tran_id").isin(expected["tran_id"].to_pylist())
-    outcomes = [name for name in src["billing_detail"].columns if name.startswith(("total_", "resp_", "is_", "pat_"))]
-    blanked = src["billing_detail"].withColumns({name: F.when(is_earlier, F.col(name)) for name in [*outcomes, "ins_balance"]})
+    lines = src["billing_detail"]
+    outcomes = [name for name in lines.columns if name.startswith(("total_", "resp_", "is_", "pat_", "ins_balance"))]
+    blanked = lines.withColumns({name: F.when(is_earlier, F.col(name)) for name in outcomes})
 
     scores, blind = job(spark, src), job(spark, src.with_tables(billing_detail=blanked))
 
@@ -159,7 +161,8 @@ def test_planted_provider_anomalies_are_found_and_named(spark, samples):
 
     scores = sorted(provider_anomaly_scores(spark, planted).collect(), key=lambda row: -row.score)
 
-    assert {row.provider_id: row.main_signal for row in scores[:3]} == {11: "quantity", 12: "procedure_mix", 13: "write_off"}
+    strongest = {row.provider_id: row.main_signal for row in scores[:3]}
+    assert strongest == {11: "quantity", 12: "procedure_mix", 13: "write_off"}
     assert all(row.audit for row in scores[:3]) and sum(row.audit for row in scores) < 0.05 * len(scores)
 
 

@@ -108,7 +108,8 @@ def test_cooccurrence_counts_across_blocks(spark, dice):
     baskets = [dice.sample("abcABéz", dice.randrange(7)) for _ in range(100)]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
-    counts = cooccurrence_counts(frame(spark, "items array<string>", [(basket,) for basket in baskets]), "items", block=5)
+    table = frame(spark, "items array<string>", [(basket,) for basket in baskets])
+    counts = cooccurrence_counts(table, "items", block=5)
 
     assert bag(counts) == {(*pair, count): 1 for pair, count in together.items()}
 
@@ -141,7 +142,10 @@ def test_flattened_periods_cover_each_day_once(spark, dice):
     spans = flatten_periods(table, ["key"], F.count("*").alias("count"), F.min("price").alias("least")).collect()
 
     assert Counter(
-        (span.key, day, span["count"], span.least) for span in spans for day in DAYS if span.first_day <= day <= span.last_day
+        (span.key, day, span["count"], span.least)
+        for span in spans
+        for day in DAYS
+        if span.first_day <= day <= span.last_day
     ) == {(*key, len(found), min(found)): 1 for key, found in prices.items()}
 
 

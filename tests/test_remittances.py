@@ -12,7 +12,8 @@ from tests.support.compare import bag, run_sql
 # Each statement lists the proposals that break a rule.
 BROKEN_RULES = {
     "the rows of a receipt add up to its unapplied sum": """
-        FROM receipts FULL JOIN (SELECT receipt_id, sum(proposed) AS used FROM proposals GROUP BY ALL) USING (receipt_id)
+        FROM receipts
+        FULL JOIN (SELECT receipt_id, sum(proposed) AS used FROM proposals GROUP BY ALL) USING (receipt_id)
         WHERE unapplied IS DISTINCT FROM used
     """,
     "only open lines are paid, and at most their balance": """

@@ -41,7 +41,8 @@ def test_a_failed_test_withdraws_what_depends_on_it_and_nothing_else(spark, fold
     with pytest.raises(DataTestFailure, match="unique on receipt_lines.receipt_id") as failure:
         runs.model_build(spark, with_a_repeated_receipt, strict=True)
 
-    assert [row.status for row in failure.value.report.collect()] == ["passed", "failed", "passed", "skipped", "skipped"]
+    statuses = [row.status for row in failure.value.report.collect()]
+    assert statuses == ["passed", "failed", "passed", "skipped", "skipped"]
     assert published(spark) == ["billing_lines", "receipt_lines", "charge_data"]
 
 

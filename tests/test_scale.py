@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyward.models.charges import build_charge_data
 from tallyward.models.entities import billed_lines, bills
+from tallyward.models.receipts import receipt_payer_labels
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import broadcast_if_small, join_parent
 from tallyward.operators.running import running_sum
 from tallyward.receivables.insurers import collection_worklist
-from tallyward.session import shared_folder
+from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
 from tallyward.year_end import final_bill
 from tests.support.clinic import Clinic
 from tests.support.compare import assert_matches_definition, bag, plan_of, settings
+from tests.support.tables import write_tables
 
-# Under these, a few thousand rows behave like large tables: nothing is broadcast, and skew is noticed.
+# Under these, a few thousand rows behave like large tables: Spark broadcasts nothing unasked, and notices skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -36,7 +38,9 @@ def rows_per_task(rows) -> list[int]:
     return list(bag(rows.select(F.spark_partition_id())).values())
 
 
-def test_the_mart_is_the_same_when_nothing_can_be_broadcast(spark, messy, as_if_large):
+def test_the_mart_is_the_same_when_nothing_can_be_broadcast(spark, messy, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyward.sources.tables.LOOKUP_BYTES", 0)
+
     mart = final_bill(spark, messy)
 
     assert "Broadcast" not in plan_of(mart)
@@ -64,7 +68,8 @@ def test_the_lines_of_a_huge_bill_are_split_over_tasks(spark, folder_of, as_if_l
 
 def test_a_billion_joined_copies_are_summed_without_being_made(spark, folder_of):
     tables = Clinic().bill(1).line().payer().tables
-    src = Sources.from_folder(spark, folder_of(tables | {name: tables[name] * 1000 for name in tables if "billing" in name}))
+    copies = {name: rows * 1000 for name, rows in tables.items() if name.startswith("billing")}
+    src = Sources.from_folder(spark, folder_of(tables | copies))
 
     assert bag(build_charge_data(src).select("cpt_count", "patient_count")) == {(1000**3, 1): 1}
 
@@ -89,6 +94,14 @@ def test_a_side_is_broadcast_only_up_to_its_limit(spark, as_if_large):
     assert "Broadcast" in plan(limit=10) and "Broadcast" not in plan(limit=9)
 
 
+def test_a_master_list_is_broadcast_only_if_its_files_are_known_to_be_small(spark, tmp_path, as_if_large):
+    src = Sources.from_folder(spark, write_tables(tmp_path / "a folder with spaces", Clinic().tables))
+    of_unknown_size = src.with_tables(party_master=checkpoint(src["party_master"]))
+
+    assert "Broadcast" in plan_of(receipt_payer_labels(spark, src))
+    assert "Broadcast" not in plan_of(receipt_payer_labels(spark, of_unknown_size))
+
+
 def test_a_reader_of_charges_alone_pays_for_neither_receipts_nor_first_visits(spark, messy):
     plan = plan_of(build_charge_data(Sources.from_folder(spark, messy)).select("office_id", "charges"))
 
