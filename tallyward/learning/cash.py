@@ -17,8 +17,8 @@ def cash_forecast(
 ) -> DataFrame:
     """Each office's expected receipts for the ``days`` from ``first_day`` (today) on, beside what came in.
 
-    The forecast is the office's median week, spread over the weekdays as its money usually is. One large
-    remittance does not move a median. Weeks before an office's first receipt are not held against it.
+    The forecast is the office's median week, spread over the weekdays as its money usually is. All weeks
+    weigh the same, so one large remittance hardly moves it. Weeks before an office's first receipt do not count.
     """
     first_day = first_day or today()
     calendar = _daily_cash(
@@ -28,7 +28,7 @@ def cash_forecast(
     same_week, same_weekday = Window.partitionBy("office_id", "week"), Window.partitionBy("office_id", "weekday")
     in_business = (F.col("week") < 0) & (F.col("week") >= F.col("first_week"))
     median_week = F.percentile(F.when(in_business, F.col("week_cash")), 0.5).over(office)
-    weekday_share = ratio(F.sum("seen").over(same_weekday), F.sum("seen").over(office))
+    weekday_share = F.avg(ratio("seen", "week_cash")).over(same_weekday)
     return (
         calendar.withColumns({"week": F.floor(F.datediff("day", F.lit(first_day)) / 7), "weekday": F.weekday("day")})
         .withColumn("seen", F.expr("if(week < 0, greatest(actual, 0), 0)"))
