@@ -12,7 +12,8 @@ from tallyward.functions.columns import ColumnLike
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import is_settled
 from tallyward.learning.scorecard import fit_scorecard, with_probability
-from tallyward.models.fees import priced_lines
+from tallyward.models.entities import coded_lines
+from tallyward.models.fees import with_price
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint, output_folder
 from tallyward.sources import Source, Sources, StoredTable, open_sources
@@ -72,22 +73,18 @@ def insured_lines(src: Sources) -> DataFrame:
     )
     fee = F.expr("if(allowed_min > 0 and billing_qty > 0, double(allowed_min) * double(billing_qty), null)")
     actual = F.when(is_settled(), F.col("total_ins_paid"))
-    return (
-        priced_lines(src, F.col("amount") > 0)
-        .join(insurers, LINE_KEY)
-        .select(
-            *LINE_KEY,
-            "service_from",
-            "insurance_id",
-            "has_second_insurer",
-            "lookup_code",
-            "amount",
-            F.datediff(utc_day("bill_created_date"), "service_from").alias("entry_delay"),
-            fee.isNotNull().alias("has_fee"),
-            F.least("amount", fee).alias("allowed"),
-            actual.alias("actual"),
-            (actual == 0).alias("denied"),
-        )
+    return with_price(coded_lines(src, F.col("amount") > 0).join(insurers, LINE_KEY), src).select(
+        *LINE_KEY,
+        "service_from",
+        "insurance_id",
+        "has_second_insurer",
+        "lookup_code",
+        "amount",
+        F.datediff(utc_day("bill_created_date"), "service_from").alias("entry_delay"),
+        fee.isNotNull().alias("has_fee"),
+        F.least("amount", fee).alias("allowed"),
+        actual.alias("actual"),
+        (actual == 0).alias("denied"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import named, sums
 from tallyward.functions.flags import is_adjustment_bill
 from tallyward.functions.money import or_zero, ratio, totals
-from tallyward.models.entities import billed_lines, bills, payer_lines
+from tallyward.models.entities import bills, coded_lines, payer_lines, with_bill
 from tallyward.models.masters import with_employee
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
@@ -56,10 +56,10 @@ def _cells(src: Sources) -> DataFrame:
     The lines of one bill are no independent evidence, so a procedure counts once per bill, with its means.
     """
     write_offs = payer_lines(src, F.col("adjusted_amt") != 0).groupBy(LINE_KEY).agg(*sums("adjusted_amt"))
+    lines = coded_lines(src, F.col("amount") > 0).join(write_offs, LINE_KEY, "left")
     cell = ["provider_id", "lookup_code"]
     per_bill = (
-        billed_lines(src, bills(src, ~is_adjustment_bill()), F.col("amount") > 0)
-        .join(write_offs, LINE_KEY, "left")
+        with_bill(lines, bills(src, ~is_adjustment_bill()))
         .withColumn("provider_id", F.coalesce("perf_provider_id", "doctor_id"))
         .dropna(subset=cell)
         .groupBy(*cell, "tran_id")

@@ -13,7 +13,7 @@ from tallyward.functions.columns import ColumnLike
 from tallyward.functions.dates import month_start
 from tallyward.functions.flags import reported_day
 from tallyward.functions.money import from_cents, in_cents, or_zero
-from tallyward.models.entities import bill_lines, billed_lines, bills, payer_lines
+from tallyward.models.entities import bill_lines, bills, payer_lines, with_bill
 from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, in_mart_layout
 from tallyward.models.lines import build_folded_lines, fold_lines, opening_lines
 from tallyward.models.masters import with_employee, with_party
@@ -101,9 +101,10 @@ def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def receivable_aging(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """What patient and responsible insurer owe per bill and service day, aged to ``as_of`` (today)."""
     src = open_sources(spark, source).in_cents()
-    lines = billed_lines(src, bills(src)).withColumn("line_copies", F.expr("line_copies * bill_copies"))
+    items = with_bill(_with_payers(bill_lines(src), src), bills(src))
+    items = items.withColumn("line_copies", F.expr("line_copies * bill_copies"))
     keys = ["tran_id", reported_day().alias("actual_date")]
-    return with_aging(_sum_items(_with_payers(lines, src), keys, balance_measures(), "balance_due"), as_of)
+    return with_aging(_sum_items(items, keys, balance_measures(), "balance_due"), as_of)
 
 
 def _items(src: Sources, billing_lines: DataFrame | None = None, openers: DataFrame | None = None) -> DataFrame:

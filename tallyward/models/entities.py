@@ -33,16 +33,13 @@ def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
 
 def coded_lines(src: Sources, where: Column | None = None) -> DataFrame:
     """``bill_lines`` with their ``case_code`` and the ``lookup_code`` that finds their procedure and fee."""
-    return _with_lookup_code(bill_lines(src, where).join(_cases(src), LINE_KEY, "left"))
-
+    lines = bill_lines(src, where).join(_cases(src), LINE_KEY, "left")
+    return lines.withColumn("lookup_code", F.expr("coalesce(billing_id, case_code)"))
 
-def billed_lines(src: Sources, headers: DataFrame, where: Column | None = None, how: str = "inner") -> DataFrame:
-    """``coded_lines`` with the columns of their bill among the ``headers``.
 
-    The bill is joined first, so the result is partitioned by line and payers join it without another shuffle.
-    """
-    rows = join_parent(_filtered(src["billing_detail"], where), headers, BILL_KEY, how)
-    return _with_lookup_code(collapse_copies(rows, LINE_KEY, "line_copies").join(_cases(src), LINE_KEY, "left"))
+def with_bill(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of each row's bill. Joins by line should come first, while they need no shuffle."""
+    return join_parent(rows, headers, BILL_KEY, how)
 
 
 def procedure_rows(src: Sources) -> DataFrame:
@@ -77,9 +74,5 @@ def _cases(src: Sources) -> DataFrame:
     return collapse_copies(cases, LINE_KEY, "case_copies")
 
 
-def _with_lookup_code(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("lookup_code", F.expr("coalesce(billing_id, case_code)"))
-
-
 def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:
     return rows if where is None else rows.where(where)

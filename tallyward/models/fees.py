@@ -1,9 +1,9 @@
 """Fee schedules: which price holds for a procedure on a day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.models.entities import billed_lines, bills
+from tallyward.models.entities import bills, with_bill
 from tallyward.operators.intervals import flatten_periods, join_period
 from tallyward.sources import Sources
 
@@ -50,6 +50,6 @@ def with_fee(lines: DataFrame, src: Sources, periods: DataFrame, how: str = "lef
     return join_period(dated, src.lookup("fee_schedule", periods), FEE_KEY, "lookup_date", how)
 
 
-def priced_lines(src: Sources, where: Column | None = None) -> DataFrame:
-    """The distinct lines that meet ``where`` and have a bill, with their span of the fee calendar, if any."""
-    return with_fee(billed_lines(src, bills(src), where), src, fee_calendar(src))
+def with_price(lines: DataFrame, src: Sources) -> DataFrame:
+    """Add to ``coded_lines`` their bill and their span of the fee calendar, if any. Lines need a bill."""
+    return with_fee(with_bill(lines, bills(src)), src, fee_calendar(src))

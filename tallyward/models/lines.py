@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import reported_code, reported_day
-from tallyward.models.entities import billed_lines, bills, coded_lines, procedure_rows
+from tallyward.models.entities import bills, coded_lines, procedure_rows, with_bill
 from tallyward.models.fees import fee_calendar, fees, with_fee
 from tallyward.models.masters import with_code, with_creator
 from tallyward.operators.copies import expand_copies
-from tallyward.operators.joins import join_parent
 from tallyward.operators.running import running_sum
 from tallyward.session import checkpoint
 from tallyward.sources import Sources
@@ -48,8 +47,7 @@ def build_billing_lines(src: Sources) -> DataFrame:
     """
     offsets = _rows_before_pages(src)
     longest_page = offsets.agg(F.max("page_rows")).first()[0] or 0
-    pages = join_parent(offsets, bills(src), BILL_KEY, "inner")
-    lines = _per_fee(_with_page(coded_lines(src)).join(pages, PAGE_KEY), src)
+    lines = _per_fee(_with_page(coded_lines(src)).join(with_bill(offsets, bills(src)), PAGE_KEY), src)
     so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
     placed = lines.withColumn("through_line", F.sum("line_copies").over(so_far))
     rows = expand_copies(placed, "line_copies", at_most=longest_page)
@@ -65,7 +63,7 @@ def build_folded_lines(src: Sources, headers: DataFrame, openers: DataFrame) ->
     flags = openers.groupBy(LINE_KEY).agg(
         F.expr("bool_or(scope = 'patient_id') as opens_patient"), F.expr("bool_or(scope = 'ref_id') as opens_visit")
     )
-    lines = _with_procedure(billed_lines(src, headers).join(flags, LINE_KEY, "left"), src)
+    lines = _with_procedure(with_bill(coded_lines(src), headers).join(flags, LINE_KEY, "left"), src)
     priced = with_fee(lines, src, fee_calendar(src)).withColumns(
         {
             "allowed_total": F.expr("line_copies * fee_total"),
@@ -121,7 +119,7 @@ def _with_page(lines: DataFrame) -> DataFrame:
 
 def _rows_before_pages(src: Sources) -> DataFrame:
     """For each page its ``page_rows``, and how many rows come before it in its bill, visit and patient's history."""
-    lines = _with_page(_per_fee(billed_lines(src, bills(src)), src))
+    lines = _with_page(_per_fee(with_bill(coded_lines(src), bills(src)), src))
     pages = lines.groupBy(*PAGE_KEY, "ref_id", "patient_id").agg(F.sum("line_copies").alias("page_rows"))
     scoped = pages.unpivot([*PAGE_KEY, "page_rows"], list(ROW_NUMBERS.values()), "scope", "member")
     counted = running_sum(scoped, ["member", "scope"], PAGE_KEY, through_page="page_rows")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import today
 from tallyward.functions.flags import is_insurer_line, is_settled
 from tallyward.functions.money import as_total, or_zero, total, totals
-from tallyward.models.entities import billed_lines, bills
-from tallyward.models.fees import FEE_KEY, fee_calendar, fees, priced_lines, with_fee
+from tallyward.models.entities import bills, coded_lines, with_bill
+from tallyward.models.fees import FEE_KEY, fee_calendar, fees, with_fee, with_price
 from tallyward.operators.intervals import number_runs
 from tallyward.operators.joins import join_parent
 from tallyward.sources import Source, open_sources
@@ -34,7 +34,7 @@ def fee_lookup(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("on_boundary"), "boundary")
         .otherwise("outside")
     )
-    lines = join_parent(priced_lines(src), src.lookup("fee_schedule", listed), FEE_KEY)
+    lines = join_parent(with_price(coded_lines(src), src), src.lookup("fee_schedule", listed), FEE_KEY)
     lines = join_parent(lines, src.lookup("fee_schedule", boundaries), [*FEE_KEY, "lookup_date"])
     return lines.select(
         *LINE_KEY,
@@ -58,7 +58,7 @@ def fee_period_overlaps(spark: SparkSession, source: Source) -> DataFrame:
         .drop("run")
     )
     hits = (
-        with_fee(billed_lines(src, bills(src)), src, runs, "inner")
+        with_fee(with_bill(coded_lines(src), bills(src)), src, runs, "inner")
         .groupBy(runs.columns)
         .agg(F.count("*").alias("line_count"), *totals("amount"))
     )
@@ -81,7 +81,7 @@ def fee_repricing(spark: SparkSession, source: Source, day: date | None = None)
         .groupBy(FEE_KEY)
         .agg(F.min("approved_amt").alias("new_fee"))
     )
-    lines = priced_lines(src, F.col("billing_qty").isNotNull()).where("allowed_min is not null")
+    lines = with_price(coded_lines(src, F.col("billing_qty").isNotNull()), src).where("allowed_min is not null")
     old = total(as_total(F.expr("billing_qty * allowed_min")))
     new = total(as_total(F.expr("billing_qty * coalesce(new_fee, allowed_min)")))
     return (
@@ -109,7 +109,7 @@ def underpaid_lines(spark: SparkSession, source: Source, min_shortfall: int = 1)
         .agg(F.min_by("insurance_id", "line_id").alias("insurance_id"))
     )
     return (
-        priced_lines(src, paid)
+        with_price(coded_lines(src, paid), src)
         .where("allowed_min is not null")
         .withColumns({"expected": expected, "recognised": recognised, "shortfall": as_total(expected - recognised)})
         .where(F.col("shortfall") >= min_shortfall)

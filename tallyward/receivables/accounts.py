@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_patient_line, moves_money, paid_by_patient, patient_owes
 from tallyward.functions.money import as_total, total
-from tallyward.models.entities import bill_lines, bills, open_items
+from tallyward.models.entities import bill_lines, bills, open_items, with_bill
 from tallyward.models.patients import accounts
-from tallyward.operators.joins import join_parent
 from tallyward.operators.running import running_sum
 from tallyward.receivables.movements import bill_movements
 from tallyward.session import output_folder
@@ -24,7 +23,7 @@ def patient_ledger(spark: SparkSession, source: Source) -> DataFrame:
     dated_bills = bills(src, F.expr("patient_id is not null and service_from is not null"))
     order = ["entry_date", "entry_type", "tran_id", "receipt_id"]
     entries = (
-        join_parent(bill_movements(src), dated_bills, BILL_KEY, "inner")
+        with_bill(bill_movements(src), dated_bills)
         .withColumn("entry_date", F.coalesce("paid_on", "service_from"))
         .select("patient_id", *order, "amount")
     )
@@ -74,7 +73,7 @@ def patient_refunds_due(spark: SparkSession, source: Source) -> DataFrame:
     has_credit = F.col("pat_open_credit") > 0
     credit, owed = total("pat_open_credit", has_credit), total("pat_balance", patient_owes())
     refunds = (
-        join_parent(bill_lines(src, has_credit | patient_owes()), bills(src), BILL_KEY, "inner")
+        with_bill(bill_lines(src, has_credit | patient_owes()), bills(src))
         .groupBy("patient_id")
         .agg(
             F.count_if(has_credit).alias("credit_lines"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import named
 from tallyward.functions.dates import age_buckets, month_start, months_from, today
 from tallyward.functions.money import as_total, ratio, total, totals
-from tallyward.models.entities import billed_amounts, bills
+from tallyward.models.entities import billed_amounts, bills, with_bill
 from tallyward.models.payments import bill_payments
-from tallyward.operators.joins import join_parent, stack
+from tallyward.operators.joins import stack
 from tallyward.receivables.movements import bill_movements
 from tallyward.sources import Source, open_sources
 from tallyward.sources.schemas import BILL_KEY
@@ -71,7 +71,7 @@ def receivables_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
         "payments": total(-amount, kind == "payment"),
     }
     return (
-        join_parent(bill_movements(src), bills(src, F.isnotnull("service_from")), BILL_KEY, "inner")
+        with_bill(bill_movements(src), bills(src, F.isnotnull("service_from")))
         .groupBy("office_id", month_start(F.coalesce("paid_on", "service_from")).alias("month"))
         .agg(*totals("amount"), *named(flows))
         .withColumns({"opening_balance": as_total(closing - amount), "closing_balance": as_total(closing)})
@@ -85,7 +85,7 @@ def collection_curve(spark: SparkSession, source: Source, last_month: date | Non
     end = F.last_day(F.lit(last_month or today()))
     cohorts = bills(src, F.col("service_from") <= end).withColumn("service_month", month_start("service_from"))
     received = bill_payments(src, money_only=True).where(F.col("paid_on") <= end)
-    payments = join_parent(received, cohorts, BILL_KEY, "inner")
+    payments = with_bill(received, cohorts)
     lag = F.greatest(months_from("service_month", "paid_on"), F.lit(0))
     cells = (
         stack([cohorts.join(billed_amounts(src), BILL_KEY, "left"), payments])

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import age_in_days
 from tallyward.functions.flags import insurer_owes, is_insurer_line
 from tallyward.functions.money import ratio, total
-from tallyward.models.entities import bill_lines, bills, payer_lines
+from tallyward.models.entities import bill_lines, bills, payer_lines, with_bill
 from tallyward.models.payments import applications, with_payment_day
 from tallyward.operators.joins import join_parent
 from tallyward.operators.quantiles import MEDIAN, quantile
 from tallyward.sources import Source, Sources, open_sources
-from tallyward.sources.schemas import BILL_KEY, LINE_KEY, PAYER_KEY
+from tallyward.sources.schemas import LINE_KEY, PAYER_KEY
 
 
 def open_claims(src: Sources) -> DataFrame:
@@ -44,7 +44,7 @@ def collection_worklist(
     )
     by_urgency = [F.desc("balance"), F.desc("age_days"), "tran_id", "insurance_id"]
     return (
-        join_parent(debts, overdue, BILL_KEY, "inner")
+        with_bill(debts, overdue)
         .withColumn("position", F.row_number().over(Window.partitionBy("office_id").orderBy(by_urgency)))
         .where(F.col("position") <= top)
         .select("office_id", "position", "tran_id", "insurance_id", "age_days", "open_lines", "balance")
@@ -66,7 +66,7 @@ def days_to_payment(spark: SparkSession, source: Source) -> DataFrame:
     claims = insurer_lines.join(first_payments, PAYER_KEY, "left")
     plan = Window.partitionBy("insurance_id")
     return (
-        join_parent(claims, bills(src, F.col("service_from").isNotNull()), BILL_KEY, "inner")
+        with_bill(claims, bills(src, F.col("service_from").isNotNull()))
         .groupBy("insurance_id", F.datediff("paid_on", "service_from").alias("wait"))
         .agg(F.count("*").alias("lines"), F.count("paid_on").alias("paid"))
         .withColumns({"through": F.sum("paid").over(plan.orderBy("wait")), "size": F.sum("paid").over(plan)})

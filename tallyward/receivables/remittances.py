@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_insurer_line, paid_by_insurer
 from tallyward.functions.money import as_total, or_zero
-from tallyward.models.entities import bills, payer_lines
+from tallyward.models.entities import bills, payer_lines, with_bill
 from tallyward.models.payments import applications, unapplied_payments
 from tallyward.operators.allocation import allocate_oldest_first
 from tallyward.operators.joins import join_parent, stack
 from tallyward.receivables.insurers import open_claims
 from tallyward.session import checkpoint
 from tallyward.sources import Source, Sources, open_sources
-from tallyward.sources.schemas import BILL_KEY, PAYER_KEY
+from tallyward.sources.schemas import PAYER_KEY
 
 
 def remittance_matching(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +26,7 @@ def remittance_matching(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_sources(spark, source)
     claims = checkpoint(
-        join_parent(open_claims(src).where("insurance_id is not null"), bills(src), BILL_KEY, "inner").selectExpr(
+        with_bill(open_claims(src).where("insurance_id is not null"), bills(src)).selectExpr(
             *PAYER_KEY, "insurance_id", "patient_id", "service_from as day", "ins_balance as amount"
         )
     )

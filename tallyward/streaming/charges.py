@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyward.functions.columns import sums
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import reported_day
 from tallyward.functions.money import totals
 from tallyward.models.entities import bills
 from tallyward.operators.intervals import number_runs
 from tallyward.operators.joins import broadcast_if_small
-from tallyward.session import fresh_folder
+from tallyward.session import checkpoint, fresh_folder
 from tallyward.sources import Sources, StoredTable
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY
-from tallyward.streaming.runtime import append_to_folder, await_all, read_stream, upsert_into_table
+from tallyward.streaming.runtime import (
+    add_into_table,
+    append_to_folder,
+    await_all,
+    first_deliveries,
+    read_stream,
+    upsert_into_table,
+)
 
 WEEK_KEY = ["window_start", "office_id"]
 SLOT_KEY = ["createdby_id", "slot"]
@@ -48,16 +56,19 @@ def stream_charge_capture(
 def start_charge_capture(
     lines: DataFrame, src: Sources, table: StoredTable, every: str | None = None
 ) -> StreamingQuery:
-    """A week starts at every UTC midnight, so a line is in seven. ``table`` is keyed by ``WEEK_KEY``."""
-    offices = broadcast_if_small(bills(src).select("tran_id", "office_id"))
-    weeks = (
-        _distinct_entries(lines, LINE_KEY, "amount")
-        .join(offices, BILL_KEY)
-        .groupBy(F.window("created_date", "7 days", "1 day"), "office_id")
-        .agg(F.count("*").alias("line_count"), *totals("amount"))
-        .select(utc_day("window.start").alias("window_start"), "office_id", "line_count", "amount")
-    )
-    return upsert_into_table(weeks, table, every)
+    """A week starts at every UTC midnight, so a line is in seven. ``table`` is keyed by ``WEEK_KEY``.
+
+    Lines are summed per bill and day before they meet their bill, and only an office's days are spread over weeks.
+    """
+    offices, figures = checkpoint(bills(src).select("tran_id", "office_id")), ["line_count", "amount"]
+
+    def weekly_shares(batch: DataFrame) -> DataFrame:
+        entries = batch.withColumns({"day": utc_day("created_date"), "line_count": F.lit(1)})
+        bill_days = broadcast_if_small(entries.groupBy("tran_id", "day").agg(*sums(*figures)))
+        days = bill_days.join(offices, BILL_KEY).groupBy("office_id", "day").agg(*sums("line_count"), *totals("amount"))
+        return days.selectExpr("explode(sequence(day - 6, day)) as window_start", "office_id", *figures)
+
+    return add_into_table(_distinct_entries(lines, LINE_KEY, "amount"), table, every, weekly_shares)
 
 
 def stream_bill_assembly(
@@ -143,4 +154,4 @@ def entry_sessions(slots: DataFrame) -> DataFrame:
 
 def _distinct_entries(rows: DataFrame, key: list[str], *columns: str) -> DataFrame:
     """Each row with an entry time once, with just the columns needed. The state holds only the keys."""
-    return rows.where("created_date is not null").select(*key, "created_date", *columns).dropDuplicates(key)
+    return first_deliveries(rows.where("created_date is not null").select(*key, "created_date", *columns), key)

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.functions.money import as_total, or_zero, total
 from tallyward.models.entities import billed_amounts, written_off_amounts
 from tallyward.models.receipts import with_office, with_payer
+from tallyward.operators.joins import broadcast_if_small
 from tallyward.session import checkpoint, fresh_folder
 from tallyward.sources import Sources, StoredTable
 from tallyward.sources.schemas import BILL_KEY, SCHEMAS
-from tallyward.streaming.runtime import append_to_folder, await_all, read_stream, upsert_into_table
+from tallyward.streaming.runtime import append_to_folder, await_all, first_deliveries, read_stream, upsert_into_table
 
 DAILY_KEY = ["receipt_date", "office_id", "carrier_id", "insurance_carrier"]
 
@@ -32,12 +33,8 @@ def stream_receipt_landing(
 def start_receipt_landing(receipts: DataFrame, folder: str, every: str | None = None) -> list[StreamingQuery]:
     """Only equal rows are copies, so corrections land too. The state holds a digest in place of the long note."""
     identity = [name for name in receipts.columns if name != "note"]
-    fresh = (
-        receipts.where("receipt_id is not null")
-        .withColumn("note_digest", F.unhex(F.sha2("note", 256)))
-        .dropDuplicates([*identity, "note_digest"])
-        .drop("note_digest")
-    )
+    digested = receipts.where("receipt_id is not null").withColumn("note_digest", F.unhex(F.sha2("note", 256)))
+    fresh = first_deliveries(digested, [*identity, "note_digest"]).drop("note_digest")
     return [
         append_to_folder(fresh, f"{folder}/landed_receipts", every),
         append_to_folder(receipts.where("receipt_id is null"), f"{folder}/receipts_without_id", every),
@@ -92,7 +89,7 @@ def start_bill_balances(
     def with_balance(changed: DataFrame) -> DataFrame:
         balance = as_total(F.expr("billed - written_off - paid"))
         status = F.when(balance > 0, "open").when(balance < 0, "credit").otherwise("settled")
-        return changed.join(dues, BILL_KEY).select(
+        return broadcast_if_small(changed).join(dues, BILL_KEY).select(
             "tran_id", "billed", "written_off", "applications", "paid", balance.alias("balance"), status.alias("status")
         )
 

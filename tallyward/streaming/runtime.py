@@ -1,11 +1,14 @@
-"""Reading source folders as streams, and the two sinks that the streams write to."""
+"""Reading source folders as streams, dropping copies, and the sinks that the streams write to."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyward.functions.columns import sums
+from tallyward.session import checkpoint
 from tallyward.sources import StoredTable
 from tallyward.sources.schemas import SCHEMAS
 
@@ -28,6 +31,19 @@ def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int =
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{table}.parquet}}")
 
 
+def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of every key that the stream has ever seen. Rows that share a key must be equal.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, so each task first drops its own.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates(list(key))
+
+
 def append_to_folder(rows: DataFrame, path: str, every: str | None) -> StreamingQuery:
     """Append a stream to a Parquet folder, whose commit log makes every row appear exactly once."""
     return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, every)
@@ -47,6 +63,25 @@ def upsert_into_table(
     return _start(totals.sparkSession, writer, table.path, every)
 
 
+def add_into_table(
+    rows: DataFrame, table: StoredTable, every: str | None, summarize: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Add what ``summarize`` makes of each batch to a small table of sums.
+
+    The table records the last batch along with its rows, so one that is repeated after a stop is not added twice.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch is computed all the same, since that is what updates the stream's state.
+        parts = checkpoint(summarize(batch))
+        if table.note().get("batch") != batch_id:
+            parts = parts.unionByName(table.read()) if table.exists() else parts
+            added = parts.groupBy(table.key).agg(*sums(*parts.drop(*table.key).columns))
+            table.replace(added.selectExpr([f"cast({name} as {kind})" for name, kind in parts.dtypes]), batch=batch_id)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(add), table.path, every)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, none is left running."""
     try:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.models.charges import build_charge_data
-from tallyward.models.entities import billed_lines, bills
+from tallyward.models.entities import bill_lines, bills, with_bill
 from tallyward.models.receipts import receipt_payer_labels
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import broadcast_if_small, join_parent
@@ -60,9 +60,9 @@ def test_the_lines_of_a_huge_bill_are_split_over_tasks(spark, folder_of, as_if_l
     src = Sources.from_folder(spark, folder_of(Clinic().bill(1).bill(2).tables))
     many = spark.range(0, 60_000, numPartitions=8).selectExpr("bigint(if(id > 0, 1, 2)) as tran_id", "id as sr_id")
     src = src.with_tables(billing_detail=many.to(src["billing_detail"].schema))
-    count = billed_lines(src, bills(src)).groupBy("patient_id").count()
+    count = with_bill(bill_lines(src), bills(src)).groupBy("patient_id").agg(F.count("*"), F.max("sr_id"))
 
-    assert bag(count) == {(1, 60_000): 1}
+    assert bag(count) == {(1, 60_000, 59_999): 1}
     assert "skew=true" in plan_of(count)
 
 

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyward.jobs import jobs
 from tallyward.sources import Sources, StoredTable
-from tallyward.streaming.payments import DAILY_KEY, start_daily_receipts, stream_bill_balances, stream_receipt_landing
+from tallyward.sources.files import MarkerFolder
+from tallyward.streaming.payments import DAILY_KEY, start_daily_receipts, stream_receipt_landing
 from tallyward.streaming.runtime import read_stream
 from tests.support.compare import assert_matches_definition, bag, settings
 from tests.support.messy import messy_tables
@@ -42,18 +43,21 @@ def test_a_restarted_stream_carries_on(spark, tmp_path, name):
     assert_matches_definition(result, name, source)
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, messy, tmp_path, monkeypatch):
-    upsert = StoredTable.upsert
+@pytest.mark.parametrize("name", ["stream_bill_balances", "stream_charge_capture"])
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, monkeypatch, name):
+    first, second = in_two_deliveries(STREAMED_TABLES[name])
+    source, output, add_marker = write_tables(tmp_path / "source", first), str(tmp_path / "output"), MarkerFolder.add
 
-    def store_then_fail(table, rows):
-        upsert(table, rows)
+    def commit_then_fail(*arguments):
+        add_marker(*arguments)
         raise ConnectionError("made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
-        patch.setattr(StoredTable, "upsert", store_then_fail)
-        stream_bill_balances(spark, messy, str(tmp_path))
+        patch.setattr(MarkerFolder, "add", commit_then_fail)
+        jobs()[name](spark, source, output)
+    write_tables(tmp_path / "source", second)
 
-    assert_matches_definition(stream_bill_balances(spark, messy, str(tmp_path)), "stream_bill_balances", messy)
+    assert_matches_definition(jobs()[name](spark, source, output), name, source)
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
