@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.functions.columns import ColumnLike
+from tallyward.functions.columns import ColumnLike, named
 from tallyward.functions.dates import month_start
 from tallyward.functions.flags import reported_day
 from tallyward.functions.money import from_cents, in_cents, or_zero
@@ -41,6 +41,9 @@ GROUP_KEYS = """
     billing_id cpt_descr bill_created_by cpt_created_by billheader_created_date billdetail_created_date
 """.split()
 
+# The measures that have a patient's part, an insurers' part and a total.
+SPLIT_MEASURES = ["write_off", "balance_due", "net_revenue"]
+
 
 def build_charge_data(
     src: Sources, as_of: date | None = None, billing_lines: DataFrame | None = None, openers: DataFrame | None = None
@@ -52,19 +55,17 @@ def build_charge_data(
     give the ``opening_lines`` of all of them.
     """
     items = _with_payer_labels(_items(src, billing_lines, openers), src)
-    sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), "write_off", "balance_due", "net_revenue")
-    return in_mart_layout(with_aging(_with_names(sums, src), as_of))
+    return _as_model(_sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), *SPLIT_MEASURES), src, as_of)
 
 
-def itemized_charges(src: Sources) -> DataFrame:
-    """The labels and summed measures of the charge model, before the items are grouped.
+def itemized_charges(src: Sources, as_of: date | None = None) -> DataFrame:
+    """The charge model with one row per item, which spares a report the model's widest shuffle.
 
-    A report that only adds these up gets the same figures without the model's widest shuffle. The totals and
-    aging buckets are missing, because whether they are null depends on the whole group.
+    With null counted as 0, every measure adds up as in the model. That holds for the totals too: one is null
+    only where all items belong to one side, so that the other side's part is 0.
     """
-    measures = _all_measures()
-    items = _with_names(_with_payer_labels(_items(src), src).withColumns(measures), src)
-    return from_cents(items.selectExpr(*LABELS, *measures), *AMOUNTS)
+    items = _with_payer_labels(_items(src), src).select(*GROUP_KEYS, *PAYER_LABELS, *named(_all_measures()))
+    return _as_model(from_cents(with_totals(items, *SPLIT_MEASURES), *AMOUNTS), src, as_of)
 
 
 def charge_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -131,6 +132,10 @@ def _sum_items(items: DataFrame, keys: Sequence[ColumnLike], measures: Mapping[s
     return from_cents(with_totals(sums, *totals), *AMOUNTS)
 
 
+def _as_model(rows: DataFrame, src: Sources, as_of: date | None) -> DataFrame:
+    return in_mart_layout(with_aging(_with_names(rows, src), as_of))
+
+
 def _with_payer_labels(items: DataFrame, src: Sources) -> DataFrame:
     items = with_party(items, src, "plan", "insurance_id", plan_id="srno", insurance_plan="name", owner="carrier_id")
     items = with_party(items, src, "carrier", "owner", carrier_id="srno", insurance_carrier="name")

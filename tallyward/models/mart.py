@@ -4,9 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyward.functions.dates import AGE_BUCKETS
 from tallyward.models.charges import build_charge_data, itemized_charges
-from tallyward.models.layout import AMOUNTS, in_mart_layout
 from tallyward.models.receipts import build_receipt_data, build_receipt_lines
 from tallyward.sources import Sources
 
@@ -24,7 +22,6 @@ def build_final_bill(src: Sources, as_of: date | None = None) -> DataFrame:
     return combine_models(build_charge_data(src, as_of), build_receipt_data(src, build_receipt_lines(src)))
 
 
-def itemized_mart(src: Sources) -> DataFrame:
-    """The mart with ``itemized_charges`` for the charge model, for reports that need neither totals nor buckets."""
-    mart = combine_models(in_mart_layout(itemized_charges(src)), build_receipt_data(src, build_receipt_lines(src)))
-    return mart.drop(*AGE_BUCKETS, *(name for name in AMOUNTS if name.startswith("total_")))
+def itemized_mart(src: Sources, as_of: date | None = None) -> DataFrame:
+    """The mart with ``itemized_charges`` in place of the charge model, for reports that add its rows up."""
+    return combine_models(itemized_charges(src, as_of), build_receipt_data(src, build_receipt_lines(src)))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import AGE_BUCKETS, age_in_days, month_start
+from tallyward.functions.flags import insurer_owes, patient_owes
 from tallyward.functions.money import ratio, total, totals
-from tallyward.models.charges import build_charge_data, itemized_charges
+from tallyward.models.charges import itemized_charges
 from tallyward.models.layout import PAYER_LABELS
 from tallyward.models.mart import itemized_mart
 from tallyward.sources import Source, open_sources
@@ -18,7 +19,9 @@ from tallyward.sources import Source, open_sources
 
 def carrier_aging(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Aged receivables by carrier and plan, with the share that is over 90 days old."""
-    return age_by_payer(build_charge_data(open_sources(spark, source), as_of))
+    src = open_sources(spark, source)
+    open_lines = src["billing_detail"].where(patient_owes() | insurer_owes())
+    return age_by_payer(itemized_charges(src.with_tables(billing_detail=open_lines), as_of))
 
 
 def age_by_payer(charge_data: DataFrame) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_number, month_start
 from tallyward.functions.money import or_zero, ratio, totals
-from tallyward.models.charges import build_charge_data
+from tallyward.models.charges import itemized_charges
 from tallyward.models.layout import COUNTS
-from tallyward.models.mart import build_final_bill
+from tallyward.models.mart import itemized_mart
 from tallyward.operators.subtotals import subtotals
 from tallyward.sources import Source, open_sources
 
 
 def office_month_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Activity, money and collection rates per office and month, with office subtotals and a grand total."""
-    return summarize_offices(build_final_bill(open_sources(spark, source)))
+    return summarize_offices(itemized_mart(open_sources(spark, source)))
 
 
 def summarize_offices(mart: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def summarize_offices(mart: DataFrame) -> DataFrame:
 
 def provider_productivity(spark: SparkSession, source: Source) -> DataFrame:
     """Each performing provider's monthly output, ranked within the office and set against the month before."""
-    return rank_providers(build_charge_data(open_sources(spark, source)))
+    return rank_providers(itemized_charges(open_sources(spark, source)))
 
 
 def rank_providers(charge_data: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def rank_providers(charge_data: DataFrame) -> DataFrame:
 
 def top_procedures(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The procedures with the highest charges in each office and year, with their share of all its charges."""
-    return rank_procedures(build_charge_data(open_sources(spark, source)), top)
+    return rank_procedures(itemized_charges(open_sources(spark, source)), top)
 
 
 def rank_procedures(charge_data: DataFrame, top: int = 10) -> DataFrame:
@@ -84,7 +84,7 @@ def rank_procedures(charge_data: DataFrame, top: int = 10) -> DataFrame:
 
 def referral_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """What each referrer and each patient type brings in, crossed and with all subtotals."""
-    return summarize_referrals(build_charge_data(open_sources(spark, source)))
+    return summarize_referrals(itemized_charges(open_sources(spark, source)))
 
 
 def summarize_referrals(charge_data: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class Sources:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self._open_table = cache(open_table)
-        self._is_small = cache(lambda name: _has_small_files(self[name]))
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -42,9 +42,15 @@ class Sources:
         """The same sources with some tables swapped for other DataFrames."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def is_small(self, name: str) -> bool:
+        """Whether a table is known to consist of a few small files."""
+        if name not in self._small:
+            self._small[name] = _has_small_files(self[name])
+        return self._small[name]
+
     def lookup(self, name: str, rows: DataFrame) -> DataFrame:
         """Mark ``rows`` for broadcast if the table ``name``, which they come from and do not outgrow, is small."""
-        return F.broadcast(rows) if self._is_small(name) else rows
+        return F.broadcast(rows) if self.is_small(name) else rows
 
     def in_cents(self) -> Sources:
         """The same sources with all amounts and quantities as whole hundredths."""

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.models.charges import build_charge_data
+from tallyward.models.charges import build_charge_data, itemized_charges
 from tallyward.models.entities import bill_lines, bills, with_bill
 from tallyward.models.receipts import receipt_payer_labels
 from tallyward.operators.copies import expand_copies
@@ -108,6 +108,12 @@ def test_a_reader_of_charges_alone_pays_for_neither_receipts_nor_first_visits(sp
     assert not [name for name in ("receipt_subdetail", "billing_aging", "ref_id", "total_ins_paid") if name in plan]
 
 
+def test_labels_that_nobody_reads_are_not_looked_up(spark, messy):
+    plan = plan_of(itemized_charges(Sources.from_folder(spark, messy)).select("office_id", "charges"))
+
+    assert "party_master" not in plan and "patient_type_detail" not in plan
+
+
 def test_the_worklist_filters_in_the_scan_and_cuts_before_the_shuffle(spark, messy):
     plan = plan_of(collection_worklist(spark, messy))
 
