@@ -13,7 +13,7 @@ def flatten_periods(periods: DataFrame, by: Sequence[str], *summaries: Column) -
 
     Periods and spans run from ``first_day`` through ``last_day``. Each span carries the ``summaries``
     (aggregates) of the periods that cover it, so a fact row joins at most one span and never fans out.
-    Periods that are already partitioned by ``by`` are flattened without a shuffle.
+    A key has fewer spans than distinct dates. Periods already partitioned by ``by`` need no shuffle.
     """
     periods = periods.where("first_day <= last_day")
     edges = periods.select(*by, F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("_from")).distinct()

@@ -78,7 +78,9 @@ def test_one_group_is_summed_by_many_tasks(spark, as_if_large):
     sums = running_sum(spark.range(8000), [], ["id"], total="id").where("total = id * (id + 1) / 2")
 
     shares = rows_per_task(sums)
-    assert sum(shares) == 8000 and max(shares) < 4000
+    assert sum(shares) == 8000 and max(shares) < 1500
+    path_of_the_rows = plan_of(sums).partition("BroadcastExchange")[0]
+    assert path_of_the_rows.count("Exchange") == 1
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
