@@ -19,6 +19,7 @@ def cash_forecast(
 
     The forecast is the office's median week, spread over the weekdays as its money usually is. All weeks
     weigh the same, so one large remittance hardly moves it. Weeks before an office's first receipt do not count.
+    It describes an ordinary day: without the rare large remittances, its sum over a month runs low.
     """
     first_day = first_day or today()
     calendar = _daily_cash(
