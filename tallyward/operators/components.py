@@ -1,11 +1,12 @@
 """Connected components of a graph whose nodes are bigint ids.
 
-Large graphs shrink by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020): every node merges into the neighbour with the lowest hash. Each pass is expected to remove
-at least a quarter of the nodes, whatever the shape of the graph, so even long chains take few passes.
+Every edge is kept as a link from a node to a smaller one, its parent. Two steps alternate until all links form
+stars (Kiveris et al., "Connected components in MapReduce and beyond", 2014): the parents of a node are merged, and
+each link skips to its parent's parent. The first step also contracts whatever else meets in a partition, and the
+second halves every chain, so few passes are needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
 
-EDGES_PER_TASK = 500_000
-
 
 def with_hub(memberships: DataFrame, node: str, link: Sequence[str]) -> DataFrame:
     """Add ``hub``, the least node that shares the row's link.
@@ -27,64 +26,58 @@ def with_hub(memberships: DataFrame, node: str, link: Sequence[str]) -> DataFram
     return join_parent(memberships, hubs, link, "inner")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, buffer_links: int = 500_000) -> DataFrame:
     """For each ``node`` with an edge to another node, the least node of its ``component``.
 
-    ``edges`` has two columns. The graph is contracted until at most ``edges_per_task`` edges are left,
-    and one task labels that remainder.
+    ``edges`` has two columns. A task holds about ``buffer_links`` links at a time. Edges are contracted before
+    their first shuffle, so a node with very many of them sends one link from each buffer.
     """
-    edges = checkpoint(_simple(edges))
-    merges = []
-    while edges.count() > edges_per_task:
-        merges.append(checkpoint(_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
-
-    labels = checkpoint(_label_remainder(edges))
-    if not merges:
-        return labels
-    for leaders in reversed(merges):
-        followed = join_parent(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = checkpoint(followed.select("node", F.coalesce("component", "leader").alias("component")))
-    return with_hub(labels, "node", ["component"]).select("node", F.col("hub").alias("component"))
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, as (low, high), without loops."""
     ends = edges.columns
-    return edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).where("low < high").distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-
-    def rank(node):
-        return F.xxhash64(F.lit(seed), node)
-
-    preferred = F.when(rank("low") <= rank("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), preferred.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        edges = join_parent(edges, leaders.toDF(end, f"{end}_leader"), [end], "inner")
-    return _simple(edges.select("low_leader", "high_leader"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        ends = np.concatenate([table["low"].to_numpy(), table["high"].to_numpy()])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        low, high = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[low] != root[high]).any():
-            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("parent < node")
+    links = _contract(links, buffer_links)
+    while True:
+        links = checkpoint(_contract(links.repartition("node").sortWithinPartitions("node"), buffer_links))
+        if _are_stars(links):
+            roots = links.select("parent").distinct().select("parent", "parent")
+            return links.union(roots).toDF("node", "component")
+        onward = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
+        links = join_parent(links, onward, ["parent"]).selectExpr("node", "coalesce(grandparent, parent) as parent")
+
+
+def star_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what these edges do: nodes in ascending order, and the least that each reaches."""
+    nodes, positions = np.unique(np.concatenate([one, other]), return_inverse=True)
+    one, other = np.split(positions, 2)
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = nodes[root] != nodes
+    return nodes[linked], nodes[root[linked]]
+
+
+def _contract(links: DataFrame, buffer_links: int) -> DataFrame:
+    def stars(buffer: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy().astype(np.int64) for column in pa.Table.from_batches(buffer).columns)
+        return pa.record_batch(list(star_links(*ends)), names=["node", "parent"])
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffer = []
+        for batch in batches:
+            buffer.append(batch)
+            if sum(map(len, buffer)) >= buffer_links:
+                # The last node's links may go on in the next buffer, so its new link waits for them.
+                found = stars(buffer)
+                buffer = [found[-1:].cast(batch.schema)]
+                yield found[:-1]
+        if buffer:
+            yield stars(buffer)
+
+    return links.mapInArrow(contract, "node bigint, parent bigint")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, and no parent has a parent."""
+    roles = links.selectExpr("stack(2, node, true, parent, false) as (node, is_child)")
+    return roles.groupBy("node").agg(F.expr("any(is_child) and count(*) > 1 as open")).where("open").count() == 0

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,8 +55,19 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Nothing can need the shuffle files that led there again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        # A DataFrame takes the setting on when it is made.
+        rows = rows.select("*")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return rows.checkpoint()
 
 

@@ -93,13 +93,15 @@ def test_allocation_equals_paying_one_by_one(spark, dice, pay_ahead):
     assert bag(allocations) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 15, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, dice, edges_per_task):
-    nodes = dice.sample(range(-(2**40), 2**40), 63)
-    chain, star, pair, loner = nodes[:30], nodes[30:60], nodes[60:62], nodes[62]
-    edges = [*zip(chain, chain[1:]), *((star[0], tip) for tip in star), tuple(pair), tuple(pair), (loner, loner)]
-
-    components = connected_components(frame(spark, "one bigint, other bigint", edges), edges_per_task)
+@pytest.mark.parametrize("buffer_links", [100, 100_000])
+def test_components_of_a_long_chain_a_hot_star_and_a_pair(spark, dice, buffer_links):
+    nodes = dice.sample(range(-(2**40), 2**40), 10_003)
+    chain, star, pair, loner = nodes[:5000], nodes[5000:10_000], nodes[10_000:10_002], nodes[-1]
+    edges = [*zip(chain, chain[1:]), *zip([max(star)] * 5000, star), tuple(pair), tuple(pair), (loner, loner)]
+    dice.shuffle(edges)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        components = connected_components(frame(spark, "one bigint, other bigint", edges), buffer_links)
 
     assert bag(components) == {(node, min(group)): 1 for group in (chain, star, pair) for node in group}
 
