@@ -118,22 +118,26 @@ def _step_left(entries: np.ndarray, at: np.ndarray, seen: np.ndarray) -> np.ndar
     previous and next occurrence. ``seen`` counts the symbols of earlier buffers, and gets this one's added.
     """
     symbols = entries[:-1].astype(np.uint8)
-    size, own = len(symbols), symbols[at]
-    order = np.argsort(symbols, kind="stable")
-    ends = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), side="right", sorter=order)
+    # Like strings give long runs of one symbol, so the runs are sorted in place of the entries.
+    runs = run_bounds(symbols)
+    heads = symbols.take(runs[:-1])
+    order = np.argsort(heads, kind="stable")
+    before = bounds_of(np.diff(runs).take(order))
+    ends = np.searchsorted(heads, np.arange(256, dtype=np.uint8), side="right", sorter=order)
     starts = np.append(0, ends[:-1])
-    is_new = np.zeros(size, bool)
-    is_new[at] = True
-    places = np.flatnonzero(is_new.take(order))
-    places = places[np.argsort(order[places])]
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+
+    own, run = symbols[at], np.searchsorted(runs, at, side="right") - 1
+    place = places[run]
+    ranks = seen[own] + before[place] - before[starts[own]] + at - runs[run]
+    seen += before[ends] - before[starts]
 
-    previous = np.where(places > starts[own], order[places - 1], -1)
-    following = np.where(places + 1 < ends[own], order.take(places + 1, mode="clip"), size)
+    previous = np.where(place > starts[own], runs[order[place - 1] + 1] - 1, -1)
+    following = np.where(place + 1 < ends[own], runs[order.take(place + 1, mode="clip")], len(symbols))
+    neighbours = np.where(at > runs[run], at - 1, previous), at, np.where(at + 1 < runs[run + 1], at + 1, following)
     # Going up the buffer leaves reduceat nothing to scan between the ranges of one entry and those of the next.
-    cuts = np.column_stack([previous, at, following])[::-1].ravel() + 1
-    least = np.minimum.reduceat(np.append(entries, entries[-1]), cuts)
-    ranks = seen[own] + places - starts[own]
-    seen += ends - starts
+    least = np.minimum.reduceat(np.append(entries, entries[-1]), np.column_stack(neighbours)[::-1].ravel() + 1)
     return np.stack([ranks, least[-3::-3] >> 8, least[-2::-3] >> 8])
 
 

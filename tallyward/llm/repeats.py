@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_fragments: int = 4
 
 def _repeated_spans(texts: DataFrame, length: int, bucket_fragments: int) -> DataFrame:
     """Spans (``text_hash``, ``start``, ``end``) that together cover exactly the repeated windows."""
-    reach = length // 2 + 1
+    reach = length // 4 + 1
     suspects = checkpoint(
         shared_hashes(texts, partial(anchor_hashes, length=length, reach=reach))
         .where(F.size("tokens") > 0)
