@@ -110,7 +110,7 @@ def _sort_suffixes(fragments: DataFrame, length: int, buckets: int) -> DataFrame
 
     # A bucket is much work for few bytes, so each gets a task, and Spark is kept from merging them.
     dealt = fragments.withColumn("bucket", F.pmod("anchor", buckets).cast("int")).repartitionById(buckets, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(repeated, "text_hash long, start long, end long")
+    return checkpoint(dealt.groupBy("bucket").applyInArrow(repeated, "text_hash long, start long, end long"))
 
 
 def _merge(spans: DataFrame) -> DataFrame:
