@@ -1,43 +1,18 @@
-"""How often two items share a basket, as a matrix product."""
+"""How often two items share a basket."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BASKETS_PER_BLOCK = 256
 
-
-def cooccurrence_counts(baskets: DataFrame, items: str, block: int = BASKETS_PER_BLOCK) -> DataFrame:
+def cooccurrence_counts(baskets: DataFrame, items: str) -> DataFrame:
     """For each ``item_a`` before ``item_b`` that share a basket, the number of baskets they are ``together`` in.
 
-    ``items`` is an array of distinct strings. A block of baskets is a 0/1 matrix X of baskets by items, and
-    the product of X's transpose with X holds its counts. Spark adds up the non-zero cells of all blocks,
-    so the pairs of a single basket never become rows.
+    ``items`` is an array of distinct values. Each task counts its pairs as it makes them, before any is shuffled.
     """
-
-    def multiply(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, block):
-                lists = batch.column(0).slice(start, block)
-                entries = lists.flatten().dictionary_encode()
-                basket_of_entry = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                holds = np.zeros((len(lists), len(entries.dictionary)), dtype=np.float32)
-                holds[basket_of_entry, entries.indices.to_numpy()] = 1
-                counts = np.triu(holds.T @ holds, 1)
-                one, other = counts.nonzero()
-                yield pa.record_batch(
-                    {
-                        "one": entries.dictionary.take(one),
-                        "other": entries.dictionary.take(other),
-                        "together": counts[one, other].astype(np.int64),
-                    }
-                )
-
     return (
-        baskets.where(F.size(items) > 1)
-        .select(items)
-        .mapInArrow(multiply, "one string, other string, together bigint")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.sum("together").alias("together"))
+        baskets.select(F.sort_array(items).alias("items"))
+        .select("items", F.posexplode("items").alias("at", "item_a"))
+        .selectExpr("item_a", "explode(slice(items, at + 2, size(items))) as item_b")
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("together"))
     )

@@ -1,34 +1,19 @@
 """Iterative proportional fitting: an outcome as exposure times a row factor times a column factor."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
 
-CELLS_PER_TASK = 1_000_000
 
-
-def fit_row_factors(
-    cells: DataFrame,
-    row: str,
-    column: str,
-    exposure: str,
-    outcome: str,
-    iterations: int,
-    cells_per_task: int = CELLS_PER_TASK,
-) -> DataFrame:
+def fit_row_factors(cells: DataFrame, row: str, column: str, exposure: str, outcome: str, iterations: int) -> DataFrame:
     """The ``factor`` of each row of a sparse table of sums, which should be checkpointed.
 
     Column factors start at 1. Each iteration sets first the row factors and then the column factors so that
-    their totals are met; a zero divisor gives 0. A table of at most ``cells_per_task`` cells is fitted in one
-    task, which saves four shuffles per iteration. A larger one is fitted by joins.
+    their totals are met; a zero divisor gives 0.
     """
     cells = cells.selectExpr(row, column, f"double({exposure}) as exposure", f"double({outcome}) as outcome")
-    if cells.count() <= cells_per_task:
-        return _fit_in_task(cells, row, column, iterations)
     row_factors = _meet_totals(cells.withColumn("factor", F.lit(1.0)), row)
     for _ in range(iterations - 1):
         column_factors = _meet_totals(join_parent(cells, row_factors, [row], "inner"), column)
@@ -38,20 +23,3 @@ def fit_row_factors(
 
 def _meet_totals(cells: DataFrame, side: str) -> DataFrame:
     return cells.groupBy(side).agg(F.expr("coalesce(try_divide(sum(outcome), sum(exposure * factor)), 0) as factor"))
-
-
-def _fit_in_task(cells: DataFrame, row: str, column: str, iterations: int) -> DataFrame:
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        (rows, row_keys), (columns, _) = pd.factorize(table[row]), pd.factorize(table[column])
-        exposure, outcome = table["exposure"].to_numpy(), table["outcome"].to_numpy()
-
-        def meet_totals(side, other_factor):
-            expected = np.bincount(side, exposure * other_factor)
-            return np.divide(np.bincount(side, outcome), expected, out=np.zeros_like(expected), where=expected != 0)
-
-        factors = meet_totals(rows, 1.0)
-        for _ in range(iterations - 1):
-            factors = meet_totals(rows, meet_totals(columns, factors[rows])[columns])
-        return pd.DataFrame({row: row_keys, "factor": factors})
-
-    return cells.groupBy().applyInPandas(fit, f"{row} {dict(cells.dtypes)[row]}, factor double")

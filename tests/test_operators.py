@@ -106,18 +106,17 @@ def test_components_of_a_long_chain_a_hot_star_and_a_pair(spark, dice, buffer_li
     assert bag(components) == {(node, min(group)): 1 for group in (chain, star, pair) for node in group}
 
 
-def test_cooccurrence_counts_across_blocks(spark, dice):
+def test_cooccurrence_counts(spark, dice):
     baskets = [dice.sample("abcABéz", dice.randrange(7)) for _ in range(100)]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
 
     table = frame(spark, "items array<string>", [(basket,) for basket in baskets])
-    counts = cooccurrence_counts(table, "items", block=5)
+    counts = cooccurrence_counts(table, "items")
 
     assert bag(counts) == {(*pair, count): 1 for pair, count in together.items()}
 
 
-@pytest.mark.parametrize("cells_per_task", [0, 1000])
-def test_proportional_fitting_by_joins_and_in_one_task(spark, dice, cells_per_task):
+def test_proportional_fitting(spark, dice):
     cells = [(row, column, dice.randint(1, 9), dice.randint(0, 9)) for row in range(4) for column in "abc"]
     cells.append((9, "never paid", 5, 0))
     factors = defaultdict(lambda: 1.0)
@@ -128,7 +127,7 @@ def test_proportional_fitting_by_joins_and_in_one_task(spark, dice, cells_per_ta
             factors[key] = sum(cell[3] for cell in own) / divisor if divisor else 0
 
     table = frame(spark, "plan bigint, code string, asked int, paid int", cells)
-    fitted = fit_row_factors(table, "plan", "code", "asked", "paid", iterations=3, cells_per_task=cells_per_task)
+    fitted = fit_row_factors(table, "plan", "code", "asked", "paid", iterations=3)
 
     assert dict(fitted.collect()) == pytest.approx({row: factors[row] for row, *_ in cells})
 
