@@ -37,19 +37,6 @@ def ratio(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     return F.try_divide(column(dividend).cast("double"), column(divisor).cast("double"))
 
 
-def in_cents(rows: DataFrame) -> DataFrame:
-    """The rows with every decimal column as a bigint of hundredths, for jobs that sum many small groups.
-
-    A bigint sum takes a quarter of the memory of a decimal one and about half the shuffle. It is exact up to
-    92 quadrillion; beyond that Spark's ANSI mode raises an overflow error.
-    """
-    return rows.selectExpr(
-        *(f"bigint({name} * 100) as {name}" if kind.startswith("decimal") else name for name, kind in rows.dtypes)
-    )
-
-
-def from_cents(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows with the named columns of hundredths as reported sums again; the product has just that type."""
-    return rows.selectExpr(
-        *(f"cast({name} as decimal(25,0)) * 0.01 as {name}" if name in names else name for name in rows.columns)
-    )
+def as_totals(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with those of the named columns that they have in the type of all reported sums."""
+    return rows.selectExpr([f"cast({name} as {TOTAL_TYPE})" if name in names else name for name in rows.columns])

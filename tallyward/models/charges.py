@@ -1,9 +1,6 @@
-"""The charge model and the drill-downs that explain it.
+"""The charge model and the drill-downs that explain it."""
 
-Nearly every item is a group of its own here, so amounts travel as whole cents and become decimals at the end.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +9,10 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import ColumnLike, named
 from tallyward.functions.dates import month_start
 from tallyward.functions.flags import reported_day
-from tallyward.functions.money import from_cents, in_cents, or_zero
+from tallyward.functions.money import as_totals, or_zero
 from tallyward.models.entities import bill_lines, bills, payer_lines, with_bill
-from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, in_mart_layout
-from tallyward.models.lines import build_folded_lines, fold_lines, opening_lines
+from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, any_of, in_mart_layout
+from tallyward.models.lines import fold_lines, stage_lines, with_creators
 from tallyward.models.masters import with_employee, with_party
 from tallyward.models.measures import (
     anchored_measures,
@@ -26,9 +23,10 @@ from tallyward.models.measures import (
     with_aging,
     with_totals,
 )
-from tallyward.models.patients import with_patient_keys, with_patient_labels
-from tallyward.models.payers import billing_order, with_balances
+from tallyward.models.patients import PATIENT_LABELS, with_known_patient, with_patient_keys, with_patient_labels
+from tallyward.models.payers import billing_order, with_balances, with_open_balance, with_paid
 from tallyward.operators.copies import expand_copies
+from tallyward.session import checkpoint
 from tallyward.sources import Source, Sources, open_sources
 from tallyward.sources.schemas import LINE_KEY, PAYER_KEY
 
@@ -50,47 +48,59 @@ def build_charge_data(
 ) -> DataFrame:
     """Counts, charges, write-offs, balances and net revenue by patient, bill, day, provider, payer and procedure.
 
-    Balances are aged to ``as_of``, by default today. The lines come from a ``billing_lines`` model that has
-    already been built, or else from its folded form. If ``src`` holds only some of the bills, ``openers`` must
-    give the ``opening_lines`` of all of them.
+    Balances are aged to ``as_of``, by default today. The model builds on ``billing_lines``, which is staged here unless
+    it is given. If ``src`` holds only some of the bills, ``openers`` must give the ``opening_lines`` of all of them.
     """
-    items = _with_payer_labels(_items(src, billing_lines, openers), src)
-    return _as_model(_sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), *SPLIT_MEASURES), src, as_of)
+    if billing_lines is None:
+        lines = _patient_lines(src, LABELS, openers)
+    else:
+        lines = fold_lines(with_patient_keys(billing_lines, src, "inner"))
+    items = _with_payer_labels(_items(lines, with_balances(payer_lines(src), src)), src)
+    sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), *SPLIT_MEASURES)
+    return in_mart_layout(with_aging(_with_names(sums, src, LABELS), as_of))
 
 
-def itemized_charges(src: Sources, as_of: date | None = None) -> DataFrame:
+def itemized_charges(src: Sources, as_of: date | None = None, labels: Collection[str] = ()) -> DataFrame:
     """The charge model with one row per item, which spares a report the model's widest shuffle.
 
-    With null counted as 0, every measure adds up as in the model. That holds for the totals too: one is null
-    only where all items belong to one side, so that the other side's part is 0.
+    Labels that take a look-up are null unless they are among ``labels``. With null counted as 0, every measure adds up
+    as in the model. That holds for the totals too: one is null only where all items belong to one side, so that the
+    other side's part is 0.
     """
-    items = _with_payer_labels(_items(src), src).select(*GROUP_KEYS, *PAYER_LABELS, *named(_all_measures()))
-    return _as_model(from_cents(with_totals(items, *SPLIT_MEASURES), *AMOUNTS), src, as_of)
+    items = _items(_patient_lines(src, labels), with_balances(payer_lines(src), src))
+    if any_of(labels, *PAYER_LABELS):
+        items = _with_payer_labels(items, src)
+    keys = [name for name in GROUP_KEYS + PAYER_LABELS if name in items.columns]
+    measured = with_totals(items.select(*keys, *named(_all_measures())), *SPLIT_MEASURES)
+    return in_mart_layout(with_aging(_with_names(measured, src, labels), as_of))
 
 
 def charge_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every line and payer behind the charge model, with the labels it is reported under."""
     src = open_sources(spark, source)
-    items = _items(src).select(*PAYER_KEY, *GROUP_KEYS, "insurance_id", item_copies().alias("item_copies"))
-    labelled = _with_names(_with_payer_labels(expand_copies(items, "item_copies"), src), src)
+    items = _items(_patient_lines(src, LABELS), payer_lines(src))
+    items = checkpoint(items.select(*PAYER_KEY, *GROUP_KEYS, "insurance_id", item_copies().alias("item_copies")))
+    labelled = _with_names(_with_payer_labels(expand_copies(items, "item_copies"), src), src, LABELS)
     return labelled.selectExpr(*PAYER_KEY, *LABELS)
 
 
 def anchored_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Quantity, charge and allowed amount per bill and payer, each line counted on just one payer."""
-    return _sum_items(_items(open_sources(spark, source)), ["tran_id", "line_id"], anchored_measures())
+    src = open_sources(spark, source)
+    return _sum_items(_items(_patient_lines(src), payer_lines(src)), ["tran_id", "line_id"], anchored_measures())
 
 
 def first_visit_counts(spark: SparkSession, source: Source) -> DataFrame:
     """New patients and visits per office, month and plan. Each counts once in all history, so rows add up."""
+    src = open_sources(spark, source)
     keys = ["office_id", month_start("service_date").alias("month"), "insurance_id"]
-    return _sum_items(_items(open_sources(spark, source)), keys, first_visit_measures())
+    return _sum_items(_items(_patient_lines(src), payer_lines(src)), keys, first_visit_measures())
 
 
 def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Write-offs, open credit and collected money per bill, whether or not the bill reaches the mart."""
-    src = open_sources(spark, source).in_cents()
-    items = _with_payers(bill_lines(src), src)
+    src = open_sources(spark, source)
+    items = _items(bill_lines(src), with_paid(payer_lines(src), src))
     return _sum_items(items, ["tran_id"], settlement_measures(), "write_off", "net_revenue").select(
         "tran_id",
         *(f"{part}_write_off" for part in ("pat", "ins", "total")),
@@ -101,25 +111,23 @@ def write_offs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def receivable_aging(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """What patient and responsible insurer owe per bill and service day, aged to ``as_of`` (today)."""
-    src = open_sources(spark, source).in_cents()
-    items = with_bill(_with_payers(bill_lines(src), src), bills(src))
-    items = items.withColumn("line_copies", F.expr("line_copies * bill_copies"))
+    src = open_sources(spark, source)
+    items = _items(bill_lines(src, texts=["form_flag", "resp_party_type"]), with_open_balance(payer_lines(src), src))
+    items = with_bill(items, bills(src)).withColumn("line_copies", F.expr("line_copies * bill_copies"))
     keys = ["tran_id", reported_day().alias("actual_date")]
     return with_aging(_sum_items(items, keys, balance_measures(), "balance_due"), as_of)
 
 
-def _items(src: Sources, billing_lines: DataFrame | None = None, openers: DataFrame | None = None) -> DataFrame:
-    """The folded billing lines of known patients, each paired with its payer lines, in cents."""
-    src = src.in_cents()
-    if billing_lines is not None:
-        return _with_payers(fold_lines(with_patient_keys(in_cents(billing_lines), src, "inner")), src)
-    headers = with_patient_keys(bills(src), src, "inner")
-    return _with_payers(build_folded_lines(src, headers, opening_lines(src) if openers is None else openers), src)
+def _patient_lines(src: Sources, labels: Collection[str] = (), openers: DataFrame | None = None) -> DataFrame:
+    """The folded billing lines of known patients, with what it takes to find ``labels``."""
+    with_patient = with_patient_keys if any_of(labels, *PATIENT_LABELS) else with_known_patient
+    lines = stage_lines(src, with_patient(bills(src), src, "inner"), openers)
+    return with_creators(lines, src) if any_of(labels, "bill_created_by", "cpt_created_by") else lines
 
 
-def _with_payers(lines: DataFrame, src: Sources) -> DataFrame:
-    is_first_payer = F.row_number().over(billing_order()) == 1
-    payers = with_balances(payer_lines(src), src).withColumn("is_first_payer", is_first_payer)
+def _items(lines: DataFrame, payers: DataFrame) -> DataFrame:
+    """Each line paired with its payer lines, or with none."""
+    payers = payers.withColumn("is_first_payer", F.row_number().over(billing_order()) == 1)
     return lines.join(payers, LINE_KEY, "left").withColumn("payer_copies", F.expr("coalesce(payer_copies, 1)"))
 
 
@@ -129,11 +137,7 @@ def _all_measures() -> dict[str, Column]:
 
 def _sum_items(items: DataFrame, keys: Sequence[ColumnLike], measures: Mapping[str, Column], *totals: str) -> DataFrame:
     sums = items.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    return from_cents(with_totals(sums, *totals), *AMOUNTS)
-
-
-def _as_model(rows: DataFrame, src: Sources, as_of: date | None) -> DataFrame:
-    return in_mart_layout(with_aging(_with_names(rows, src), as_of))
+    return as_totals(with_totals(sums, *totals), *AMOUNTS)
 
 
 def _with_payer_labels(items: DataFrame, src: Sources) -> DataFrame:
@@ -150,12 +154,16 @@ def _with_payer_labels(items: DataFrame, src: Sources) -> DataFrame:
     )
 
 
-def _with_names(rows: DataFrame, src: Sources) -> DataFrame:
-    """Add the labels that follow from the group keys."""
-    rows = with_party(rows, src, "office", "office_id", office_code="office_code", office="name")
-    rows = with_employee(rows, src, "doctor_id", "provider")
-    rows = with_employee(rows, src, "perf_provider_id", "performing_provider")
-    return with_patient_labels(rows, src).withColumns(
+def _with_names(rows: DataFrame, src: Sources, labels: Collection[str]) -> DataFrame:
+    """Add the labels that follow from the group keys; those that take a look-up only if they are among ``labels``."""
+    if any_of(labels, "office_code", "office"):
+        rows = with_party(rows, src, "office", "office_id", office_code="office_code", office="name")
+    for label, employee in {"provider": "doctor_id", "performing_provider": "perf_provider_id"}.items():
+        if label in labels:
+            rows = with_employee(rows, src, employee, label)
+    if any_of(labels, *PATIENT_LABELS):
+        rows = with_patient_labels(rows, src)
+    return rows.withColumns(
         {
             "row_type": F.lit(CHARGE_ROW),
             "bill_no": F.col("bill_no").cast("string"),

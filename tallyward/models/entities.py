@@ -1,5 +1,7 @@
 """Bills, bill lines and payer lines, each once, with the number of times the loader delivered it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tallyward.operators.joins import join_parent
 from tallyward.sources import Sources
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY, PAYER_KEY
 
+LINE_TEXTS = ("form_flag", "billing_id", "resp_party_type")
+
 
 def bills(src: Sources, where: Column | None = None) -> DataFrame:
     """The distinct bills that meet ``where``, with their ``bill_copies``.
@@ -21,9 +25,13 @@ def bills(src: Sources, where: Column | None = None) -> DataFrame:
     return collapse_copies(renamed, BILL_KEY, "bill_copies")
 
 
-def bill_lines(src: Sources, where: Column | None = None) -> DataFrame:
-    """The distinct bill lines that meet ``where``, with their ``line_copies``."""
-    return collapse_copies(_filtered(src["billing_detail"], where), LINE_KEY, "line_copies")
+def bill_lines(src: Sources, where: Column | None = None, texts: Sequence[str] = ()) -> DataFrame:
+    """The distinct bill lines that meet ``where``, with their ``line_copies``.
+
+    Of the text columns they have only ``texts``. Those are grouped by, which hashes; their maximum would need a sort.
+    """
+    lines = _filtered(src["billing_detail"], where).drop(*(name for name in LINE_TEXTS if name not in texts))
+    return collapse_copies(lines, [*LINE_KEY, *texts], "line_copies")
 
 
 def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
@@ -31,10 +39,9 @@ def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
     return collapse_copies(_filtered(src["billing_subdetail"], where), PAYER_KEY, "payer_copies")
 
 
-def coded_lines(src: Sources, where: Column | None = None) -> DataFrame:
+def coded_lines(src: Sources, where: Column | None = None, texts: Sequence[str] = ()) -> DataFrame:
     """``bill_lines`` with their ``case_code`` and the ``lookup_code`` that finds their procedure and fee."""
-    lines = bill_lines(src, where).join(_cases(src), LINE_KEY, "left")
-    return lines.withColumn("lookup_code", F.expr("coalesce(billing_id, case_code)"))
+    return _with_case(bill_lines(src, where, ["billing_id", *texts]), src)
 
 
 def with_bill(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
@@ -43,13 +50,9 @@ def with_bill(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFr
 
 
 def procedure_rows(src: Sources) -> DataFrame:
-    """The key and ``lookup_code`` of lines with a known procedure, for uses that copies make no difference to.
-
-    Only the lines without a code of their own are shuffled to meet their case.
-    """
-    lines = src["billing_detail"].selectExpr(*LINE_KEY, "billing_id as lookup_code")
-    by_case = join_parent(lines.where("lookup_code is null"), _cases(src), LINE_KEY, "inner")
-    return with_code(lines.union(by_case.select(*LINE_KEY, "case_code")), src, "procedure", "lookup_code", "inner")
+    """The key and ``lookup_code`` of lines with a known procedure, for uses that copies make no difference to."""
+    lines = _with_case(src["billing_detail"], src).select(*LINE_KEY, "lookup_code")
+    return with_code(lines, src, "procedure", "lookup_code", "inner")
 
 
 def billed_amounts(src: Sources) -> DataFrame:
@@ -69,9 +72,10 @@ def open_items(src: Sources) -> DataFrame:
     return items.selectExpr(*PAYER_KEY, "amount - amt_adjusted as open_amount")
 
 
-def _cases(src: Sources) -> DataFrame:
+def _with_case(lines: DataFrame, src: Sources) -> DataFrame:
     cases = src["case_bill_detail"].withColumnRenamed("billing_id", "case_code")
-    return collapse_copies(cases, LINE_KEY, "case_copies")
+    lines = lines.join(collapse_copies(cases, cases.columns, "case_copies"), LINE_KEY, "left")
+    return lines.withColumn("lookup_code", F.expr("coalesce(billing_id, case_code)"))
 
 
 def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:

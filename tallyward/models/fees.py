@@ -29,6 +29,7 @@ def fee_calendar(src: Sources) -> DataFrame:
     """The schedules as spans of days that never overlap, each with a summary of the fees in force.
 
     ``fee_matches`` counts distinct fees; ``fee_copies`` and ``fee_total`` take every delivered row.
+    ``fees`` lists each distinct fee's ``allowed_amt`` and ``fee_copies``.
     """
     return flatten_periods(
         fees(src),
@@ -38,6 +39,7 @@ def fee_calendar(src: Sources) -> DataFrame:
         F.max("approved_amt").alias("allowed_max"),
         F.sum("fee_copies").alias("fee_copies"),
         F.sum(F.expr("approved_amt * fee_copies")).alias("fee_total"),
+        F.expr("sort_array(collect_list(struct(approved_amt as allowed_amt, fee_copies))) as fees"),
     )
 
 

@@ -1,5 +1,7 @@
 """The 50 columns that the charge model, the receipt model and the mart have in common."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tallyward.functions.money import TOTAL_TYPE
@@ -46,6 +48,11 @@ AMOUNTS = """
 """.split()
 
 
+def any_of(wanted: Collection[str], *labels: str) -> bool:
+    """Whether a look-up that adds these labels is needed."""
+    return any(label in wanted for label in labels)
+
+
 def in_mart_layout(rows: DataFrame) -> DataFrame:
     """Bring rows into the common layout. Labels that they lack are null, and measures 0."""
     present = set(rows.columns)

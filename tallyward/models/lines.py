@@ -1,12 +1,13 @@
 """The billing_lines model: bill lines with their bill, procedure, creators, fee and position in history.
 
-The model has a row for every combination of delivered header, line, case row and matching fee. It comes in
-two forms. ``build_billing_lines`` spells all those rows out and numbers them. The folded form, which the
-charge model reads, has each line once, with
+``stage_lines`` defines it. As published, the model has a row for every combination of delivered header, line, case
+row and matching fee. It is built folded, with each line once and
 
 * ``line_copies``: the number of rows it stands for,
 * ``allowed_total``: the sum of their allowed amounts,
 * ``opens_patient``, ``opens_visit``: whether one of them is the first row of its patient or visit.
+
+The charge model reads it so. ``spell_out`` makes the numbered rows of it, and ``fold_lines`` undoes that.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import reported_code, reported_day
 from tallyward.models.entities import bills, coded_lines, procedure_rows, with_bill
-from tallyward.models.fees import fee_calendar, fees, with_fee
+from tallyward.models.fees import fee_calendar, with_fee
 from tallyward.models.masters import with_code, with_creator
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.running import running_sum
@@ -41,40 +42,65 @@ PAGE_KEY = ["tran_id", "page"]
 
 
 def build_billing_lines(src: Sources) -> DataFrame:
-    """The model with all its rows. Lines without a bill or a known procedure are left out.
-
-    Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page.
-    """
-    offsets = _rows_before_pages(src)
-    longest_page = offsets.agg(F.max("page_rows")).first()[0] or 0
-    lines = _per_fee(_with_page(coded_lines(src)).join(with_bill(offsets, bills(src)), PAGE_KEY), src)
-    so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.withColumn("through_line", F.sum("line_copies").over(so_far))
-    rows = expand_copies(placed, "line_copies", at_most=longest_page)
-    numbers = [f"before_{number} + through_line - line_copies + copy as {number}" for number in ROW_NUMBERS]
-    return _as_reported(rows, src).selectExpr(*VALUE_COLUMNS, *numbers)
+    """The model with all its rows."""
+    return spell_out(with_creators(stage_lines(src), src))
 
 
-def build_folded_lines(src: Sources, headers: DataFrame, openers: DataFrame) -> DataFrame:
-    """The folded form for the given ``bills``, whose further columns are passed through.
+def stage_lines(src: Sources, headers: DataFrame | None = None, openers: DataFrame | None = None) -> DataFrame:
+    """The folded model without its creators' names. Lines without a bill or a known procedure are left out.
 
-    ``openers`` are the ``opening_lines`` of the whole history, also if ``headers`` are only a part of it.
+    ``headers`` can be some of the ``bills``, whose further columns are passed through. If ``src`` holds only a part
+    of the history, ``openers`` must give the ``opening_lines`` of all of it.
     """
-    flags = openers.groupBy(LINE_KEY).agg(
+    flags = (opening_lines(src) if openers is None else openers).groupBy(LINE_KEY).agg(
         F.expr("bool_or(scope = 'patient_id') as opens_patient"), F.expr("bool_or(scope = 'ref_id') as opens_visit")
     )
-    lines = _with_procedure(with_bill(coded_lines(src), headers).join(flags, LINE_KEY, "left"), src)
-    priced = with_fee(lines, src, fee_calendar(src)).withColumns(
+    lines = coded_lines(src, texts=["form_flag", "resp_party_type"]).join(flags, LINE_KEY, "left")
+    billed = with_bill(lines, bills(src) if headers is None else headers)
+    known = with_code(billed, src, "procedure", "lookup_code", "inner", cpt_descr="descr")
+    deliveries = F.expr("line_copies * bill_copies * coalesce(case_copies, 1)")
+    return with_fee(known, src, fee_calendar(src)).withColumns(
         {
-            "allowed_total": F.expr("line_copies * fee_total"),
-            "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)"),
+            "deliveries": deliveries,
+            "line_copies": deliveries * F.expr("coalesce(fee_copies, 1)"),
+            "allowed_total": deliveries * F.col("fee_total"),
+            "service_date": reported_day(),
+            "billing_id": reported_code(),
+            "total_amount": F.col("total_amt"),
+            "total_billing_amount": F.col("amount"),
+            "billheader_created_date": utc_day("bill_created_date"),
+            "billdetail_created_date": utc_day("created_date"),
         }
     )
-    return _as_reported(priced, src)
+
+
+def with_creators(lines: DataFrame, src: Sources) -> DataFrame:
+    """Add the names of the clerks who entered the bill and the line."""
+    lines = with_creator(lines, src, "bill_createdby_id", "bill_created_by")
+    return with_creator(lines, src, "createdby_id", "cpt_created_by")
+
+
+def spell_out(folded: DataFrame) -> DataFrame:
+    """All rows that the folded lines stand for, numbered within their bill, visit and patient's history.
+
+    Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page.
+    """
+    own = [name for name in VALUE_COLUMNS if name != "allowed_amt"]
+    lines = checkpoint(
+        folded.select(*own, "deliveries", F.inline_outer("fees")).selectExpr(
+            *VALUE_COLUMNS, f"shiftright(sr_id, {PAGE_BITS}) as page", "deliveries * coalesce(fee_copies, 1) as copies"
+        )
+    )
+    so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
+    pages = checkpoint(lines.groupBy(*PAGE_KEY, "ref_id", "patient_id").agg(F.sum("copies").alias("page_rows")))
+    placed = lines.join(_rows_before(pages), PAGE_KEY).withColumn("through_line", F.sum("copies").over(so_far))
+    rows = expand_copies(placed, "copies", at_most=pages.agg(F.max("page_rows")).first()[0] or 0)
+    numbers = [f"before_{number} + through_line - copies + copy as {number}" for number in ROW_NUMBERS]
+    return rows.selectExpr(*VALUE_COLUMNS, *numbers)
 
 
 def fold_lines(billing_lines: DataFrame) -> DataFrame:
-    """The folded form of a model that has already been built; further columns of the line are passed through."""
+    """The folded form of a model that was stored with all its rows; further columns of the line are passed through."""
     shared = [name for name in billing_lines.columns if name not in (*LINE_KEY, "allowed_amt", *ROW_NUMBERS)]
     return billing_lines.groupBy(LINE_KEY).agg(
         *(F.expr(f"max({name}) as {name}") for name in shared),
@@ -100,47 +126,12 @@ def opening_lines(src: Sources) -> DataFrame:
     )
 
 
-def _with_procedure(lines: DataFrame, src: Sources) -> DataFrame:
-    """Keep the billed lines with a known procedure. Copies of the bill and the case row multiply the line's."""
-    known = with_code(lines, src, "procedure", "lookup_code", "inner", cpt_descr="descr")
-    return known.withColumn("line_copies", F.expr("line_copies * bill_copies * coalesce(case_copies, 1)"))
-
-
-def _per_fee(lines: DataFrame, src: Sources) -> DataFrame:
-    """One row per billed line with a known procedure and distinct fee in force, if any."""
-    return with_fee(_with_procedure(lines, src), src, fees(src)).withColumns(
-        {"allowed_amt": F.col("approved_amt"), "line_copies": F.expr("line_copies * coalesce(fee_copies, 1)")}
-    )
-
-
-def _with_page(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("page", F.shiftright("sr_id", PAGE_BITS))
-
-
-def _rows_before_pages(src: Sources) -> DataFrame:
-    """For each page its ``page_rows``, and how many rows come before it in its bill, visit and patient's history."""
-    lines = _with_page(_per_fee(with_bill(coded_lines(src), bills(src)), src))
-    pages = lines.groupBy(*PAGE_KEY, "ref_id", "patient_id").agg(F.sum("line_copies").alias("page_rows"))
+def _rows_before(pages: DataFrame) -> DataFrame:
+    """For each page, how many rows come before it in its bill, visit and patient's history."""
     scoped = pages.unpivot([*PAGE_KEY, "page_rows"], list(ROW_NUMBERS.values()), "scope", "member")
     counted = running_sum(scoped, ["member", "scope"], PAGE_KEY, through_page="page_rows")
     before = [
         F.expr(f"max(through_page - page_rows) filter (where scope = '{scope}') as before_{number}")
         for number, scope in ROW_NUMBERS.items()
     ]
-    return checkpoint(counted.groupBy(*PAGE_KEY, "page_rows").agg(*before))
-
-
-def _as_reported(lines: DataFrame, src: Sources) -> DataFrame:
-    """Derive the model's columns from those of the line and its bill."""
-    lines = with_creator(lines, src, "bill_createdby_id", "bill_created_by")
-    lines = with_creator(lines, src, "createdby_id", "cpt_created_by")
-    return lines.withColumns(
-        {
-            "service_date": reported_day(),
-            "billing_id": reported_code(),
-            "total_amount": F.col("total_amt"),
-            "total_billing_amount": F.col("amount"),
-            "billheader_created_date": utc_day("bill_created_date"),
-            "billdetail_created_date": utc_day("created_date"),
-        }
-    )
+    return counted.groupBy(PAGE_KEY).agg(*before)

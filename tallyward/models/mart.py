@@ -1,5 +1,6 @@
 """The mart: charges and receipts in one table."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ def build_final_bill(src: Sources, as_of: date | None = None) -> DataFrame:
     return combine_models(build_charge_data(src, as_of), build_receipt_data(src, build_receipt_lines(src)))
 
 
-def itemized_mart(src: Sources, as_of: date | None = None) -> DataFrame:
+def itemized_mart(src: Sources, as_of: date | None = None, labels: Collection[str] = ()) -> DataFrame:
     """The mart with ``itemized_charges`` in place of the charge model, for reports that add its rows up."""
-    return combine_models(itemized_charges(src, as_of), build_receipt_data(src, build_receipt_lines(src)))
+    receipt_data = build_receipt_data(src, build_receipt_lines(src), labels)
+    return combine_models(itemized_charges(src, as_of, labels), receipt_data)

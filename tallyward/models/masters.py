@@ -1,6 +1,6 @@
 """Look-ups in the master lists of parties and codes.
 
-A list is broadcast while its files are small; beyond that Spark shuffles it and splits the hot keys.
+Their keys are unique. A list is broadcast while its files are small; beyond that Spark shuffles it and splits hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -23,13 +23,13 @@ def codes(src: Sources, kind: str) -> DataFrame:
 def with_party(rows: DataFrame, src: Sources, kind: str, on: str, **labels: ColumnLike) -> DataFrame:
     """Add, under each keyword, a value of the party that ``on`` names; null if the party is unknown."""
     entries = parties(src, kind).select(named({on: "srno", **labels}))
-    return rows.join(_one_per_key(src, "party_master", entries, on), on, "left")
+    return rows.join(src.lookup("party_master", entries), on, "left")
 
 
 def with_code(rows: DataFrame, src: Sources, kind: str, on: str, how: str = "left", **labels: ColumnLike) -> DataFrame:
     """Add, under each keyword, a value of the code in ``on``; an inner join drops unknown codes."""
     entries = codes(src, kind).select(named({on: "code", **labels}))
-    return rows.join(_one_per_key(src, "code_master", entries, on), on, how)
+    return rows.join(src.lookup("code_master", entries), on, how)
 
 
 def with_employee(rows: DataFrame, src: Sources, on: str, label: str, separator: str = ", ", **more: str) -> DataFrame:
@@ -40,9 +40,3 @@ def with_employee(rows: DataFrame, src: Sources, on: str, label: str, separator:
 def with_creator(rows: DataFrame, src: Sources, on: str, label: str) -> DataFrame:
     """Add the name of the clerk who entered a row, in the billing system's form without a separator."""
     return with_employee(rows, src, on, label, separator="")
-
-
-def _one_per_key(src: Sources, table: str, entries: DataFrame, key: str) -> DataFrame:
-    """Once Spark knows that the key is unique, it leaves out every look-up whose labels a query does not read."""
-    unshuffled = entries.coalesce(1) if src.is_small(table) else entries
-    return src.lookup(table, unshuffled.dropDuplicates([key]))

@@ -1,5 +1,7 @@
 """The patient dimension, shared by the charge and the receipt model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,18 @@ def accounts(src: Sources) -> DataFrame:
     )
 
 
-def with_patient_keys(rows: DataFrame, src: Sources, how: str) -> DataFrame:
+def with_known_patient(headers: DataFrame, src: Sources, how: str) -> DataFrame:
+    """Add to bills their ``known_patient_id``, which is null without an account."""
+    known = accounts(src).selectExpr("patient_id", "patient_id as known_patient_id")
+    return join_parent(headers, known, ["patient_id"], how, spread_nulls_by=["tran_id"])
+
+
+def with_patient_keys(rows: DataFrame, src: Sources, how: str, spread_nulls_by: Sequence[str] = ()) -> DataFrame:
     """Add ``known_patient_id`` and the two short keys from which ``with_patient_labels`` finds the labels."""
     keys = _with_first_type(accounts(src), src).selectExpr(
         "patient_id", "patient_id as known_patient_id", "referral_party_id", "first_type"
     )
-    return join_parent(rows, keys, ["patient_id"], how)
+    return join_parent(rows, keys, ["patient_id"], how, spread_nulls_by=spread_nulls_by)
 
 
 def with_patient_labels(rows: DataFrame, src: Sources) -> DataFrame:

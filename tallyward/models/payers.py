@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_patient_line, moves_money, payer_class
-from tallyward.functions.money import from_cents
+from tallyward.functions.money import as_totals
 from tallyward.models.entities import open_items, payer_lines
 from tallyward.models.payments import applications
 from tallyward.operators.copies import expand_copies
@@ -30,8 +30,8 @@ def payer_line_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def payer_line_balances(spark: SparkSession, source: Source) -> DataFrame:
     """What is still open on each payer line and what has been paid on it; null where there is nothing."""
-    src, amounts = open_sources(spark, source).in_cents(), ["open_balance", "paid"]
-    return from_cents(with_balances(payer_lines(src), src).select(*PAYER_KEY, *amounts), *amounts)
+    src, amounts = open_sources(spark, source), ["open_balance", "paid"]
+    return as_totals(with_balances(payer_lines(src), src).select(*PAYER_KEY, *amounts), *amounts)
 
 
 def billing_order() -> WindowSpec:
@@ -42,15 +42,20 @@ def billing_order() -> WindowSpec:
 
 def with_balances(payers: DataFrame, src: Sources) -> DataFrame:
     """Add ``open_balance`` and ``paid``. Both are summed per payer line first, so the joins are one to one."""
+    return with_paid(with_open_balance(payers, src), src)
+
+
+def with_open_balance(payers: DataFrame, src: Sources) -> DataFrame:
     open_balances = open_items(src).groupBy(PAYER_KEY).agg(F.expr("sum(open_amount) as open_balance"))
-    return payers.join(open_balances, PAYER_KEY, "left").join(_paid_amounts(src), PAYER_KEY, "left")
+    return payers.join(open_balances, PAYER_KEY, "left")
+
 
+def with_paid(payers: DataFrame, src: Sources) -> DataFrame:
+    paid = paying_applications(src).groupBy(PAYER_KEY).agg(F.expr("sum(amount * receipt_rows) as paid"))
+    return payers.join(paid, PAYER_KEY, "left")
 
-def _paid_amounts(src: Sources) -> DataFrame:
-    """An application counts once for every row of its receipt that moves money."""
+
+def paying_applications(src: Sources) -> DataFrame:
+    """The applications with ``receipt_rows``: each counts once for every row of its receipt that moves money."""
     payments = src["receipt_detail"].where(moves_money()).groupBy("receipt_id").agg(F.expr("count(*) as receipt_rows"))
-    return (
-        join_parent(applications(src), payments, ["receipt_id"], "inner")
-        .groupBy(PAYER_KEY)
-        .agg(F.expr("sum(amount * receipt_rows) as paid"))
-    )
+    return join_parent(applications(src), payments, ["receipt_id"], "inner")

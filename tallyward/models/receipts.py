@@ -1,14 +1,16 @@
 """The receipt model and the drill-downs that explain it. Every delivered receipt row counts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_adjustment_receipt, paid_by_insurer, paid_by_patient
 from tallyward.functions.money import as_total, nullable_totals, or_zero
 from tallyward.functions.text import is_integer, spells
-from tallyward.models.layout import PAYER_LABELS, RECEIPT_ROW, in_mart_layout
+from tallyward.models.layout import LABELS, PAYER_LABELS, RECEIPT_ROW, any_of, in_mart_layout
 from tallyward.models.masters import with_employee, with_party
-from tallyward.models.patients import with_patient_keys, with_patient_labels
+from tallyward.models.patients import PATIENT_LABELS, with_patient_keys, with_patient_labels
 from tallyward.models.payments import applications
 from tallyward.operators.joins import join_parent
 from tallyward.sources import Source, Sources, open_sources
@@ -26,14 +28,12 @@ def build_receipt_lines(src: Sources) -> DataFrame:
     return src["receipt_detail"]
 
 
-def build_receipt_data(src: Sources, receipt_lines: DataFrame) -> DataFrame:
+def build_receipt_data(src: Sources, receipt_lines: DataFrame, labels: Collection[str] = LABELS) -> DataFrame:
     """Revenue, refunds, overpayments, unapplied money and adjustments by day, office, provider, payer and patient.
 
-    Only what a known patient paid is reported under that patient.
+    The provider's and the patient's labels are looked up only if one of them is among ``labels``.
     """
-    paying_patient = F.when(paid_by_patient(), F.col("patient_id"))
-    receipts = _with_measures(receipt_lines, src).withColumn("patient_id", paying_patient)
-    receipts = with_payer(with_office(with_patient_keys(receipts, src, "left"), src), src)
+    receipts = with_payer(with_office(measured_receipts(src, receipt_lines), src), src)
     sums = receipts.groupBy(
         F.col("known_patient_id").alias("patient_id"),
         "referral_party_id",
@@ -45,8 +45,18 @@ def build_receipt_data(src: Sources, receipt_lines: DataFrame) -> DataFrame:
         F.col("doctor_id").alias("perf_doctor_id"),
         *PAYER_LABELS,
     ).agg(*nullable_totals(*MEASURES))
-    labelled = with_patient_labels(_with_provider(sums, src), src)
-    return in_mart_layout(labelled.withColumn("row_type", F.lit(RECEIPT_ROW)))
+    if any_of(labels, "doctor_id", "provider", "performing_provider"):
+        sums = _with_provider(sums, src)
+    if any_of(labels, *PATIENT_LABELS):
+        sums = with_patient_labels(sums, src)
+    return in_mart_layout(sums.withColumn("row_type", F.lit(RECEIPT_ROW)))
+
+
+def measured_receipts(src: Sources, receipt_lines: DataFrame) -> DataFrame:
+    """Each receipt row with its measures and patient keys. Only what a known patient paid is under that patient."""
+    receipts = _with_measures(receipt_lines, src)
+    receipts = receipts.withColumn("patient_id", F.when(paid_by_patient(), F.col("patient_id")))
+    return with_patient_keys(receipts, src, "left", spread_nulls_by=["receipt_date", "office_id"])
 
 
 def receipt_payer_labels(spark: SparkSession, source: Source) -> DataFrame:

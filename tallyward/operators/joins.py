@@ -19,6 +19,7 @@ def join_parent(
     how: str = "left",
     nulls_match: bool = False,
     where: str = "true",
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many children to their one parent so that the children of a hot key can be split over tasks.
 
@@ -28,14 +29,19 @@ def join_parent(
     well matches the same rows, but gives the join a partitioning of its own, which meets both.
 
     ``how`` is inner, left, left_semi or left_anti. With ``nulls_match`` a null key equals a null key.
-    ``where`` is a further join condition on the columns of both sides.
+    ``where`` is a further join condition on the columns of both sides. Children whose null key matches nothing
+    would all meet in one task; ``spread_nulls_by`` names columns by which they are dealt out instead.
     """
     renamed = {name: f"_parent_{name}" for name in on}
     equals = "<=>" if nulls_match else "="
     same_key = " and ".join(f"{child} {equals} {parent}" for child, parent in renamed.items())
     child_key = ", ".join(_widened(name, parents.schema[name].dataType) for name in on)
     parent_key = ", ".join(_widened(renamed[name], children.schema[name].dataType) for name in on)
-    condition = F.expr(f"{same_key} and hash({child_key}) = hash({parent_key}) and ({where})")
+    child_hash = f"hash({child_key})"
+    if spread_nulls_by:
+        has_null = " or ".join(f"{name} is null" for name in on)
+        child_hash = f"if({has_null}, hash({', '.join(spread_nulls_by)}), {child_hash})"
+    condition = F.expr(f"{same_key} and {child_hash} = hash({parent_key}) and ({where})")
     return children.join(parents.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -7,7 +7,7 @@ from tallyward.functions.flags import is_adjustment_bill, is_insurer_line, repor
 from tallyward.functions.money import as_total, or_zero
 from tallyward.models.entities import bill_lines, bills, coded_lines, payer_lines, with_bill
 from tallyward.models.masters import with_code
-from tallyward.models.patients import with_patient_keys
+from tallyward.models.patients import with_known_patient
 from tallyward.operators.joins import join_parent
 from tallyward.sources import Source, open_sources
 from tallyward.sources.schemas import LINE_KEY
@@ -16,7 +16,7 @@ from tallyward.sources.schemas import LINE_KEY
 def dropped_bill_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The bill lines that never reach the mart, with the first cause and the amount at stake."""
     src = open_sources(spark, source)
-    lines = with_bill(coded_lines(src), with_patient_keys(bills(src), src, "left"), "left")
+    lines = with_bill(coded_lines(src), with_known_patient(bills(src), src, "left"), "left")
     reason = (
         F.when(F.col("bill_copies").isNull(), "no_header")
         .when(F.col("lookup_code").isNull(), "no_code")
@@ -56,7 +56,7 @@ def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     src = open_sources(spark, source)
     service = ["patient_id", "service_date", "billing_id"]
     per_bill = (
-        with_bill(coded_lines(src, F.col("amount") > 0), bills(src, ~is_adjustment_bill()))
+        with_bill(coded_lines(src, F.col("amount") > 0, ["form_flag"]), bills(src, ~is_adjustment_bill()))
         .withColumns({"service_date": reported_day(), "billing_id": reported_code()})
         .dropna(subset=service)
         .groupBy(*service, "tran_id")

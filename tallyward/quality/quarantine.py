@@ -41,5 +41,6 @@ def screen_receipts(src: Sources) -> DataFrame:
         .when(F.expr("patient_id is not null and known is null"), "unknown_patient")
         .when(F.col("unreadable"), "bad_op_type")
     )
-    screened = join_parent(join_parent(receipts, faults, ["receipt_id"]), known, ["patient_id"])
+    screened = join_parent(receipts, faults, ["receipt_id"], spread_nulls_by=["created_date", "amount"])
+    screened = join_parent(screened, known, ["patient_id"], spread_nulls_by=["receipt_id", "created_date"])
     return screened.select(*receipts.columns, reason.alias("reason"))

@@ -21,7 +21,7 @@ def carrier_aging(spark: SparkSession, source: Source, as_of: date | None = None
     """Aged receivables by carrier and plan, with the share that is over 90 days old."""
     src = open_sources(spark, source)
     open_lines = src["billing_detail"].where(patient_owes() | insurer_owes())
-    return age_by_payer(itemized_charges(src.with_tables(billing_detail=open_lines), as_of))
+    return age_by_payer(itemized_charges(src.with_tables(billing_detail=open_lines), as_of, PAYER_LABELS))
 
 
 def age_by_payer(charge_data: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def age_by_payer(charge_data: DataFrame) -> DataFrame:
 
 def payer_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Each carrier's monthly share of what was charged and of what was received."""
-    return share_by_carrier(itemized_mart(open_sources(spark, source)))
+    return share_by_carrier(itemized_mart(open_sources(spark, source), labels=PAYER_LABELS))
 
 
 def share_by_carrier(mart: DataFrame) -> DataFrame:

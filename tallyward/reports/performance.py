@@ -38,7 +38,7 @@ def summarize_offices(mart: DataFrame) -> DataFrame:
 
 def provider_productivity(spark: SparkSession, source: Source) -> DataFrame:
     """Each performing provider's monthly output, ranked within the office and set against the month before."""
-    return rank_providers(itemized_charges(open_sources(spark, source)))
+    return rank_providers(itemized_charges(open_sources(spark, source), labels=["performing_provider"]))
 
 
 def rank_providers(charge_data: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def rank_procedures(charge_data: DataFrame, top: int = 10) -> DataFrame:
 
 def referral_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """What each referrer and each patient type brings in, crossed and with all subtotals."""
-    return summarize_referrals(itemized_charges(open_sources(spark, source)))
+    return summarize_referrals(itemized_charges(open_sources(spark, source), labels=["ref_party_id", "patient_type"]))
 
 
 def summarize_referrals(charge_data: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.functions.money import in_cents
 from tallyward.sources.files import file_size
 from tallyward.sources.schemas import SCHEMAS
 
@@ -52,10 +51,6 @@ class Sources:
         """Mark ``rows`` for broadcast if the table ``name``, which they come from and do not outgrow, is small."""
         return F.broadcast(rows) if self.is_small(name) else rows
 
-    def in_cents(self) -> Sources:
-        """The same sources with all amounts and quantities as whole hundredths."""
-        return Sources(self.spark, lambda name: in_cents(self[name]))
-
 
 Source = str | Sources
 

@@ -66,6 +66,9 @@ def add_balances(clinic):
 
 def add_extremes(clinic):
     clinic.bill(50).line(1, amount="9999999999999999.99").payer().line(2, amount="9999999999999999.98").payer()
+    clinic.bill(51).bill(51)
+    for sr_id in range(10):
+        clinic.line(sr_id, amount="9999999999999999.99").payer(adjusted_amt="9999999999999999.99")
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +170,7 @@ def test_bucket_edges(on_bill, age, bucket):
 
 def test_the_largest_amounts_add_up_to_the_cent(on_bill):
     assert str(on_bill(50, "charges")[0][0]) == "19999999999999999.97"
+    assert list(map(str, on_bill(51, "charges", "total_write_off")[0])) == ["199999999999999999.80"] * 2
 
 
 def test_balances_are_aged_to_today_by_default(spark, folder_of):

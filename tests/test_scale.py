@@ -1,5 +1,6 @@
 """What lets the jobs scale: hot keys are split, scans are pruned, broadcasts are checked, checkpoints are shared."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -110,6 +111,23 @@ def test_a_reader_of_charges_alone_pays_for_neither_receipts_nor_first_visits(sp
     assert not [name for name in ("receipt_subdetail", "billing_aging", "ref_id", "total_ins_paid") if name in plan]
 
 
+def test_the_charge_model_scans_bill_lines_twice_and_sorts_neither_them_nor_a_look_up(spark, messy):
+    plan = plan_of(build_charge_data(Sources.from_folder(spark, messy)))
+
+    sorted_aggregates = "".join(step for step in plan.split("\n\n")[1:] if ") SortAggregate" in step)
+    assert len(re.findall(r"Location: .*/billing_detail", plan)) == 2
+    assert not [name for name in ("billing_id", "form_flag", "provider#", "descr") if name in sorted_aggregates]
+
+
+def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
+    children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
+    parents = spark.range(1).selectExpr("id as key", "7 as label")
+
+    joined = join_parent(children, parents, ["key"], spread_nulls_by=["id"])
+
+    assert max(rows_per_task(joined)) < 200 and bag(joined.select("label")) == {(7,): 1, (None,): 799}
+
+
 def test_labels_that_nobody_reads_are_not_looked_up(spark, messy):
     plan = plan_of(itemized_charges(Sources.from_folder(spark, messy)).select("office_id", "charges"))
 
