@@ -7,49 +7,56 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import today
 from tallyward.functions.flags import moves_money
-from tallyward.functions.money import or_zero, ratio, total
+from tallyward.functions.money import total
 from tallyward.models.masters import parties
-from tallyward.sources import Source, Sources, open_sources
+from tallyward.session import checkpoint
+from tallyward.sources import Source, open_sources
 
 
 def cash_forecast(
-    spark: SparkSession, source: Source, first_day: date | None = None, days: int = 28, history_weeks: int = 26
+    spark: SparkSession, source: Source, first_day: date | None = None, days: int = 28, half_life_weeks: float = 26.0
 ) -> DataFrame:
     """Each office's expected receipts for the ``days`` from ``first_day`` (today) on, beside what came in.
 
-    The forecast is the office's median week, spread over the weekdays as its money usually is. All weeks
-    weigh the same, so one large remittance hardly moves it. Weeks before an office's first receipt do not count.
-    It describes an ordinary day: without the rare large remittances, its sum over a month runs low.
+    The forecast is the chance that money comes in a week, times what such a week typically brings, spread over the
+    weekdays as it usually is. All weeks since the office's first receipt count, each half as much as the one
+    ``half_life_weeks`` later. Weeks are averaged by their square roots, so one large remittance moves the forecast
+    little, and for the same reason its sum over a month tends to run low.
     """
-    first_day = first_day or today()
-    calendar = _daily_cash(
-        open_sources(spark, source), first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days - 1)
+    src, first_day = open_sources(spark, source), first_day or today()
+    last_day = first_day + timedelta(days=days - 1)
+    daily = checkpoint(
+        src["receipt_detail"]
+        .where(moves_money() & (F.col("receipt_date") <= last_day))
+        .groupBy("office_id", F.col("receipt_date").alias("day"))
+        .agg(total("amount").alias("actual"))
     )
-    office = Window.partitionBy("office_id")
-    same_week, same_weekday = Window.partitionBy("office_id", "week"), Window.partitionBy("office_id", "weekday")
-    in_business = (F.col("week") < 0) & (F.col("week") >= F.col("first_week"))
-    median_week = F.percentile(F.when(in_business, F.col("week_cash")), 0.5).over(office)
-    weekday_share = F.avg(ratio("seen", "week_cash")).over(same_weekday)
     return (
-        calendar.withColumns({"week": F.floor(F.datediff("day", F.lit(first_day)) / 7), "weekday": F.weekday("day")})
-        .withColumn("seen", F.expr("if(week < 0, greatest(actual, 0), 0)"))
-        .withColumn("first_week", F.min(F.expr("if(seen > 0, week, null)")).over(office))
-        .withColumn("week_cash", F.sum("seen").over(same_week))
-        .withColumn("forecast", or_zero(median_week * weekday_share))
-        .where("week >= 0")
+        parties(src, "office")
+        .select(F.col("srno").alias("office_id"), F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
+        .withColumn("weekday", F.weekday("day"))
+        .join(_weekday_forecasts(daily, first_day, 0.5 ** (1 / half_life_weeks)), ["office_id", "weekday"], "left")
+        .join(daily, ["office_id", "day"], "left")
+        .fillna(0, ["forecast", "actual"])
         .selectExpr("office_id", "day as forecast_date", "forecast", "actual")
     )
 
 
-def _daily_cash(src: Sources, start: date, end: date) -> DataFrame:
-    """The money that each known office received on each ``day`` of the period, 0 on days without any."""
-    received = (
-        src["receipt_detail"]
-        .where(moves_money() & F.col("receipt_date").between(start, end))
-        .groupBy("office_id", F.col("receipt_date").alias("day"))
-        .agg(total("amount").alias("actual"))
+def _weekday_forecasts(daily: DataFrame, first_day: date, decay: float) -> DataFrame:
+    """The ``forecast`` per office and weekday. An office has a row per day at most, so the calendar bounds a window."""
+    office = Window.partitionBy("office_id")
+    history = (
+        daily.where((F.col("day") < first_day) & (F.col("actual") > 0))
+        .withColumn("age", F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7))
+        .withColumn("week_cash", F.sum("actual").over(Window.partitionBy("office_id", "age")).cast("double"))
     )
-    office_days = parties(src, "office").select(
-        F.col("srno").alias("office_id"), F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    # A week's weight is shared among its days as its money is.
+    weight = F.pow(F.lit(decay), "age") * F.col("actual") / F.col("week_cash")
+    all_weeks = (1 - F.pow(F.lit(decay), F.max("age").over(office) + 1)) / (1 - decay)
+    typical_week = (F.sum(weight * F.sqrt("week_cash")).over(office) / F.sum(weight).over(office)) ** 2
+    return (
+        history.where(weight > 0)
+        .withColumn("part", typical_week * weight / all_weeks)
+        .groupBy("office_id", F.weekday("day").alias("weekday"))
+        .agg(F.round(F.sum("part"), 2).alias("forecast"))
     )
-    return office_days.join(received, ["office_id", "day"], "left").fillna(0, ["actual"])

@@ -12,8 +12,8 @@ from tallyward.functions.columns import ColumnLike
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import is_settled
 from tallyward.learning.scorecard import fit_scorecard, with_probability
-from tallyward.models.entities import coded_lines
-from tallyward.models.fees import with_price
+from tallyward.models.entities import bills, coded_lines, with_bill
+from tallyward.models.fees import fee_calendar, with_fee
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint, output_folder
 from tallyward.sources import Source, Sources, StoredTable, open_sources
@@ -25,8 +25,8 @@ TIMELY_FILING_DAYS = 10
 # The kinds of line for which payment rates are learned separately.
 RATE_CLASS = ["has_fee", "has_second_insurer"]
 
-# Rates are learned up to this multiple of the allowed amount, in thousandths, which bounds their histogram.
-MAX_RATE = 5.0
+# What a line needs only to be priced.
+PRICE_COLUMNS = ["fee_schedule_id", "service_date", "billing_qty"]
 
 
 def denial_risk(spark: SparkSession, source: Source, score_from: date, output: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def denial_risk(spark: SparkSession, source: Source, score_from: date, output: s
 
     The scorecard is learned from the closed lines before that day and stored as ``denial_scorecard``.
     """
-    claims = checkpoint(insured_lines(open_sources(spark, source)).drop("has_fee", "allowed"))
+    claims = checkpoint(insured_lines(open_sources(spark, source)).drop(*PRICE_COLUMNS))
     history, recent = _split(claims, score_from)
     model = StoredTable(spark, f"{output_folder(spark, output)}/denial_scorecard")
     model.replace(fit_denials(history), trained_before=score_from.isoformat())
@@ -48,7 +48,11 @@ def expected_insurer_payment(
 
     The rates are learned from the closed lines before that day and stored as ``payment_rates``.
     """
-    claims = checkpoint(insured_lines(open_sources(spark, source)).drop("lookup_code", "entry_delay", "denied"))
+    src = open_sources(spark, source)
+    priced = with_allowed(insured_lines(src), src)
+    claims = checkpoint(
+        priced.select(*LINE_KEY, *RATE_CLASS, "service_from", "insurance_id", "amount", "allowed", "actual")
+    )
     history, recent = _split(claims, score_from)
     model = StoredTable(spark, f"{output_folder(spark, output)}/payment_rates")
     model.replace(fit_payment_rates(history), trained_before=score_from.isoformat())
@@ -58,7 +62,7 @@ def expected_insurer_payment(
 def insured_lines(src: Sources) -> DataFrame:
     """The charged lines that have a first insurer, with their predictors and, once closed, their outcome.
 
-    ``allowed`` is the lesser of the charge and the scheduled fee; ``actual`` is what the insurers paid.
+    ``actual`` is what the insurers paid.
     """
     insurers = (
         src["billing_subdetail"]
@@ -71,9 +75,8 @@ def insured_lines(src: Sources) -> DataFrame:
         )
         .where(F.col("line_id") == FIRST_INSURER_LINE)
     )
-    fee = F.expr("if(allowed_min > 0 and billing_qty > 0, double(allowed_min) * double(billing_qty), null)")
     actual = F.when(is_settled(), F.col("total_ins_paid"))
-    return with_price(coded_lines(src, F.col("amount") > 0).join(insurers, LINE_KEY), src).select(
+    return with_bill(coded_lines(src, F.col("amount") > 0).join(insurers, LINE_KEY), bills(src)).select(
         *LINE_KEY,
         "service_from",
         "insurance_id",
@@ -81,13 +84,19 @@ def insured_lines(src: Sources) -> DataFrame:
         "lookup_code",
         "amount",
         F.datediff(utc_day("bill_created_date"), "service_from").alias("entry_delay"),
-        fee.isNotNull().alias("has_fee"),
-        F.least("amount", fee).alias("allowed"),
+        *PRICE_COLUMNS,
         actual.alias("actual"),
         (actual == 0).alias("denied"),
     )
 
 
+def with_allowed(lines: DataFrame, src: Sources) -> DataFrame:
+    """Add to ``insured_lines`` whether each ``has_fee``, and as ``allowed`` the lesser of its charge and that fee."""
+    fee = F.expr("if(allowed_min > 0 and billing_qty > 0, double(allowed_min) * double(billing_qty), null)")
+    priced = with_fee(lines, src, fee_calendar(src))
+    return priced.withColumns({"has_fee": fee.isNotNull(), "allowed": F.least("amount", fee)})
+
+
 def fit_denials(closed_lines: DataFrame) -> DataFrame:
     """The denial scorecard of closed ``insured_lines``."""
     return fit_scorecard(closed_lines, _denial_features(), "denied")
@@ -103,27 +112,24 @@ def fit_payment_rates(closed_lines: DataFrame, min_lines: int = 5) -> DataFrame:
 
     The median is the guess with the least absolute error, and occasional denials do not move it.
     """
-    rate = F.round(_clamp(F.col("actual") / F.col("allowed"), F.lit(MAX_RATE)), 3)
     by_plan = [*RATE_CLASS, "insurance_id"]
     return (
-        closed_lines.groupBy(*by_plan, rate.alias("rate"))
-        .count()
-        .groupingSets([by_plan, RATE_CLASS], *by_plan)
+        closed_lines.groupingSets([by_plan, RATE_CLASS], *by_plan)
         .agg(
             (F.grouping("insurance_id") == 1).alias("any_plan"),
-            F.sum("count").alias("line_count"),
-            F.percentile("rate", 0.5, F.col("count")).alias("rate"),
+            F.count("*").alias("line_count"),
+            F.percentile_approx(F.col("actual") / F.col("allowed"), 0.5).alias("rate"),
         )
         .where(F.col("any_plan") | (F.col("line_count") >= min_lines))
     )
 
 
 def predict_payments(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the ``predicted`` payment to ``insured_lines``. A plan with too little history takes its class's rate."""
+    """Add the ``predicted`` payment to priced lines. A plan with too little history takes its class's rate."""
     by_plan = [*RATE_CLASS, "insurance_id"]
     lines = join_parent(lines, rates.where("not any_plan").selectExpr(*by_plan, "rate as plan_rate"), by_plan)
     lines = join_parent(lines, rates.where("any_plan").selectExpr(*RATE_CLASS, "rate as class_rate"), RATE_CLASS)
-    predicted = _clamp(F.expr("allowed * coalesce(plan_rate, class_rate, 0)"), F.col("amount"))
+    predicted = F.expr("greatest(least(allowed * coalesce(plan_rate, class_rate, 0), amount), 0)")
     return lines.withColumn("predicted", predicted).drop("plan_rate", "class_rate")
 
 
@@ -141,7 +147,3 @@ def _split(claims: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The closed lines before the day, and all lines from it on."""
     served = F.col("service_from")
     return claims.where((served < day) & F.isnotnull("actual")), claims.where(served >= day)
-
-
-def _clamp(value: Column, upper: Column) -> Column:
-    return F.greatest(F.least(value, upper), F.lit(0.0))

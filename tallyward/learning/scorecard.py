@@ -21,7 +21,7 @@ def fit_scorecard(rows: DataFrame, features: Mapping[str, ColumnLike], outcome:
 
     Every value starts with ``prior_rows`` imagined rows at the overall rate, so a rare one weighs little.
     """
-    values = _as_text(features)
+    values = {BASE: F.lit("all")} | _as_text(features)
     counts = checkpoint(
         rows.select(outcome, *named(values))
         .unpivot(outcome, list(values), "feature", "value")
@@ -38,7 +38,8 @@ def fit_scorecard(rows: DataFrame, features: Mapping[str, ColumnLike], outcome:
 
 def with_probability(rows: DataFrame, scorecard: DataFrame, features: Mapping[str, ColumnLike], name: str) -> DataFrame:
     """Add each row's probability of the outcome. Unseen values weigh nothing, so an empty card gives 0.5."""
-    scored = rows.withColumn("_log_odds", F.lit(0.0))
+    [base] = scorecard.where(F.col("feature") == BASE).select("weight").first() or [0.0]
+    scored = rows.withColumn("_log_odds", F.lit(base))
     for feature, value in _as_text(features).items():
         weights = scorecard.where(F.col("feature") == feature).selectExpr("value as _value", "weight as _weight")
         weighed = join_parent(scored.withColumn("_value", value), weights, ["_value"], nulls_match=True)
@@ -47,7 +48,7 @@ def with_probability(rows: DataFrame, scorecard: DataFrame, features: Mapping[st
 
 
 def _as_text(features: Mapping[str, ColumnLike]) -> dict[str, Column]:
-    return {BASE: F.lit("all")} | {name: column(value).cast("string") for name, value in features.items()}
+    return {name: column(value).cast("string") for name, value in features.items()}
 
 
 def _log_odds(probability: Column) -> Column:

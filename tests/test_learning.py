@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import year_end
-from tallyward.learning.claims import insured_lines, score_denials
+from tallyward.learning.claims import fit_payment_rates, insured_lines, score_denials
 from tallyward.learning.providers import provider_anomaly_scores
 from tallyward.learning.segments import patient_segments
 from tallyward.sources import Sources, StoredTable
@@ -120,6 +120,24 @@ def test_the_cash_forecast_repeats_a_steady_week_and_ignores_the_future(spark, f
         assert row.forecast == {(1, 0): 300, (1, 1): 100}.get((row.office_id, row.forecast_date.weekday()), 0)
 
 
+def test_the_cash_forecast_learns_from_old_and_from_sparse_history(spark, folder_of):
+    clinic = Clinic().add("party_master", kind="office", srno=2)
+    for age in range(400):
+        clinic.receipt(None, office_id=1, receipt_date=date(2024, 6, 1) - timedelta(days=age), amount=100)
+    for age in range(0, 100, 4):
+        clinic.receipt(None, office_id=2, receipt_date=date(2024, 11, 22) - timedelta(weeks=age), amount=10_000)
+
+    sums = dict(year_end.cash_forecast(spark, folder_of(clinic.tables)).groupBy("office_id").sum("forecast").collect())
+
+    assert 0.3 * 2800 < sums[1] < 0.6 * 2800 and sums[2] == pytest.approx(10_000, rel=0.05)
+
+
+def test_a_payment_far_above_the_fee_is_learned_as_it_is(spark):
+    lines = "select true as has_fee, false as has_second_insurer, 1 as insurance_id, 70.01 as actual, 10D as allowed"
+
+    assert fit_payment_rates(spark.sql(lines)).first().rate == pytest.approx(7.001)
+
+
 def test_patient_segments_are_tight_and_numbered_by_billing(spark, sample):
     patients = patient_segments(spark, sample).toArrow().to_pandas()
 
