@@ -1,12 +1,18 @@
 """Proposals for insurers' money that was received but not yet applied to any line."""
 
+from collections.abc import Iterator
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyward.functions.flags import is_insurer_line, paid_by_insurer
 from tallyward.functions.money import as_total, or_zero
 from tallyward.models.entities import bills, payer_lines, with_bill
+from tallyward.models.masters import with_party
 from tallyward.models.payments import applications, unapplied_payments
+from tallyward.models.receipts import with_payer
 from tallyward.operators.allocation import allocate_oldest_first
 from tallyward.operators.joins import join_parent, stack
 from tallyward.receivables.insurers import open_claims
@@ -14,26 +20,39 @@ from tallyward.session import checkpoint
 from tallyward.sources import Source, Sources, open_sources
 from tallyward.sources.schemas import PAYER_KEY
 
+# The pools in which money meets claims, narrowest first: what a pool has in common, and the receipts that enter it.
+POOLS = {
+    "patient": (["insurance_id", "patient_id"], "patient_id is not null"),
+    "plan": (["insurance_id"], "patient_id is null"),
+    "carrier": (["carrier_id"], "patient_id is null and insurance_id is null"),
+}
+SAME_CARRIER = "carrier_id is null or carrier_id <=> plan_carrier"
+PROPOSALS = """receipt_id bigint, tran_id bigint, sr_id bigint, line_id int, insurance_id bigint,
+               proposed decimal(28,2), evidence string"""
+
 
 def remittance_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Which open insurer lines each unapplied insurer receipt was probably meant to pay, and how much on each.
 
-    A receipt pays only lines of its plan that were served by its date, and only those of its patient if it
-    names one. Lines whose balance equals the unapplied sum are matched first, then the oldest ones. From
-    strongest to weakest, ``evidence`` is 'patient_and_amount', 'plan_and_amount', 'patient' or 'plan'.
-    What is left of a receipt is listed as 'unmatched', so its rows add up to its unapplied sum. No line
-    gets more than its balance.
+    A receipt pays only lines that were served by its date, and only those of the carrier, plan and patient that it
+    names. Lines whose balance equals the unapplied sum are matched first, then the oldest ones. Each time the narrowest
+    pool has the first turn, and what it leaves is offered to the wider ones. ``evidence`` names the pool: 'patient',
+    'plan' or 'carrier', with '_and_amount' for equal sums. What is left of a receipt is listed as 'unmatched', so its
+    rows add up to its unapplied sum. No line gets more than its balance.
     """
     src = open_sources(spark, source)
     claims = checkpoint(
-        with_bill(open_claims(src).where("insurance_id is not null"), bills(src)).selectExpr(
-            *PAYER_KEY, "insurance_id", "patient_id", "service_from as day", "ins_balance as amount"
+        _with_plan_carrier(with_bill(open_claims(src).where("insurance_id is not null"), bills(src)), src).selectExpr(
+            *PAYER_KEY,
+            *("insurance_id", "plan_carrier as carrier_id", "patient_id"),
+            *("service_from as day", "ins_balance as amount"),
         )
     )
     receipts = checkpoint(_remittances(src, claims))
-    exact = _match(receipts, claims, same_amount=True)
-    oldest = _match(_left_over(receipts, exact, ["receipt_id"]), _left_over(claims, exact, PAYER_KEY))
-    matched = exact.unionByName(oldest)
+    matched = spark.range(0).select().to(StructType.fromDDL(PROPOSALS))
+    for same_amount, pool in product([True, False], POOLS):
+        money = _left_over(receipts.where("not contradictory"), matched, ["receipt_id"])
+        matched = stack([matched, *_match(money, _left_over(claims, matched, PAYER_KEY), pool, same_amount)])
     unmatched = _left_over(receipts, matched, ["receipt_id"]).selectExpr(
         "receipt_id", "insurance_id", "amount as proposed", "'unmatched' as evidence"
     )
@@ -41,43 +60,58 @@ def remittance_matching(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _remittances(src: Sources, claims: DataFrame) -> DataFrame:
-    """The insurer receipts with unapplied money.
+    """The insurer receipts with unapplied money, and the carrier that the receipt model reports each under, if any.
 
-    One that names no plan is taken to come from the plan it has paid most for, else from the one that owes
-    most for its patient.
+    One that names no plan is taken to come from the plan it has paid most for, else from the one that owes most for its
+    patient, among the plans of its carrier. One that names only a carrier stays open to all of those. One that names a
+    carrier and another's plan is ``contradictory``.
     """
-    receipts = checkpoint(unapplied_payments(src, paid_by_insurer()))
-    applied = join_parent(applications(src), receipts.select("receipt_id"), ["receipt_id"], "inner")
+    receipts = checkpoint(
+        with_payer(unapplied_payments(src, paid_by_insurer()), src).selectExpr(
+            *("receipt_id", "insurance_id", "nullif(carrier_id, 0) as carrier_id", "patient_id"),
+            *("receipt_date as day", "credit as amount"),
+        )
+    )
+    applied = join_parent(applications(src), receipts.select("receipt_id", "carrier_id"), ["receipt_id"], "inner")
     insurers = payer_lines(src, is_insurer_line() & F.isnotnull("insurance_id"))
-    paid_lines = join_parent(applied, insurers, PAYER_KEY, "inner")
+    paid = _main_plan(_with_plan_carrier(join_parent(applied, insurers, PAYER_KEY, "inner"), src), ["receipt_id"])
+    # A patient's claims are ranked once within their carrier and once for receipts that name none.
+    offered = claims.withColumnRenamed("carrier_id", "plan_carrier")
+    offered = offered.withColumn("carrier_id", F.explode(F.array("plan_carrier", F.lit(None))))
+    owed = _main_plan(offered.where("patient_id is not null"), ["patient_id", "carrier_id"])
+    likely_plan = F.expr("if(patient_id is null and carrier_id is not null, null, coalesce(paying_plan, main_plan))")
     return (
-        receipts.join(_main_plan(paid_lines, "receipt_id"), "receipt_id", "left")
-        .withColumnRenamed("main_plan", "paying_plan")
-        .transform(join_parent, _main_plan(claims, "patient_id"), ["patient_id"])
-        .withColumn("insurance_id", F.coalesce("insurance_id", "paying_plan", "main_plan"))
-        .selectExpr("receipt_id", "insurance_id", "patient_id", "receipt_date as day", "credit as amount")
+        _with_plan_carrier(receipts, src)
+        .withColumn("contradictory", F.expr(f"insurance_id is not null and not ({SAME_CARRIER})"))
+        .join(paid.withColumnRenamed("main_plan", "paying_plan"), "receipt_id", "left")
+        .transform(join_parent, owed, ["patient_id", "carrier_id"], nulls_match=True)
+        .withColumn("insurance_id", F.coalesce("insurance_id", likely_plan))
+        .select(*receipts.columns, "contradictory")
     )
 
 
-def _main_plan(rows: DataFrame, key: str) -> DataFrame:
-    per_plan = rows.groupBy(key, "insurance_id").agg(F.sum("amount").alias("amount"))
+def _with_plan_carrier(rows: DataFrame, src: Sources) -> DataFrame:
+    return with_party(rows, src, "plan", "insurance_id", plan_carrier="carrier_id")
+
+
+def _main_plan(rows: DataFrame, key: list[str]) -> DataFrame:
+    per_plan = rows.where(SAME_CARRIER).groupBy(*key, "insurance_id").agg(F.sum("amount").alias("amount"))
     return per_plan.groupBy(key).agg(F.max(F.struct("amount", "insurance_id"))["insurance_id"].alias("main_plan"))
 
 
-def _match(receipts: DataFrame, claims: DataFrame, same_amount: bool = False) -> DataFrame:
-    """Allocate within pools. A claim is in its patient's pool if a receipt names it, else in its plan's."""
-    price = F.col("amount") if same_amount else F.lit(0)
-    receipts = receipts.withColumns({"price": price, "pool": F.col("patient_id")})
-    account = ["insurance_id", "price", "pool"]
-    pools = receipts.select(*account, "patient_id").distinct()
-    claims = join_parent(claims.withColumn("price", price), pools, ["insurance_id", "price", "patient_id"])
-    payable = join_parent(claims, pools.select(account), account, "left_semi", nulls_match=True)
-    evidence = F.concat(F.expr("if(pool is null, 'plan', 'patient')"), F.lit("_and_amount" if same_amount else ""))
-    return checkpoint(
-        allocate_oldest_first(receipts, payable, account, ["receipt_id"], PAYER_KEY, pay_ahead=False).select(
-            "receipt_id", *PAYER_KEY, "insurance_id", F.col("allocated").alias("proposed"), evidence.alias("evidence")
+def _match(receipts: DataFrame, claims: DataFrame, pool: str, same_amount: bool) -> Iterator[DataFrame]:
+    """The proposals within the pools of one kind, unless no money meets a claim there."""
+    shared, enters = POOLS[pool]
+    account, price = [*shared, "price"], F.col("amount") if same_amount else F.lit(0)
+    money = receipts.where(enters).withColumn("price", price)
+    claims = claims.withColumns({"price": price, "plan": F.col("insurance_id")})
+    payable = checkpoint(join_parent(claims, money.select(account).distinct(), account, "left_semi"))
+    if not payable.isEmpty():
+        paid = allocate_oldest_first(money, payable, account, ["receipt_id"], [*PAYER_KEY, "plan"], pay_ahead=False)
+        evidence = f"'{pool}{'_and_amount' * same_amount}' as evidence"
+        yield checkpoint(
+            paid.selectExpr("receipt_id", *PAYER_KEY, "plan as insurance_id", "allocated as proposed", evidence)
         )
-    )
 
 
 def _left_over(rows: DataFrame, matched: DataFrame, key: list[str]) -> DataFrame:

@@ -3,9 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.definitions import definition
+from tallyward.models.entities import payer_lines
+from tallyward.models.payments import applications
 from tallyward.receivables.remittances import remittance_matching
+from tallyward.session import checkpoint
+from tallyward.sources import Sources
+from tallyward.sources.schemas import LINE_KEY, PAYER_KEY
 from tests.support.clinic import Clinic
 from tests.support.compare import bag, run_sql
 
@@ -25,6 +31,12 @@ BROKEN_RULES = {
         WHERE proposed <= 0 OR p.insurance_id <> r.insurance_id OR service_from > receipt_date
            OR r.patient_id IS NOT NULL AND r.patient_id IS DISTINCT FROM b.patient_id
     """,
+    "a carrier pays only for its own plans": """
+        FROM proposals p JOIN receipts r USING (receipt_id)
+        LEFT JOIN party_master plan ON kind = 'plan' AND srno = p.insurance_id
+        WHERE evidence <> 'unmatched' AND ins_type = 'C' AND insurance_carrier_id <> 0
+          AND plan.carrier_id IS DISTINCT FROM insurance_carrier_id
+    """,
 }
 
 
@@ -55,6 +67,57 @@ def test_equal_amounts_are_matched_first_and_then_the_oldest_lines(spark, folder
     ]
 
 
+def test_what_a_narrow_pool_leaves_goes_to_the_wider_ones_of_the_same_carrier(spark, folder_of):
+    clinic = Clinic().add("party_master", kind="plan", srno=5, carrier_id=6)
+    for tran_id, plan, balance in [(1, 1, 500), (2, 5, 900)]:
+        clinic.bill(tran_id).line(is_pending=1, ins_balance=balance, resp_party_id=7)
+        clinic.payer(1, ins_srid=7, insurance_id=plan)
+    mutual = {"paid_by": "I", "ins_type": "C", "insurance_carrier_id": 2}
+    clinic.receipt(1, **mutual, patient_id=1, unapply_amount=1)
+    clinic.receipt(2, paid_by="I", ins_type="P", insurance_id=1, unapply_amount=400)
+    clinic.receipt(3, **mutual, unapply_amount=900)
+    clinic.receipt(4, **mutual, insurance_id=5, unapply_amount=900)
+
+    proposals = remittance_matching(spark, folder_of(clinic.tables))
+
+    assert sorted(bag(proposals.select("receipt_id", "evidence", "tran_id", "proposed")).elements()) == [
+        (1, "patient", 1, 1),
+        (2, "plan", 1, 400),
+        (3, "carrier", 1, 99),
+        (3, "unmatched", None, 801),
+        (4, "unmatched", None, 900),
+    ]
+
+
+def test_withheld_applications_are_found_again(spark, samples):
+    src = Sources.from_folder(spark, str(samples / "sf0.1"))
+    # Made up for the test: one insurer payment in fifty is unapplied again, and the lines it paid are open.
+    receipts, applied, lines = src["receipt_detail"], src["receipt_subdetail"], src["billing_detail"]
+    chosen = receipts.where("paid_by = 'I' and payment_type <> 'A' and pmod(hash(receipt_id), 50) = 0")
+    truth = checkpoint(
+        applications(src)
+        .where("line_id = 1 and amount > 0")
+        .join(chosen, "receipt_id", "left_semi")
+        .join(payer_lines(src), PAYER_KEY)
+    )
+    freed = truth.groupBy("receipt_id").agg(F.sum("amount").alias("freed"))
+    reopened = truth.groupBy(LINE_KEY).agg(F.sum("amount").alias("owed"), F.max("ins_srid").alias("policy"))
+    reopening = {"is_pending": "int(sign(owed))", "ins_balance": "owed", "resp_party_id": "policy"}
+    altered = src.with_tables(
+        receipt_subdetail=applied.join(freed.selectExpr("receipt_id as tran_id"), "tran_id", "left_anti"),
+        receipt_detail=receipts.join(freed, "receipt_id").withColumn("unapply_amount", F.col("freed")),
+        billing_detail=lines.join(reopened, LINE_KEY, "left").withColumns(
+            {name: F.coalesce(F.expr(value), name) for name, value in reopening.items()}
+        ),
+    )
+
+    proposed = bag(remittance_matching(spark, altered).select("receipt_id", *PAYER_KEY).dropna()).keys()
+
+    paid = bag(truth.select("receipt_id", *PAYER_KEY)).keys()
+    precision, recall = len(proposed & paid) / len(proposed), len(proposed & paid) / len(paid)
+    assert precision > 0.5 and recall > 0.4
+
+
 @pytest.fixture(scope="module")
 def messy_proposals(spark, messy):
     return remittance_matching(spark, messy).toArrow()
