@@ -11,6 +11,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 class MarkerFolder:
     """A folder of short text files, each of which appears whole or not at all."""
 
