@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Expectation:
-    """A test of one column. ``find_failures`` takes the model's rows and the sources."""
+    """A test of one column. ``find_failures`` takes the model's rows and all tables by name."""
 
     model: str
     column: str
@@ -59,7 +59,7 @@ def accepted_values(model: str, column: str, values: Sequence) -> Expectation:
 
 
 def relationships(model: str, column: str, parent: str, parent_column: str) -> Expectation:
-    """Every non-null value must occur in ``parent_column`` of the source table ``parent``."""
+    """Every non-null value must occur in ``parent_column`` of ``parent``, a source table or a model."""
     return Expectation(
         model, column, "relationships", lambda rows, src: orphaned_rows(rows, column, src[parent], parent_column)
     )

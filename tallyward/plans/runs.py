@@ -1,4 +1,4 @@
-"""Runs over all five models as views: build them, test them, or do both model by model."""
+"""Runs over all five models: build them, test them, or do both model by model."""
 
 from datetime import date
 
@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators.joins import stack
-from tallyward.plans.declarations import EXPECTATIONS, MODELS
+from tallyward.plans.declarations import EXPECTATIONS, MODELS, with_models
 from tallyward.plans.expectations import raise_on_failure, run_expectations
-from tallyward.session import run_report
-from tallyward.sources import Source, Sources, open_sources
+from tallyward.session import output_folder, run_report
+from tallyward.sources import Source, StoredTable, open_sources
 
 
-def build_models(src: Sources, as_of: date | None = None) -> dict[str, DataFrame]:
-    """All models by name, each built on those it reads, with balances aged to ``as_of`` (today)."""
-    built = {}
-    for model in MODELS:
-        built[model.name] = model.build(src, as_of, built)
-    return built
-
+def model_run(
+    spark: SparkSession, source: Source, as_of: date | None = None, store: str = "", output: str | None = None
+) -> DataFrame:
+    """Publish all models under their names, replacing those of an earlier run, and report the size of each.
 
-def model_run(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
-    """Publish all models as views, replacing those of an earlier run, and report the size of each."""
-    built = build_models(open_sources(spark, source), as_of)
+    A model is a view unless it is declared as stored, or it or its layer is in the comma-separated list ``store``. Then
+    it is written as a table below ``output``, which is what its name and the later models read.
+    """
+    src, built, chosen = open_sources(spark, source), {}, set(store.replace(",", " ").split())
+    if unknown := chosen - {name for model in MODELS for name in (model.name, model.layer)}:
+        raise ValueError(f"there is no model or layer named {min(unknown)}")
     for model in MODELS:
+        built[model.name] = model.build(src, as_of, built)
+        if model.stored or chosen & {model.name, model.layer}:
+            table = StoredTable(spark, f"{output_folder(spark, output)}/{model.layer}/{model.name}")
+            table.replace(built[model.name], description=model.description)
+            built[model.name] = table.read()
         model.publish(built[model.name])
     return stack(
         spark.table(model.name).agg(
@@ -42,8 +47,8 @@ def model_tests(spark: SparkSession, source: Source, strict: bool = False) -> Da
     What failed a test is published as the view ``failing_<model>_<column>_<test>``. With ``strict``, a
     failure raises ``DataTestFailure`` once all tests have run.
     """
-    src = open_sources(spark, source)
-    outcomes = run_expectations(EXPECTATIONS, build_models(src), src)
+    tables = with_models(open_sources(spark, source))
+    outcomes = run_expectations(EXPECTATIONS, {model.name: tables[model.name] for model in MODELS}, tables)
     results = []
     for outcome in outcomes:
         name = (outcome.expectation.model, outcome.expectation.column, outcome.expectation.test)
@@ -69,11 +74,11 @@ def model_build(spark: SparkSession, source: Source, as_of: date | None = None,
             continue
         rows = model.build(src, as_of, passed)
         model.publish(rows)
-        own_outcomes = run_expectations(EXPECTATIONS, {model.name: rows}, src)
-        failed_tests = sum(1 for outcome in own_outcomes if outcome.failures)
+        own = run_expectations(EXPECTATIONS, {model.name: rows}, with_models(src, as_of).with_tables(**passed))
+        failed_tests = sum(1 for outcome in own if outcome.failures)
         if not failed_tests:
             passed[model.name] = rows
-        outcomes += own_outcomes
+        outcomes += own
         results.append((model.name, "failed" if failed_tests else "passed", failed_tests, rows.count()))
     report = run_report(spark, results, "model string, status string, failed_tests bigint, row_count bigint")
     if strict:

@@ -12,7 +12,7 @@ from tallyward.models.charges import build_charge_data
 from tallyward.models.lines import build_billing_lines
 from tallyward.models.mart import build_final_bill
 from tallyward.models.receipts import build_receipt_data, build_receipt_lines, unreadable_applications
-from tallyward.plans.declarations import EXPECTATIONS
+from tallyward.plans.declarations import EXPECTATIONS, with_models
 from tallyward.plans.expectations import run_expectations
 from tallyward.sources import Source, Sources, open_sources
 
@@ -53,5 +53,5 @@ def final_bill(spark: SparkSession, source: Source, as_of: date | None = None) -
 
 def _publish(name: str, rows: DataFrame, src: Sources) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    run_expectations(EXPECTATIONS, {name: rows}, src)
+    run_expectations(EXPECTATIONS, {name: rows}, with_models(src))
     return rows

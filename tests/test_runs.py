@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from tallyward.plans import runs, views
-from tallyward.plans.declarations import MODELS
-from tallyward.plans.expectations import DataTestFailure
+from tallyward.plans.declarations import MODELS, with_models
+from tallyward.plans.expectations import DataTestFailure, relationships, run_expectations
 from tallyward.plans.tables import store_models
 from tallyward.sources import Sources
 from tallyward.sources.files import MarkerFolder
@@ -61,6 +61,24 @@ def test_a_single_model_is_published_whole_and_its_failures_are_logged(spark, wi
     assert "unique on receipt_lines.receipt_id: 1 failures" in caplog.text
 
 
+def test_models_are_tables_by_name_or_layer_and_views_otherwise(spark, folder_of, tmp_path):
+    runs.model_run(spark, folder_of(clean_clinic().tables), store="receipt_lines,marts", output=str(tmp_path))
+
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["final_bill", "receipt_lines"]
+    assert any("staging/receipt_lines" in name for name in spark.table("receipt_data").inputFiles())
+    assert bag(spark.table("final_bill").select("row_type")) == {("C",): 1, ("R",): 1}
+
+
+def test_the_parent_of_a_relationship_can_be_a_model(spark, folder_of):
+    clinic = Clinic().receipt(1, paid_by="P", patient_id=1).receipt(2, paid_by="P", patient_id=404)
+    tables = with_models(Sources.from_folder(spark, folder_of(clinic.tables)))
+    expectation = relationships("receipt_lines", "patient_id", parent="receipt_data", parent_column="patient_id")
+
+    [outcome] = run_expectations([expectation], {"receipt_lines": tables["receipt_lines"]}, tables)
+
+    assert bag(outcome.failing_rows.select("receipt_id")) == {(2,): 1}
+
+
 def test_a_stopped_run_is_finished_without_touching_what_is_complete(spark, messy, tmp_path, monkeypatch):
     src, add_marker = Sources.from_folder(spark, messy), MarkerFolder.add
 
