@@ -16,10 +16,12 @@ from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import reported_day
 from tallyward.functions.money import totals
 from tallyward.models.entities import bills
+from tallyward.models.lines import PAGE_BITS, PAGE_KEY
 from tallyward.operators.intervals import number_runs
 from tallyward.operators.joins import broadcast_if_small
-from tallyward.session import checkpoint, fresh_folder
+from tallyward.session import fresh_folder
 from tallyward.sources import Sources, StoredTable
+from tallyward.sources.ranged import RangedTable
 from tallyward.sources.schemas import BILL_KEY, LINE_KEY
 from tallyward.streaming.runtime import (
     add_into_table,
@@ -34,9 +36,6 @@ WEEK_KEY = ["window_start", "office_id"]
 SLOT_KEY = ["createdby_id", "slot"]
 SESSION_GAP_MICROS = timedelta(minutes=30) // timedelta(microseconds=1)
 
-# The lines of a bill are joined in this many lanes, each with its own copy of the header.
-LANES = 4
-
 ASSEMBLED_LINE = """
     tran_id bigint, sr_id bigint, patient_id bigint, office_id bigint, service_date date,
     amount decimal(18,2), delay_seconds bigint
@@ -59,13 +58,15 @@ def start_charge_capture(
     """A week starts at every UTC midnight, so a line is in seven. ``table`` is keyed by ``WEEK_KEY``.
 
     Lines are summed per bill and day before they meet their bill, and only an office's days are spread over weeks.
+    A batch reads just the ranges of its own bills, and writes just the weeks that it changes.
     """
-    offices, figures = checkpoint(bills(src).select("tran_id", "office_id")), ["line_count", "amount"]
+    offices, figures = RangedTable(bills(src).select("tran_id", "office_id"), "tran_id"), ["line_count", "amount"]
 
     def weekly_shares(batch: DataFrame) -> DataFrame:
         entries = batch.withColumns({"day": utc_day("created_date"), "line_count": F.lit(1)})
         bill_days = broadcast_if_small(entries.groupBy("tran_id", "day").agg(*sums(*figures)))
-        days = bill_days.join(offices, BILL_KEY).groupBy("office_id", "day").agg(*sums("line_count"), *totals("amount"))
+        placed = bill_days.join(offices.near(bill_days), BILL_KEY)
+        days = placed.groupBy("office_id", "day").agg(*sums("line_count"), *totals("amount"))
         return days.selectExpr("explode(sequence(day - 6, day)) as window_start", "office_id", *figures)
 
     return add_into_table(_distinct_entries(lines, LINE_KEY, "amount"), table, every, weekly_shares)
@@ -81,20 +82,18 @@ def stream_bill_assembly(
     return spark.read.schema(ASSEMBLED_LINE).parquet(path)
 
 
-def start_bill_assembly(
-    headers: DataFrame, lines: DataFrame, path: str, every: str | None = None, lanes: int = LANES
-) -> StreamingQuery:
-    """``lanes`` spreads the state of a very long bill over tasks; it must stay the same when a stream resumes."""
-    headers = (
-        _distinct_entries(headers, BILL_KEY, "patient_id", "office_id", "service_from")
-        .withColumnRenamed("created_date", "bill_created_date")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    lines = _distinct_entries(lines, LINE_KEY, "form_flag", "service_date", "amount")
+def start_bill_assembly(headers: DataFrame, lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Lines are joined page by page, and a header is copied to each page of its bill when that page first shows up.
+
+    An ordinary bill has one page. A very long one has many, and is spread over as many tasks.
+    """
+    headers = _distinct_entries(headers, BILL_KEY, "patient_id", "office_id", "service_from")
+    lines = lines.withColumn("page", F.shiftright("sr_id", PAGE_BITS))
+    pages = first_deliveries(lines.select(PAGE_KEY), PAGE_KEY).join(headers, BILL_KEY)
     delay = "unix_micros(created_date) - unix_micros(bill_created_date)"
     assembled = (
-        lines.withColumn("lane", F.pmod(F.hash("sr_id"), lanes))
-        .join(headers, [*BILL_KEY, "lane"])
+        _distinct_entries(lines, LINE_KEY, "page", "form_flag", "service_date", "amount")
+        .join(pages.withColumnRenamed("created_date", "bill_created_date"), PAGE_KEY)
         .where(F.expr(delay).between(0, timedelta(days=1) // timedelta(microseconds=1)))
         .select(
             *LINE_KEY,

@@ -13,8 +13,9 @@ from tallyward.functions.money import as_total, or_zero, total
 from tallyward.models.entities import billed_amounts, written_off_amounts
 from tallyward.models.receipts import with_office, with_payer
 from tallyward.operators.joins import broadcast_if_small
-from tallyward.session import checkpoint, fresh_folder
+from tallyward.session import fresh_folder
 from tallyward.sources import Sources, StoredTable
+from tallyward.sources.ranged import RangedTable
 from tallyward.sources.schemas import BILL_KEY, SCHEMAS
 from tallyward.streaming.runtime import append_to_folder, await_all, first_deliveries, read_stream, upsert_into_table
 
@@ -80,8 +81,12 @@ def stream_bill_balances(
 def start_bill_balances(
     applications: DataFrame, src: Sources, table: StoredTable, every: str | None = None
 ) -> StreamingQuery:
-    """What each bill is due is worked out once at the start; the state holds only what was paid on it."""
-    dues = checkpoint(billed_amounts(src).join(written_off_amounts(src), BILL_KEY, "left").fillna(0, ["written_off"]))
+    """What each bill is due is worked out once at the start, and a batch reads just the ranges of its own bills.
+
+    The state holds only what was paid on a bill.
+    """
+    amounts = billed_amounts(src).join(written_off_amounts(src), BILL_KEY, "left").fillna(0, ["written_off"])
+    dues = RangedTable(amounts, "tran_id")
     payments = applications.groupBy(F.col("srv_tran_id").alias("tran_id")).agg(
         F.count("*").alias("applications"), total(or_zero("amount") - or_zero("refund_amount")).alias("paid")
     )
@@ -89,7 +94,8 @@ def start_bill_balances(
     def with_balance(changed: DataFrame) -> DataFrame:
         balance = as_total(F.expr("billed - written_off - paid"))
         status = F.when(balance > 0, "open").when(balance < 0, "credit").otherwise("settled")
-        return broadcast_if_small(changed).join(dues, BILL_KEY).select(
+        changed = broadcast_if_small(changed)
+        return changed.join(dues.near(changed), BILL_KEY).select(
             "tran_id", "billed", "written_off", "applications", "paid", balance.alias("balance"), status.alias("status")
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyward.functions.columns import sums
+from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
 from tallyward.sources import StoredTable
 from tallyward.sources.schemas import SCHEMAS
@@ -66,7 +67,7 @@ def upsert_into_table(
 def add_into_table(
     rows: DataFrame, table: StoredTable, every: str | None, summarize: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Add what ``summarize`` makes of each batch to a small table of sums.
+    """Add what ``summarize`` makes of each batch to a table of sums, writing only the sums that change.
 
     The table records the last batch along with its rows, so one that is repeated after a stop is not added twice.
     """
@@ -75,9 +76,11 @@ def add_into_table(
         # A repeated batch is computed all the same, since that is what updates the stream's state.
         parts = checkpoint(summarize(batch))
         if table.note().get("batch") != batch_id:
-            parts = parts.unionByName(table.read()) if table.exists() else parts
+            if table.exists():
+                touched = parts.select(table.key).distinct()
+                parts = parts.unionByName(join_parent(table.read(), touched, table.key, "left_semi", nulls_match=True))
             added = parts.groupBy(table.key).agg(*sums(*parts.drop(*table.key).columns))
-            table.replace(added.selectExpr([f"cast({name} as {kind})" for name, kind in parts.dtypes]), batch=batch_id)
+            table.upsert(added.selectExpr([f"cast({name} as {kind})" for name, kind in parts.dtypes]), batch=batch_id)
 
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(add), table.path, every)
 

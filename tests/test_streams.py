@@ -1,14 +1,18 @@
 """Streams end with the result of their SQL, however the rows arrive and wherever a run stops."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.jobs import jobs
 from tallyward.sources import Sources, StoredTable
 from tallyward.sources.files import MarkerFolder
+from tallyward.sources.ranged import RangedTable
 from tallyward.streaming.payments import DAILY_KEY, start_daily_receipts, stream_receipt_landing
 from tallyward.streaming.runtime import read_stream
-from tests.support.compare import assert_matches_definition, bag, settings
+from tests.support.clinic import Clinic
+from tests.support.compare import assert_matches_definition, bag, plan_of, settings
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -60,6 +64,22 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_pat
     assert_matches_definition(jobs()[name](spark, source, output), name, source)
 
 
+@pytest.mark.parametrize(("name", "rows_written"), [("stream_bill_balances", 1), ("stream_charge_capture", 7)])
+def test_a_batch_of_one_bill_reads_and_writes_only_its_own_part(spark, tmp_path, monkeypatch, name, rows_written):
+    clinic, [streamed], opened, near = Clinic().receipt(1), STREAMED_TABLES[name], [], RangedTable.near
+    for day in range(1, 31):
+        clinic.bill(day).line(created_date=datetime(2024, 6, day, tzinfo=UTC)).payer().applied(10)
+    monkeypatch.setattr("tallyward.sources.ranged.ROWS_PER_RANGE", 10)
+    monkeypatch.setattr(RangedTable, "near", lambda *arguments: opened.append(near(*arguments)) or opened[-1])
+
+    for delivery in (clinic.tables | {streamed: clinic.tables[streamed][1:]}, {streamed: clinic.tables[streamed][:1]}):
+        jobs()[name](spark, write_tables(tmp_path / "source", delivery), str(tmp_path))
+
+    last_write = StoredTable(spark, f"{tmp_path}/{name.removeprefix('stream_')}").live_folders()[-1]
+    assert opened[-1].count() <= 10 and "PartitionFilters: [isnotnull(key_range" in plan_of(opened[-1])
+    assert spark.read.parquet(last_write).count() == rows_written
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     first, second = in_two_deliveries(["receipt_detail"])
     source, table = write_tables(tmp_path / "source", first), StoredTable(spark, str(tmp_path / "daily"), DAILY_KEY)
