@@ -1,9 +1,13 @@
 """Every job that SQL can state returns what its statement returns."""
 
+import inspect
+
 import pytest
 
 from tallyward.definitions import USES, definition_files
 from tallyward.jobs import jobs, year_end_jobs
+from tallyward.sources import Sources
+from tests.support.column_types import declared_types
 from tests.support.compare import assert_matches_definition, plan_of
 
 JOBS = jobs() | year_end_jobs()
@@ -15,16 +19,48 @@ SENSITIVE_TO_NO_ROWS = """
     procedure_pairs settlement_groups plan_payment_index stream_bill_balances stream_charge_capture
 """.split()
 
+# By how their names begin.
+NEEDLESS_TABLES = {
+    "receivable_aging": ("receipt", "patient", "case", "fee", "party", "code"),
+    "write_offs_net_revenue": ("billing_header", "billing_aging", "patient", "case", "fee", "party", "code"),
+    "anchored_charges": ("receipt", "billing_aging", "patient_type", "party"),
+    "first_visit_counts": ("receipt", "billing_aging", "patient_type", "party"),
+    "charge_items": ("receipt", "billing_aging"),
+    "dropped_bill_lines": ("receipt", "billing_aging", "billing_subdetail", "patient_type", "fee", "party"),
+    "denial_risk": ("receipt", "billing_aging", "patient", "fee", "party", "code"),
+}
+
+
+def assert_sound(name, result):
+    plan = plan_of(result)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert result.dtypes == declared_types(name, result.dtypes)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_messy_tables(spark, messy, name):
     result = JOBS[name](spark, messy)
 
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_sound(name, result)
     assert_matches_definition(result, name, messy)
 
 
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
+def test_plans_and_types_of_the_jobs_without_a_statement(spark, messy, tmp_path, name):
+    options = {"output": str(tmp_path)} if "output" in inspect.signature(JOBS[name]).parameters else {}
+
+    assert_sound(name, JOBS[name](spark, messy, **options))
+
+
+@pytest.mark.parametrize("name", NEEDLESS_TABLES)
+def test_a_job_does_not_open_tables_that_it_has_no_use_for(spark, messy, name):
+    src, opened = Sources.from_folder(spark, messy), set()
+
+    JOBS[name](spark, Sources(spark, lambda table: opened.add(table) or src[table]))
+
+    assert not [table for table in opened if table.startswith(NEEDLESS_TABLES[name])]
+
+
 @pytest.mark.parametrize("name", ["billing_lines", "final_bill"])
 def test_on_sample_tables(spark, samples, name):
     folder = str(samples / "sf0.01")
