@@ -23,6 +23,7 @@ from tallyward.llm.arrays import (
     window_hashes,
 )
 from tallyward.llm.crf import fit, marginals
+from tallyward.llm.sampling import hash_sample
 from tallyward.llm.texts import (
     framed,
     is_alphanumeric,
@@ -138,14 +139,8 @@ def describe_lines(texts: pa.Array) -> Lines:
 def _sample(docs: DataFrame, labels: DataFrame, documents: int, lines: int) -> DataFrame:
     """``doc_id``, ``quality`` and ``text`` of the labelled documents whose ids hash lowest, while their lines fit."""
     lot = F.xxhash64("doc_id").alias("lot")
-    chosen = (
-        labels.where("quality in (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(lot)
-        .limit(documents)
-    )
+    verdicts = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = hash_sample(checkpoint(verdicts.join(docs.select("doc_id").distinct(), "doc_id")), "doc_id", documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = checkpoint(texts.groupBy("doc_id", "quality").agg(F.max("text").alias("text")).dropna())
     left_out = []

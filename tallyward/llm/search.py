@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import from_lists, to_lists
+from tallyward.llm.sampling import hash_sample
 from tallyward.session import checkpoint
 
 # Distances are floats. Caps are raised by this share, far more than rounding can have cost.
@@ -33,7 +34,7 @@ def quantize(vectors: DataFrame, column: str = "embedding", scale: int = 1024) -
 
 def choose_pivots(vectors: DataFrame, count: int = 32, sample_rows: int = 2048) -> np.ndarray:
     """Pivots that lie far apart, picked one by one from a repeatable sample. They affect speed, never results."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").toArrow()
+    sample = hash_sample(vectors, "vec_id", sample_rows).select("vector").toArrow()
     points = _matrix(sample["vector"].combine_chunks()).astype(float)
     pivots = [np.zeros(points.shape[1])]
     nearest = np.full(len(points), np.inf)
@@ -81,9 +82,7 @@ def top_k(
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def best_rows(
-    query: np.ndarray, points: np.ndarray, caps: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
+def best_rows(query: np.ndarray, points: np.ndarray, caps: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The best ``k`` points with a finite cap, their scores, and how many points had to be scored to be sure."""
     order = np.argsort(-caps)[: np.isfinite(caps).sum()]
     best = scores = np.empty(0, np.int64)
