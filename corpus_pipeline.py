@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyward.llm.jaccard import first_documents, near_duplicate_groups
 from tallyward.llm.line_dedup import remove_repeated_lines
 from tallyward.llm.mixing import drawn_documents, mix_sources
+from tallyward.llm.packing import pack_pieces
 from tallyward.llm.quality_rules import accepted_documents, judge_quality
-from tallyward.llm.queries import packing_manifest, read_table
+from tallyward.llm.queries import read_table
+from tallyward.llm.tokens import token_pieces
 from tallyward.session import fresh_folder
 
 
@@ -45,8 +47,11 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence of 2048 tokens. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Each piece of each row with its token ids, their checksum, and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token. ``assemble_sequences`` turns the result into one row per sequence.
+    """
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -38,10 +38,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         repeat, turn = np.divmod(numbers.to_numpy() - firsts[at], slots["times"])
         return to_structs(sequence_id=slots["first_sequence"] + repeat, offset=slots["offset"] + turn * slots["length"])
 
-    numbered = running_sum(rows, [], [*order, "tie"], number=F.lit(1))
-    placed = numbered.select("row", F.arrow_udf(place, "sequence_id long, offset long")("number").alias("place"))
+    numbered = running_sum(rows.drop("row"), [], [*order, "tie"], number=F.lit(1))
+    places = numbered.select("tie", F.arrow_udf(place, "sequence_id long, offset long")("number").alias("place"))
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id")).withField("offset", F.col("place.offset"))
-    return placed.select(row.alias("row")).select("row.*")
+    return rows.join(places, "tie").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

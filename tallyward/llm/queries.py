@@ -18,6 +18,21 @@ from tallyward.llm.search import choose_pivots, pivot_table, quantize, top_k
 from tallyward.llm.tokens import token_pieces
 from tallyward.session import checkpoint
 
+# What ``pivot_search`` returns, for DuckDB: every query against every row.
+BEST_INNER_PRODUCTS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE list_bool_and([isfinite(x) IS TRUE FOR x IN embedding])
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+    FROM (
+        SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND q.vec_id <> c.vec_id
+    )
+    QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -31,13 +46,9 @@ def pivot_search(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pattern_packing(spark: SparkSession, source: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(read_table(spark, source, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their token ids."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = token_pieces(read_table(spark, source, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
