@@ -33,6 +33,35 @@ BEST_INNER_PRODUCTS_SQL = """
     QUALIFY rank <= 10
 """
 
+# What ``jaccard_groups`` returns, for DuckDB: every pair of documents that has a shingle in common.
+LINKED_GROUPS_SQL = r"""
+    WITH RECURSIVE words AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', a, b, c, d) AS shingle
+        FROM (
+            SELECT doc_id, generate_subscripts(words, 1) AS place,
+                   unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c, unnest(words[4:]) AS d
+            FROM words
+        )
+        WHERE d IS NOT NULL OR place = 1
+    ),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+    ),
+    reached AS (
+        SELECT doc_id, doc_id AS other_id FROM documents
+        UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+    )
+    SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(other_id) AS component_id, count(*) AS n_documents
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
