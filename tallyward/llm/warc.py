@@ -16,6 +16,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ RECORDS = """file string, offset long, length long, sha256 binary, intact boolea
 def write_warc(
     pages: DataFrame, folder: str, date: str, compress: bool = True, file_bytes: int = 2**30, level: int = 6
 ) -> DataFrame:
-    """Write rows of (``page_id``, ``url``, ``html``) as response records into a new folder, and list the files.
+    """Write rows of (``page_id``, ``url``, ``html``) as response records into an empty folder, and list the files.
 
     Each partition writes its own files of about ``file_bytes``. A file gets its name only when it is complete, and a
     task that runs again writes the same files. ``date`` is the time of capture, such as 2024-12-31T00:00:00Z.
@@ -65,6 +66,8 @@ def write_warc(
 
     file_system, path = locate(folder)
     file_system.create_dir(path)
+    if file_system.get_file_info(fs.FileSelector(path)):
+        raise FileExistsError(f"{folder} is not empty.")
     content = (F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary").alias(name) for name in ("url", "html"))
     ordered = pages.select("page_id", *content).sortWithinPartitions("page_id", "url", "html")
     return checkpoint(ordered.mapInArrow(write, "file string, records long, bytes long"))

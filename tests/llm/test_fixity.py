@@ -109,3 +109,10 @@ def test_no_pages_give_an_empty_archive_without_findings(spark, tmp_path):
 
     assert write_warc(frame(spark, PAGES, []), folder, DATE).count() == 0
     assert audit_replicas(spark, {"home": folder, "mirror": folder}).count() == 0
+
+
+def test_an_existing_archive_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "crawl-00000-00000.warc.gz").write_bytes(b"kept")
+
+    with pytest.raises(FileExistsError):
+        write_warc(frame(spark, PAGES, [(1, "http://example.org", "new")]), str(tmp_path), DATE)
