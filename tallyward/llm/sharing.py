@@ -30,6 +30,8 @@ from tallyward.llm.texts import chunk_slices, chunks
 # An entry is 64 bits: the shard, 32 more bits of the hash, and the number of the text in its batch.
 SHARD_BITS, TEXT_BITS = 20, 12
 BATCH_BYTES = SHARD_BYTES = 2**23
+# A batch is named by the monotonically increasing id of its first text.
+PARTITION_OF_BATCH = "int(shiftright(batch, 33))"
 
 
 def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) -> DataFrame:
@@ -44,7 +46,7 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
     shards = max(total // SHARD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shard_bits = min(shards.bit_length(), SHARD_BITS)
     member = f"key {texts.schema['key'].dataType.simpleString()}, size bigint, fingerprint bigint"
-    parcel = f"""shard bigint, batch bigint, tokens binary, holders binary, counts binary,
+    parcel = f"""shard int, batch bigint, tokens binary, holders binary, counts binary,
                  members array<struct<{member}>>, repeats binary"""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +56,12 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
 
     # Answers name a text by its place in a batch. The sort makes a task that runs again form the same batches.
     numbered = texts.sortWithinPartitions("key").withColumn("number", F.monotonically_increasing_id())
-    answers = numbered.mapInArrow(ask, parcel).groupBy("shard").applyInArrow(_count, parcel)
-    return answers.groupBy("batch").applyInArrow(_deal, f"{member}, tokens array<bigint>, counts array<bigint>")
+    # Shards are equally large, so each gets a task, and answers go back to the partition that asked. Hashing would
+    # put several of either into some tasks.
+    parcels = numbered.mapInArrow(ask, parcel).repartitionById(2**shard_bits, "shard")
+    answers = parcels.groupBy("shard").applyInArrow(_count, parcel).withColumn("origin", F.expr(PARTITION_OF_BATCH))
+    batches = answers.repartitionById(2**shard_bits, "origin").groupBy("origin", "batch")
+    return batches.applyInArrow(_deal, f"{member}, tokens array<bigint>, counts array<bigint>")
 
 
 def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bits: int) -> pa.RecordBatch:
@@ -89,7 +95,7 @@ def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bi
     repeated_entries = entries[ranges(runs[repeats], counts[repeats])]
     return pa.record_batch(
         {
-            "shard": shards,
+            "shard": shards.astype(np.int32),
             "batch": np.full(len(shards), batch),
             "tokens": to_blobs((firsts >> TEXT_BITS).astype(np.uint32), bounds),
             "holders": to_blobs(holders, bounds),
