@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import from_lists, to_lists
 from tallyward.llm.sampling import hash_sample
-from tallyward.session import checkpoint
 
 # Distances are floats. Caps are raised by this share, far more than rounding can have cost.
 SLACK = 1e-9
