@@ -18,10 +18,8 @@ def cash_forecast(
 ) -> DataFrame:
     """Each office's expected receipts for the ``days`` from ``first_day`` (today) on, beside what came in.
 
-    The forecast is the chance that money comes in a week, times what such a week typically brings, spread over the
-    weekdays as it usually is. All weeks since the office's first receipt count, each half as much as the one
-    ``half_life_weeks`` later. Weeks are averaged by their square roots, so one large remittance moves the forecast
-    little, and for the same reason its sum over a month tends to run low.
+    The forecast is the office's mean for that weekday over all weeks since its first receipt, those without any money
+    included. A week counts half as much as the one ``half_life_weeks`` later.
     """
     src, first_day = open_sources(spark, source), first_day or today()
     last_day = first_day + timedelta(days=days - 1)
@@ -43,20 +41,12 @@ def cash_forecast(
 
 
 def _weekday_forecasts(daily: DataFrame, first_day: date, decay: float) -> DataFrame:
-    """The ``forecast`` per office and weekday. An office has a row per day at most, so the calendar bounds a window."""
-    office = Window.partitionBy("office_id")
-    history = (
-        daily.where((F.col("day") < first_day) & (F.col("actual") > 0))
-        .withColumn("age", F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7))
-        .withColumn("week_cash", F.sum("actual").over(Window.partitionBy("office_id", "age")).cast("double"))
-    )
-    # A week's weight is shared among its days as its money is.
-    weight = F.pow(F.lit(decay), "age") * F.col("actual") / F.col("week_cash")
-    all_weeks = (1 - F.pow(F.lit(decay), F.max("age").over(office) + 1)) / (1 - decay)
-    typical_week = (F.sum(weight * F.sqrt("week_cash")).over(office) / F.sum(weight).over(office)) ** 2
+    """The ``forecast`` per office and weekday, where each week weighs ``decay`` times as much as the next."""
+    age = F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
+    all_weeks = (1 - F.pow(F.lit(decay), F.max("age").over(Window.partitionBy("office_id")) + 1)) / (1 - decay)
     return (
-        history.where(weight > 0)
-        .withColumn("part", typical_week * weight / all_weeks)
+        daily.where((F.col("day") < first_day) & (F.col("actual") > 0))
         .groupBy("office_id", F.weekday("day").alias("weekday"))
-        .agg(F.round(F.sum("part"), 2).alias("forecast"))
+        .agg(F.sum(F.pow(F.lit(decay), age) * F.col("actual")).alias("weighted"), F.max(age).alias("age"))
+        .select("office_id", "weekday", F.round(F.col("weighted") / all_weeks, 2).alias("forecast"))
     )
