@@ -9,6 +9,8 @@ from tallyward.functions.columns import ColumnLike
 
 SECONDS_PER_DAY = 86_400
 AGE_BUCKETS = ["ar_30", "ar_30_60", "ar_60_90", "ar_90"]
+# A debt is in the first bucket up to the one age, and in the last beyond the other.
+CURRENT_DAYS, OVERDUE_DAYS = 30, 90
 
 
 def today() -> date:
@@ -40,7 +42,8 @@ def age_in_days(day: ColumnLike, as_of: date | None) -> Column:
 
 def age_buckets(days: Column) -> dict[str, Column]:
     """For each receivables bucket, whether an age falls in it. A negative age counts as current."""
-    return dict(zip(AGE_BUCKETS, [days <= 30, days.between(31, 60), days.between(61, 90), days > 90]))
+    middle = [days.between(CURRENT_DAYS + 1, 60), days.between(61, OVERDUE_DAYS)]
+    return dict(zip(AGE_BUCKETS, [days <= CURRENT_DAYS, *middle, days > OVERDUE_DAYS]))
 
 
 def entered_between(start: datetime | None, end: datetime | None) -> Column:

@@ -77,10 +77,14 @@ def with_totals(sums: DataFrame, *measures: str) -> DataFrame:
     return sums.selectExpr("*", *(f"pat_{name} + ins_{name} as total_{name}" for name in measures))
 
 
-def with_aging(sums: DataFrame, as_of: date | None) -> DataFrame:
-    """Repeat total_balance_due in the bucket of actual_date's age. Undated rows are in no bucket."""
+def aged_balances(as_of: date | None) -> dict[str, Column]:
+    """The buckets, of which that of actual_date's age repeats total_balance_due. Undated rows are in no bucket."""
     buckets = age_buckets(age_in_days("actual_date", as_of))
-    return sums.withColumns({name: _share(within, "total_balance_due") for name, within in buckets.items()})
+    return {name: _share(within, "total_balance_due") for name, within in buckets.items()}
+
+
+def with_aging(sums: DataFrame, as_of: date | None) -> DataFrame:
+    return sums.withColumns(aged_balances(as_of))
 
 
 def _share(applies: Column, value: ColumnLike) -> Column:

@@ -45,6 +45,20 @@ def orphaned_keys(children: DataFrame, key: Sequence[str], parents: DataFrame, p
     return _count_by(children, key).join(known, list(key), "left_anti")
 
 
+def reference_counts(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
+    """One row: the children ``checked``, the ``failures`` that no parent holds, and their distinct ``missing_values``.
+
+    Nulls are not checked. Both sides shrink to one row per value before they are joined, so no value is hot.
+    """
+    known = _count_by(parents, [parent_column]).select(parent_column, F.lit(True)).toDF("value", "known")
+    values = _count_by(children, [column]).toDF("value", "row_count")
+    return values.join(known, "value", "left").selectExpr(
+        "coalesce(sum(row_count), 0) as checked",
+        "coalesce(sum(row_count) filter (where known is null), 0) as failures",
+        "count_if(known is null) as missing_values",
+    )
+
+
 def _count_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _with_whole_key(rows, key).groupBy(*key).agg(F.count("*").alias("row_count"))
 

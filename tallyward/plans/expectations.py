@@ -23,6 +23,20 @@ class Expectation:
     test: str
     find_failures: Callable[[DataFrame, Sources], DataFrame]
 
+    def __str__(self) -> str:
+        return f"{self.test} on {self.model}.{self.column}"
+
+
+@dataclass(frozen=True)
+class Relationship(Expectation):
+    """The test that a column's values occur in ``parent_column`` of ``parent``."""
+
+    parent: str
+    parent_column: str
+
+    def __str__(self) -> str:
+        return f"{super().__str__()} to {self.parent}.{self.parent_column}"
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -33,8 +47,12 @@ class Outcome:
     failing_rows: DataFrame
 
     def __str__(self) -> str:
-        expected = self.expectation
-        return f"{expected.test} on {expected.model}.{expected.column}: {self.failures} failures"
+        return f"{self.expectation}: {self.failures} failures"
+
+    def publish(self, view: str) -> None:
+        """Log the outcome, and make what failed a view of this name."""
+        self.failing_rows.createOrReplaceTempView(view)
+        log.log(logging.WARNING if self.failures else logging.INFO, "%s", self)
 
 
 class DataTestFailure(Exception):
@@ -58,11 +76,13 @@ def accepted_values(model: str, column: str, values: Sequence) -> Expectation:
     return Expectation(model, column, "accepted_values", lambda rows, src: unaccepted_values(rows, column, values))
 
 
-def relationships(model: str, column: str, parent: str, parent_column: str) -> Expectation:
+def relationships(model: str, column: str, parent: str, parent_column: str) -> Relationship:
     """Every non-null value must occur in ``parent_column`` of ``parent``, a source table or a model."""
-    return Expectation(
-        model, column, "relationships", lambda rows, src: orphaned_rows(rows, column, src[parent], parent_column)
-    )
+
+    def orphans(rows: DataFrame, src: Sources) -> DataFrame:
+        return orphaned_rows(rows, column, src[parent], parent_column)
+
+    return Relationship(model, column, "relationships", orphans, parent, parent_column)
 
 
 def run_expectations(
@@ -80,8 +100,7 @@ def run_expectations(
     counts = dict(numbered.groupBy("number").count().collect())
     outcomes = [Outcome(expected, counts.get(number, 0), failing[number]) for number, expected in enumerate(relevant)]
     for expected, outcome in zip(relevant, outcomes):
-        outcome.failing_rows.createOrReplaceTempView(f"failing_{expected.model}_{expected.column}_{expected.test}")
-        log.log(logging.WARNING if outcome.failures else logging.INFO, "%s", outcome)
+        outcome.publish(f"failing_{expected.model}_{expected.column}_{expected.test}")
     return outcomes
 
 

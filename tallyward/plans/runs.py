@@ -8,27 +8,15 @@ from pyspark.sql import functions as F
 from tallyward.operators.joins import stack
 from tallyward.plans.declarations import EXPECTATIONS, MODELS, with_models
 from tallyward.plans.expectations import raise_on_failure, run_expectations
-from tallyward.session import output_folder, run_report
-from tallyward.sources import Source, StoredTable, open_sources
+from tallyward.session import run_report
+from tallyward.sources import Source, open_sources
 
 
-def model_run(
-    spark: SparkSession, source: Source, as_of: date | None = None, store: str = "", output: str | None = None
-) -> DataFrame:
-    """Publish all models under their names, replacing those of an earlier run, and report the size of each.
-
-    A model is a view unless it is declared as stored, or it or its layer is in the comma-separated list ``store``. Then
-    it is written as a table below ``output``, which is what its name and the later models read.
-    """
-    src, built, chosen = open_sources(spark, source), {}, set(store.replace(",", " ").split())
-    if unknown := chosen - {name for model in MODELS for name in (model.name, model.layer)}:
-        raise ValueError(f"there is no model or layer named {min(unknown)}")
+def model_run(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """Publish all models as views under their names, replacing those of an earlier run, and report the size of each."""
+    src, built = open_sources(spark, source), {}
     for model in MODELS:
         built[model.name] = model.build(src, as_of, built)
-        if model.stored or chosen & {model.name, model.layer}:
-            table = StoredTable(spark, f"{output_folder(spark, output)}/{model.layer}/{model.name}")
-            table.replace(built[model.name], description=model.description)
-            built[model.name] = table.read()
         model.publish(built[model.name])
     return stack(
         spark.table(model.name).agg(

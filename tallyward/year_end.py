@@ -6,21 +6,32 @@ Everywhere else a date is a parameter, and an as-of date is today unless it is g
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.learning import cash, claims
 from tallyward.models import charges
-from tallyward.plans import runs, tables, views
+from tallyward.operators.joins import stack
+from tallyward.plans import reaging, restatements, runs, tables, views
+from tallyward.plans.deployment import TABLE, VIEW, Deployment, deploy_models
 from tallyward.pricing import schedules
 from tallyward.receivables import history, insurers
 from tallyward.reports import payers
-from tallyward.session import fresh_folder
-from tallyward.sources import Source
+from tallyward.session import fresh_folder, output_folder
+from tallyward.sources import Source, open_sources
 
 BOOKS_OPENED = date(2023, 1, 1)
 SECOND_HALF_YEAR = date(2024, 7, 1)
+NOVEMBER_CLOSE = date(2024, 12, 1)
 LAST_FOUR_WEEKS = date(2024, 12, 4)
 FEE_REVIEW_DAY = date(2024, 12, 15)
 CLOSING_DAY = date(2024, 12, 31)
+AUDIT_DAY = date(2025, 2, 14)
+
+# The staging models are stored while the books are checked, and then the mart and the lines behind it.
+DEPLOYMENTS = (
+    Deployment(layers={"staging": TABLE}, models={"receipt_lines": VIEW}),
+    Deployment(layers={"marts": TABLE}, models={"billing_lines": TABLE}),
+)
 
 
 def charge_data(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +66,27 @@ def model_tables_resume(spark: SparkSession, source: Source, output: str | None
     return tables.model_tables(spark, source, folder, as_of=CLOSING_DAY)
 
 
+def model_deploy(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish the models as of the closing day in both deployments, and report what their names gave after each."""
+    src, folder = open_sources(spark, source), output_folder(spark, output)
+    return stack(
+        deploy_models(src, deployment, folder, CLOSING_DAY).select(F.lit(run).alias("run"), "*").drop("location")
+        for run, deployment in enumerate(DEPLOYMENTS, start=1)
+    )
+
+
+def final_bill_reaging(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store the mart as of the closing day, then move it to the day of the audit."""
+    folder = output or fresh_folder(spark, "final_bill_reaging")
+    tables.store_mart(open_sources(spark, source), folder, CLOSING_DAY)
+    return reaging.final_bill_reaging(spark, folder, AUDIT_DAY)
+
+
+def closed_month_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """What has changed in the months up to November since they were closed."""
+    return restatements.closed_month_restatements(spark, source, cutoff=NOVEMBER_CLOSE, as_of=CLOSING_DAY)
+
+
 def receivable_aging(spark: SparkSession, source: Source) -> DataFrame:
     """What is owed per bill, aged to the closing day."""
     return charges.receivable_aging(spark, source, as_of=CLOSING_DAY)

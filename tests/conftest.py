@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from tallyward.plans.declarations import MODELS
 from tallyward.session import open_session
+from tallyward.sources.catalog import release_name
 from tests.support.messy import messy_tables
 from tests.support.tables import Tables, write_tables
 
@@ -48,3 +50,10 @@ def folder_of(spark, tmp_path_factory) -> Callable[[Tables], str]:
 @pytest.fixture(scope="session")
 def messy(folder_of) -> str:
     return folder_of(messy_tables(seed=1))
+
+
+@pytest.fixture
+def nothing_published(spark) -> None:
+    """Frees the models' names of the views and tables that other tests have left in the shared session."""
+    for model in MODELS:
+        release_name(spark, model.name)

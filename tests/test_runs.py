@@ -14,6 +14,8 @@ from tallyward.year_end import CLOSING_DAY
 from tests.support.clinic import Clinic
 from tests.support.compare import assert_matches_definition, bag
 
+pytestmark = pytest.mark.usefixtures("nothing_published")
+
 
 def clean_clinic() -> Clinic:
     return Clinic().bill(1).line().payer().receipt(1, paid_by="P", patient_id=1, amount=100).applied(100)
@@ -61,14 +63,6 @@ def test_a_single_model_is_published_whole_and_its_failures_are_logged(spark, wi
     assert "unique on receipt_lines.receipt_id: 1 failures" in caplog.text
 
 
-def test_models_are_tables_by_name_or_layer_and_views_otherwise(spark, folder_of, tmp_path):
-    runs.model_run(spark, folder_of(clean_clinic().tables), store="receipt_lines,marts", output=str(tmp_path))
-
-    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["final_bill", "receipt_lines"]
-    assert any("staging/receipt_lines" in name for name in spark.table("receipt_data").inputFiles())
-    assert bag(spark.table("final_bill").select("row_type")) == {("C",): 1, ("R",): 1}
-
-
 def test_the_parent_of_a_relationship_can_be_a_model(spark, folder_of):
     clinic = Clinic().receipt(1, paid_by="P", patient_id=1).receipt(2, paid_by="P", patient_id=404)
     tables = with_models(Sources.from_folder(spark, folder_of(clinic.tables)))
