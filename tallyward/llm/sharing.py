@@ -4,13 +4,19 @@ A corpus has about as many shingles as words, too many to give each a row. So th
 a batch of texts sends every shard of the hash space the hashes it has there, once each; the shard adds them up and
 answers with the few that repeat; and the batch deals the answers out to its texts. However common a hash is, it
 costs its shard one entry per batch.
+
+Batches and shards both grow in number with the corpus, which would leave each parcel next to nothing. So a batch writes
+to a bounded number of shards. A shard that is then too large for a task is counted in parts, by way of relays: each
+merges the parcels of some of the batches, sends every part one parcel, and passes the answers back.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import (
@@ -26,14 +32,36 @@ from tallyward.llm.arrays import (
     to_structs,
 )
 from tallyward.llm.texts import chunk_slices, chunks
+from tallyward.session import checkpoint
 
-# An entry is 64 bits: the shard, 32 more bits of the hash, and the number of the text in its batch.
-SHARD_BITS, TEXT_BITS = 20, 12
-BATCH_BYTES = SHARD_BYTES = 2**23
+# An entry is 64 bits: the shard and its part, 32 more bits of the hash, and the number of the text in its batch.
+TASK_BITS, TEXT_BITS = 20, 12
+SHARD_BITS = 12
+BATCH_BYTES = TASK_BYTES = 2**23
 # A batch is named by the monotonically increasing id of its first text.
 PARTITION_OF_BATCH = "int(shiftright(batch, 33))"
 
 
+class Routing(NamedTuple):
+    """How many bits of a token name its shard, and how many its part of that shard."""
+
+    shard_bits: int
+    part_bits: int
+
+    @property
+    def tasks(self) -> int:
+        return 2 ** (self.shard_bits + self.part_bits)
+
+    @property
+    def sent_bits(self) -> int:
+        """The bits of a token that a parcel must hold, as its shard tells the others."""
+        return 32 + self.part_bits
+
+    @property
+    def sent_type(self) -> type:
+        return np.uint64 if self.part_bits else np.uint32
+
+
 def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """For each row of (``key``, ``text``), what it shares of the hashes that ``hashes_of`` gives for its text.
 
@@ -43,8 +71,9 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
     """
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(total // SHARD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shard_bits = min(shards.bit_length(), SHARD_BITS)
+    tasks = max(total // TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task_bits = min(tasks.bit_length(), TASK_BITS)
+    routing = Routing(min(task_bits, SHARD_BITS), max(task_bits - SHARD_BITS, 0))
     member = f"key {texts.schema['key'].dataType.simpleString()}, size bigint, fingerprint bigint"
     parcel = f"""shard int, batch bigint, tokens binary, holders binary, counts binary,
                  members array<struct<{member}>>, repeats binary"""
@@ -52,19 +81,39 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for part in chunk_slices(rows["text"], BATCH_BYTES, 2**TEXT_BITS):
-                yield _ask(rows[part], hashes_of, shard_bits)
+                yield _ask(rows[part], hashes_of, routing)
 
     # Answers name a text by its place in a batch. The sort makes a task that runs again form the same batches.
     numbered = texts.sortWithinPartitions("key").withColumn("number", F.monotonically_increasing_id())
+    parcels = numbered.mapInArrow(ask, parcel)
     # Shards are equally large, so each gets a task, and answers go back to the partition that asked. Hashing would
     # put several of either into some tasks.
-    parcels = numbered.mapInArrow(ask, parcel).repartitionById(2**shard_bits, "shard")
-    answers = parcels.groupBy("shard").applyInArrow(_count, parcel).withColumn("origin", F.expr(PARTITION_OF_BATCH))
-    batches = answers.repartitionById(2**shard_bits, "origin").groupBy("origin", "batch")
-    return batches.applyInArrow(_deal, f"{member}, tokens array<bigint>, counts array<bigint>")
+    if routing.part_bits:
+        answers = _count_in_parts(parcels, routing)
+    else:
+        answers = parcels.repartitionById(routing.tasks, "shard").groupBy("shard").applyInArrow(_count, parcel)
+    returned = answers.withColumn("origin", F.expr(PARTITION_OF_BATCH)).repartitionById(routing.tasks, "origin")
+    return returned.groupBy("origin", "batch").applyInArrow(
+        lambda batch: _deal(batch, routing), f"{member}, tokens array<bigint>, counts array<bigint>"
+    )
+
+
+def _count_in_parts(parcels: DataFrame, routing: Routing) -> DataFrame:
+    """What ``_count`` makes of the parcels, where a shard has as many relays as parts, each with a task of its own."""
+    parts = 2**routing.part_bits
+    relay = F.expr(f"int(shard * {parts} + pmod(xxhash64(batch), {parts}))")
+    parcels, tally = checkpoint(parcels.withColumn("relay", relay)), "relay int, part int, tokens binary, counts binary"
+
+    def by(rows: DataFrame, task: str) -> GroupedData:
+        return rows.repartitionById(routing.tasks, task).groupBy(task)
 
+    tallies = by(parcels, "relay").applyInArrow(lambda relayed: _tally(relayed, routing), tally)
+    totals = by(tallies, "part").applyInArrow(_add_tallies, tally)
+    relays = by(parcels, "relay").cogroup(by(totals, "relay"))
+    return relays.applyInArrow(lambda relayed, found: _pass_back(relayed, found, routing), parcels.schema)
 
-def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bits: int) -> pa.RecordBatch:
+
+def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], routing: Routing) -> pa.RecordBatch:
     """A batch's parcels. A token's holder is the text that has it or, if it repeats in the batch, minus its count.
 
     One parcel also carries what the batch needs to read the answers: its members, and the entries of those repeats.
@@ -73,7 +122,7 @@ def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bi
     for chunk in chunks(rows["text"]):
         hashes, bounds = hashes_of(chunk)
         numbers = (owners(bounds) + len(sizes)).view(np.uint64)
-        entries.append((hashes & 2 ** (32 + shard_bits) - 1) << TEXT_BITS | numbers)
+        entries.append((hashes & routing.tasks * 2**32 - 1) << TEXT_BITS | numbers)
         sizes.extend(np.diff(bounds).tolist())
         fingerprints.append(item_sums(hashes, bounds).view(np.int64))
     entries = np.concatenate(entries)
@@ -87,8 +136,8 @@ def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bi
 
     members = to_structs(key=rows["key"], size=np.array(sizes), fingerprint=np.concatenate(fingerprints))
     batch = rows["number"][0].as_py()
-    carrier = hash((batch, len(rows))) % 2**shard_bits
-    token_shards = (firsts >> 32 + TEXT_BITS).view(np.int64)
+    carrier = hash((batch, len(rows))) % 2**routing.shard_bits
+    token_shards = (firsts >> routing.sent_bits + TEXT_BITS).view(np.int64)
     shards = np.union1d(token_shards[run_bounds(token_shards)[:-1]], [carrier])
     bounds = np.append(np.searchsorted(token_shards, shards), len(firsts))
     carried = bounds_of(shards == carrier)
@@ -97,7 +146,7 @@ def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bi
         {
             "shard": shards.astype(np.int32),
             "batch": np.full(len(shards), batch),
-            "tokens": to_blobs((firsts >> TEXT_BITS).astype(np.uint32), bounds),
+            "tokens": to_blobs((firsts >> TEXT_BITS & 2**routing.sent_bits - 1).astype(routing.sent_type), bounds),
             "holders": to_blobs(holders, bounds),
             "counts": pa.nulls(len(shards), pa.binary()),
             "members": to_lists(members, carried * len(members)),
@@ -108,31 +157,89 @@ def _ask(rows: pa.RecordBatch, hashes_of: Callable[[pa.Array], Ragged], shard_bi
 
 def _count(parcels: pa.Table) -> pa.Table:
     """A shard's parcels, left with the tokens that occur more than once, and given their counts."""
-    tokens, bounds = from_blobs(parcels["tokens"].combine_chunks(), np.uint32)
-    holders, _ = from_blobs(parcels["holders"].combine_chunks(), np.int16)
+    tokens, bounds = _unpacked(parcels, "tokens", np.uint32)
+    holders, _ = _unpacked(parcels, "holders", np.int16)
+    return _only_shared(parcels, bounds, _totals(tokens, np.maximum(-holders, 1)), tokens=tokens, holders=holders)
+
+
+def _tally(parcels: pa.Table, routing: Routing) -> pa.Table:
+    """A relay's distinct tokens with how often its batches have them, in one row for each part."""
+    tokens, _ = _whole_tokens(parcels, routing)
+    holders, _ = _unpacked(parcels, "holders", np.int16)
+    order = np.argsort(tokens)
+    runs = run_bounds(tokens[order])
+    distinct, counts = tokens[order[runs[:-1]]], item_sums(np.maximum(-holders, 1)[order], runs)
+    bounds = run_bounds(distinct >> 32)
+    return pa.table(
+        {
+            "relay": pa.repeat(parcels["relay"][0], len(bounds) - 1),
+            "part": (distinct[bounds[:-1]] >> 32).astype(np.int32),
+            "tokens": to_blobs(distinct.astype(np.uint32), bounds),
+            "counts": to_blobs(_saturated(counts), bounds),
+        }
+    )
+
+
+def _add_tallies(tallies: pa.Table) -> pa.Table:
+    """A part's tallies, left with the tokens that occur more than once, and given their counts in the corpus."""
+    tokens, bounds = _unpacked(tallies, "tokens", np.uint32)
+    counts, _ = _unpacked(tallies, "counts", np.uint32)
+    return _only_shared(tallies, bounds, _totals(tokens, counts), tokens=tokens)
+
+
+def _pass_back(parcels: pa.Table, totals: pa.Table, routing: Routing) -> pa.Table:
+    """A relay's parcels, left with the tokens that the parts have answered, and given their counts."""
+    tokens, bounds = _whole_tokens(parcels, routing)
+    holders, _ = _unpacked(parcels, "holders", np.int16)
+    counts = np.zeros(len(tokens), np.uint32)
+    if len(totals):
+        low_bits, part_bounds = _unpacked(totals, "tokens", np.uint32)
+        answered = totals["part"].to_numpy().astype(np.uint64)[owners(part_bounds)] << 32 | low_bits
+        places = pc.index_in(tokens, pa.array(answered)).fill_null(len(answered)).to_numpy()
+        counts = np.append(_unpacked(totals, "counts", np.uint32)[0], np.uint32(0))[places]
+    return _only_shared(parcels, bounds, counts, tokens=tokens & 2**routing.sent_bits - 1, holders=holders)
+
+
+def _totals(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each 32-bit token, the sum of the counts of all that equal it."""
     ordered = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
     order, runs = ordered.astype(np.uint32), run_bounds(ordered >> 32)
-    totals = item_sums(np.maximum(-holders, 1)[order], runs)
-    counts = np.empty(len(tokens), np.uint32)
-    counts[order] = np.repeat(np.minimum(totals, 2**32 - 1).astype(np.uint32), np.diff(runs))
+    totals = np.empty(len(tokens), np.uint32)
+    totals[order] = np.repeat(_saturated(item_sums(counts[order], runs)), np.diff(runs))
+    return totals
 
+
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, 2**32 - 1).astype(np.uint32)
+
+
+def _only_shared(parcels: pa.Table, bounds: np.ndarray, counts: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """The parcels with ``counts`` and the other packed columns, less the entries that are counted under twice."""
     shared = np.flatnonzero(counts > 1)
-    for name, values in {"tokens": tokens, "holders": holders, "counts": counts}.items():
+    for name, values in (columns | {"counts": counts}).items():
         blobs = to_blobs(values[shared], np.searchsorted(shared, bounds)).cast(parcels[name].type)
         parcels = parcels.set_column(parcels.column_names.index(name), name, blobs)
     return parcels
 
 
-def _deal(parcels: pa.Table) -> pa.Table:
+def _unpacked(parcels: pa.Table, name: str, dtype: type) -> Ragged:
+    return from_blobs(parcels[name].combine_chunks(), dtype)
+
+
+def _whole_tokens(parcels: pa.Table, routing: Routing) -> Ragged:
+    sent, bounds = _unpacked(parcels, "tokens", routing.sent_type)
+    return np.repeat(parcels["shard"].to_numpy().astype(np.uint64), np.diff(bounds)) << routing.sent_bits | sent, bounds
+
+
+def _deal(parcels: pa.Table, routing: Routing) -> pa.Table:
     """A batch's members with their shared tokens."""
     parcels = parcels.sort_by("shard")
-    low_bits, bounds = from_blobs(parcels["tokens"].combine_chunks(), np.uint32)
-    holders, _ = from_blobs(parcels["holders"].combine_chunks(), np.int16)
-    totals, _ = from_blobs(parcels["counts"].combine_chunks(), np.uint32)
-    repeats, _ = from_blobs(parcels["repeats"].combine_chunks(), np.uint64)
+    answered, _ = _whole_tokens(parcels, routing)
+    holders, _ = _unpacked(parcels, "holders", np.int16)
+    totals, _ = _unpacked(parcels, "counts", np.uint32)
+    repeats, _ = _unpacked(parcels, "repeats", np.uint64)
     members = pa.Table.from_struct_array(parcels["members"].combine_chunks().flatten())
 
-    answered = np.repeat(parcels["shard"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | low_bits
     single = holders >= 0
     entries = np.sort(np.concatenate([answered[single] << TEXT_BITS | holders[single].astype(np.uint64), repeats]))
     tokens, texts = entries >> TEXT_BITS, (entries & 2**TEXT_BITS - 1).astype(np.uint16)
