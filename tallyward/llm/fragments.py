@@ -17,14 +17,17 @@ from tallyward.llm.texts import LOW_BYTES, chunk_slices, eight_bytes
 
 NO_WINDOW = 2**64 - 1
 FRAGMENTS_PER_BATCH = 8192
+# The name of an anchor is this byte, which UTF-8 never uses, and a number in digits of seven bits.
+NAME_MARK = 0xFF
 
 
 class Fragments(NamedTuple):
-    """Where fragments lie in the bytes of some texts, and the hashes of their anchors."""
+    """Where fragments lie in the bytes of some texts, the hashes of their anchors, and where those start."""
 
     starts: np.ndarray
     ends: np.ndarray
     anchors: np.ndarray
+    anchor_starts: np.ndarray
 
 
 def anchor_hashes(texts: pa.Array, length: int, reach: int) -> Ragged:
@@ -48,7 +51,7 @@ def cut_fragments(stretches: DataFrame, length: int, reach: int) -> DataFrame:
                 tokens, _ = from_lists(rows["tokens"])
                 wanted = wanted[np.isin(fragments.anchors.astype(np.uint32), tokens.astype(np.uint32))]
             for first in range(0, len(wanted), FRAGMENTS_PER_BATCH):
-                starts, ends, anchors = (field[wanted[first : first + FRAGMENTS_PER_BATCH]] for field in fragments)
+                starts, ends, anchors, _ = (field[wanted[first : first + FRAGMENTS_PER_BATCH]] for field in fragments)
                 row = np.searchsorted(bounds, starts, side="right") - 1
                 yield pa.record_batch(
                     {
@@ -87,4 +90,23 @@ def find_fragments(data: np.ndarray, bounds: np.ndarray, length: int, reach: int
     anchors = np.zeros(len(starts), np.uint64)
     for done in range(0, anchor_bytes, 8):
         anchors = mix(anchors + (eights[positions + done] & LOW_BYTES[min(anchor_bytes - done, 8)]))
-    return Fragments(starts, ends, anchors)
+    return Fragments(starts, ends, anchors, positions)
+
+
+def name_anchors(data: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Fragments with a short name in place of each anchor: their bytes, their bounds, and the length of a window.
+
+    Every window holds its whole anchor, and so one mark. Windows thus start where they did, and are equal just if they
+    were. Fragments stay as they are if they have the mark among their own bytes, or anchors no longer than a name.
+    """
+    count, anchor_bytes = len(bounds) - 1, length - reach + 1
+    digits = (count.bit_length() + 6) // 7
+    saved = anchor_bytes - digits - 1
+    if saved <= 0 or NAME_MARK in data:
+        return data, bounds, length
+    places = find_fragments(data, bounds, length, reach).anchor_starts[:, None] + np.arange(anchor_bytes)
+    numbers = to_blobs(data[places.ravel()], anchor_bytes * np.arange(count + 1)).dictionary_encode().indices.to_numpy()
+    named = data.copy()
+    named[places[:, 0]] = NAME_MARK
+    named[places[:, 1 : digits + 1]] = numbers[:, None] >> 7 * np.arange(digits) & 127
+    return np.delete(named, places[:, digits + 1 :].ravel()), bounds - saved * np.arange(count + 1), length - saved

@@ -4,7 +4,8 @@ Sorted suffixes show the repeats: a window of bytes stands elsewhere too if its
 with a neighbour. One suffix order for a whole corpus would take as many passes as the longest text has bytes. So the
 texts are cut into short fragments, and those that can have a window in common meet in one bucket, whose suffixes a
 task sorts column by column. Before that, fragments whose anchor is unique are dropped, since they can repeat nothing,
-and equal fragments shrink to one with a count.
+and equal fragments shrink to one with a count. Sorting costs the square of a fragment's length, so within a bucket a
+short name stands for each anchor.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyward.llm.arrays import from_blobs, true_runs
 from tallyward.llm.bwt import build_transform, longest_matches
 from tallyward.llm.documents import keyed_texts
-from tallyward.llm.fragments import anchor_hashes, cut_fragments
+from tallyward.llm.fragments import anchor_hashes, cut_fragments, name_anchors
 from tallyward.llm.sharing import shared_hashes
 from tallyward.llm.storage import scratch_folder
 from tallyward.operators.joins import join_parent, stack
@@ -74,7 +75,8 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_fragments: int) -> Dat
         crowded = (F.col("variants") > bucket_fragments) & F.lit(reach > 1)
         sizes = dict(rivals.groupBy(crowded).count().collect())
         buckets = sizes.get(False, 0) // bucket_fragments + 1
-        spans += [copied.select("text_hash", "start", "end"), _sort_suffixes(rivals.where(~crowded), length, buckets)]
+        spans.append(copied.select("text_hash", "start", "end"))
+        spans.append(_sort_suffixes(rivals.where(~crowded), length, reach, buckets))
         if True not in sizes:
             return stack(spans).where("text_hash is not null")
         stretches, reach = rivals.where(crowded), max(reach // 4, 1)
@@ -94,14 +96,14 @@ def _rivals(fragments: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def _sort_suffixes(fragments: DataFrame, length: int, buckets: int) -> DataFrame:
+def _sort_suffixes(fragments: DataFrame, length: int, reach: int, buckets: int) -> DataFrame:
     shared = shared_folder(fragments.sparkSession)
 
     def repeated(bucket: pa.Table) -> pa.Table:
-        data, bounds = from_blobs(bucket["text"].combine_chunks())
+        data, bounds, window = name_anchors(*from_blobs(bucket["text"].combine_chunks()), length, reach)
         with scratch_folder(shared) as folder:
-            transform = build_transform(data, bounds, length, folder)
-        firsts, ends = true_runs(longest_matches(transform, bounds) >= length)
+            transform = build_transform(data, bounds, window, folder)
+        firsts, ends = true_runs(longest_matches(transform, bounds) >= window)
         row = np.searchsorted(bounds, firsts, side="right") - 1
         shift = bucket["start"].to_numpy()[row] - bounds[row]
         return pa.table(

@@ -1,12 +1,13 @@
 import os
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pytest
 
 from tallyward.llm.arrays import from_blobs
 from tallyward.llm.bwt import build_transform, suffix_rows
+from tallyward.llm.fragments import find_fragments, name_anchors
 from tallyward.llm.repeats import remove_repeats
 from tallyward.llm.storage import scratch_folder
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -48,6 +49,22 @@ def test_the_transform_equals_sorted_suffixes(dice, tmp_path, cap, buffer_entrie
     assert not any(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("alphabet, length, shrinks", [(b"\0\1", 12, True), (b"ab", 3, False), (b"\0\xff", 12, False)])
+def test_named_anchors_leave_the_same_windows_equal(dice, alphabet, length, shrinks):
+    def first_equal_windows(data, bounds, length):
+        starts, seen = [at for low, high in pairwise(bounds) for at in range(low, high - length + 1)], {}
+        return [seen.setdefault(data[at : at + length].tobytes(), number) for number, at in enumerate(starts)]
+
+    text, reach = bytes(dice.choices(alphabet, k=4000)), length // 4 + 1
+    cuts = find_fragments(*from_blobs(pa.array([text])), length, reach)
+    fragments = from_blobs(pa.array([text[start:end] for start, end in zip(cuts.starts, cuts.ends)]))
+
+    named = name_anchors(*fragments, length, reach)
+
+    assert first_equal_windows(*named) == first_equal_windows(*fragments, length)
+    assert (named[-1] < length) == shrinks
+
+
 def test_repeats_of_200_bytes_equal_brute_force(spark, dice):
     exact, short, passage = "".join(dice.choices("ab", k=200)), "".join(dice.choices("cd", k=199)), prose(dice, 90)
     texts = [prose(dice, 100), prose(dice, 100), f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4"]
