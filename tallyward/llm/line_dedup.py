@@ -1,9 +1,9 @@
 """Deleting runs of lines that stood earlier in the corpus, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every few consecutive lines are hashed, and of each window of such hashes the least is a fingerprint. Any two equal runs
-that are long enough to hold a window have a fingerprint at the same place. The positions of a fingerprint that occurs
-twice are extended in both directions to runs of the least length, and each is matched with the earliest position that
-extends alike. So a common passage costs one match per occurrence, not per pair. Only DataFrame functions are used.
+A window is a few consecutive lines, or fewer that have many words. The least line hash of each window is a fingerprint,
+so any two equal runs that hold a window have a fingerprint at the same place. The positions of a fingerprint that
+occurs twice are extended in both directions to windows, and each is matched with the earliest position that extends
+alike. So a common passage costs one match per occurrence, not per pair. Only DataFrame functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,24 +15,26 @@ from tallyward.session import checkpoint
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, report: str = "removed_lines"
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, report: str = "removed_lines"
 ) -> DataFrame:
-    """Delete from ``text`` each line that lies in a run of ``min_lines`` lines that also begins at an earlier place.
+    """Delete from ``text`` each line that lies in a long run of lines that also begins at an earlier place.
+
+    A run is long if it has ``min_lines`` lines or ``min_words`` words. So a repeated paragraph goes even if it is one
+    line, while a heading or a short sentence that recurs by chance stays.
 
     Places are ordered by id (null last), then by a hash of the text, then by line, so a run may also repeat within its
     own document, and the first occurrence of every line stays. Lines end at line feeds and must be exactly equal. Blank
-    lines are skipped in matching, and go only if they lie inside a deleted run. ``gram_lines`` lines make one hash;
-    this affects speed, never the result.
+    lines are skipped in matching, and go only if they lie inside a deleted run.
 
     Every row is returned with all its columns, and under the name ``report`` the numbers, from 0, of its deleted lines.
     A null text stays null, and a text that loses all lines is empty. Rows equal in id and text are one document
     delivered twice, and get the same result. No rows give no rows.
     """
-    if not 1 <= gram_lines <= min_lines:
-        raise ValueError("gram_lines must be from 1 to min_lines.")
-    positions = checkpoint(_fingerprints(docs, min_lines, gram_lines))
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("A run has at least one line and one word.")
+    positions = checkpoint(_fingerprints(docs, min_lines, min_words))
     recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = checkpoint(_extend(join_parent(positions, recurring, ["fingerprint"], "left_semi"), min_lines, gram_lines))
+    runs = checkpoint(_extend(join_parent(positions, recurring, ["fingerprint"], "left_semi"), min_lines, min_words))
     earliest = runs.groupBy("fingerprint", "run").agg(F.min("place").alias("earliest"))
     deleted = (
         join_parent(runs, earliest, ["fingerprint", "run"], "inner", where="earliest < place")
@@ -53,48 +55,60 @@ def remove_repeated_lines(
     return rows.select(document.alias("document")).select("document.*")
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """The selected positions: ``key``, ``fingerprint``, and the ``numbers`` and ``hashes`` of the lines around it."""
-    window = min_lines - gram_lines + 1
-
-    def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The selected lines: ``key``, ``fingerprint``, and ``numbers``, ``hashes`` and ``words`` of the lines around."""
 
-    def gram(_: Column, at: Column) -> Column:
-        return F.xxhash64(*(F.get("lines", at + step)["hash"] for step in range(gram_lines)))
+    def measured(line: Column, number: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
 
-    def rightmost_least(_: Column, at: Column) -> Column:
-        offers = (F.struct(F.get("grams", at + step).alias("gram"), (-at - step).alias("at")) for step in range(window))
-        return -F.array_min(F.array(*offers))["at"]
+    def minima(_: Column, at: Column) -> Column:
+        """Where the rightmost least hash lies in each window that begins here."""
+        run = [F.get("lines", at + step) for step in range(min_lines)]
+        words = [line["words"] for line in run]
+        offers = [F.struct(line["hash"].alias("hash"), (-at - step).alias("at")) for step, line in enumerate(run)]
+        return F.array(
+            *(
+                F.when(_is_window(words[:length], min_lines, min_words), -F.array_min(F.array(*offers[:length]))["at"])
+                for length in range(1, min_lines + 1)
+            )
+        )
 
     def position(at: Column) -> Column:
-        around = [F.get("lines", at + step) for step in range(1 - window, min_lines)]
+        around = [F.get("lines", at + step) for step in range(1 - min_lines, min_lines)]
         return F.struct(
-            F.get("grams", at).alias("fingerprint"),
+            F.get("lines", at)["hash"].alias("fingerprint"),
             F.array(*(line["number"] for line in around)).alias("numbers"),
             F.array(*(line["hash"] for line in around)).alias("hashes"),
+            F.array(*(line["words"] for line in around)).alias("words"),
         )
 
-    windows = F.slice("grams", 1, F.greatest(F.size("lines") - min_lines + 1, F.lit(0)))
-    return (
-        docs.select(document_key(), F.array_compact(F.transform(F.split("text", "\n"), hashed)).alias("lines"))
-        .withColumn("grams", F.transform("lines", gram))
-        .select("key", F.inline(F.transform(F.array_distinct(F.transform(windows, rightmost_least)), position)))
-    )
+    lines = F.filter(F.transform(F.split("text", "\n"), measured), lambda line: line["words"] > 0)
+    selected = F.array_compact(F.array_distinct(F.flatten(F.transform("lines", minima))))
+    return docs.select(document_key(), lines.alias("lines")).select("key", F.inline(F.transform(selected, position)))
+
 
+def _extend(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Each way to extend a position backwards and forwards to a window in which its hash is the least."""
 
-def _extend(positions: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
-    """Each way to extend a position to ``min_lines`` lines, from all backwards to all forwards."""
-    ways = (
-        F.struct(
-            F.xxhash64(F.slice("hashes", first + 1, min_lines)).alias("run"),
+    def way(first: int, last: int) -> Column:
+        hashes = F.slice("hashes", first + 1, last - first + 1)
+        words = [F.get("words", at) for at in range(first, last + 1)]
+        return F.struct(
+            (_is_window(words, min_lines, min_words) & (F.array_min(hashes) == F.col("fingerprint"))).alias("fits"),
+            F.xxhash64(hashes).alias("run"),
             F.get("numbers", first).alias("first_line"),
-            F.get("numbers", first + min_lines - 1).alias("last_line"),
+            F.get("numbers", last).alias("last_line"),
         )
-        for first in range(min_lines - gram_lines + 1)
-    )
+
+    ways = (way(first, last) for first in range(min_lines) for last in range(min_lines - 1, first + min_lines))
     return (
         positions.select("key", "fingerprint", F.inline(F.array(*ways)))
-        .where("first_line is not null and last_line is not null")
+        .where("fits")
         .select("fingerprint", "run", F.struct("key", "first_line").alias("place"), "last_line")
     )
+
+
+def _is_window(words: list[Column], min_lines: int, min_words: int) -> Column:
+    """Whether consecutive lines with so many words are a long run. Null if one of them lies outside the text."""
+    return sum(words) >= (min_words if len(words) < min_lines else 0)

@@ -112,8 +112,9 @@ def perplexity_rules(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Every text without the runs of three or more lines that stood earlier, and the numbers of those lines."""
-    return remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"), min_lines=3)
+    """Every text without the runs of three lines or fifty words that stood earlier, and the numbers of those lines."""
+    texts = read_table(spark, source, "documents").select("doc_id", "text")
+    return remove_repeated_lines(texts, min_lines=3, min_words=50)
 
 
 def crf_quality(spark: SparkSession, source: str) -> DataFrame:

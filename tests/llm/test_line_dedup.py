@@ -1,38 +1,50 @@
 import pytest
 
 from tallyward.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import ODD_TEXTS, documents, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
-def brute_force(texts, min_lines):
+def brute_force(texts, min_lines, min_words):
     """The deleted line numbers and the rest of each text, for texts in order."""
     seen = set()
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
-        for at in range(len(numbers) - min_lines + 1):
-            run = tuple(lines[number] for number in numbers[at : at + min_lines])
-            if run in seen:
-                gone |= set(range(numbers[at], numbers[at + min_lines - 1] + 1))
-            seen.add(run)
+        for length in range(1, min_lines + 1):
+            for at in range(len(numbers) - length + 1):
+                run = tuple(lines[number] for number in numbers[at : at + length])
+                if run in seen and (length == min_lines or len(words_of(" ".join(run))) >= min_words):
+                    gone |= set(range(numbers[at], numbers[at + length - 1] + 1))
+                seen.add(run)
         yield sorted(gone), text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
 
 
-@pytest.mark.parametrize(("min_lines", "gram_lines"), [(3, 2), (5, 2), (1, 1)])
-def test_deleted_lines_equal_brute_force(spark, dice, min_lines, gram_lines):
+@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (5, 50), (1, 50), (3, 4), (5, 6)])
+def test_deleted_lines_equal_brute_force(spark, dice, min_lines, min_words):
     texts = ["\n".join(dice.choices(["a", "b", "c", "a ", "", " \r"], k=dice.randrange(25))) for _ in range(60)]
+    wordy = ["", *(prose(dice, words) for words in [1, 1, 2, 2, 3, 4, 7] * 2)]
+    texts += ["\n".join(dice.choices(wordy, k=dice.randrange(12))) for _ in range(60)]
     texts += [*ODD_TEXTS, texts[3], "\n".join(f"line {number % 30_000}" for number in range(40_000)), texts[5]]
     ids = [*range(len(texts) - 1), None]
     rows = [*zip(ids, texts), (2, texts[2])]
     docs = documents(spark, rows[::-1])
 
-    result = remove_repeated_lines(docs, min_lines, gram_lines).collect()
+    result = remove_repeated_lines(docs, min_lines, min_words).collect()
 
-    expected = dict(zip(ids, brute_force(texts, min_lines)))
+    expected = dict(zip(ids, brute_force(texts, min_lines, min_words)))
     assert len(result) == len(rows) and list(result[0].asDict()) == [*docs.columns, "removed_lines"]
     assert all((row.removed_lines, row.text) == expected[row.doc_id] and row.lines == "lines" for row in result)
 
 
+def test_a_repeated_passage_goes_from_fifty_words_on_however_few_its_lines(spark, dice):
+    passages = [prose(dice, 50, 50), prose(dice, 50, 25), prose(dice, 49, 49), prose(dice, 49, 25)]
+    rows = [(at, f"before {at}\n{passage}\nafter {at}") for at, passage in enumerate(passages * 2)]
+
+    result = sorted(remove_repeated_lines(documents(spark, rows)).collect())
+
+    assert [row.removed_lines for row in result] == [[], [], [], [], [1], [1, 2], [], []]
+
+
 def test_of_two_texts_under_one_id_exactly_one_keeps_the_run(spark):
     result = remove_repeated_lines(documents(spark, [(1, "a\nb\nc\nx"), (1, "a\nb\nc\ny")]), report="lines").collect()
 
