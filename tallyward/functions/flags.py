@@ -47,9 +47,14 @@ def moves_money() -> Column:
     return F.expr("payment_type <> 'A'")
 
 
+def category_number() -> Column:
+    """A payer line's insurance category as 1 or 2, and null if it is neither."""
+    return F.expr("case ins_category when 'I' then 1 when 'P' then 2 end")
+
+
 def payer_class() -> Column:
-    """A payer line's insurance category in the terms that bill lines use for their responsible party."""
-    return F.expr("case ins_category when 'I' then 'CI' when 'P' then 'PI' else 'P' end")
+    """A payer line's ``category_number`` in the terms that bill lines use for their responsible party."""
+    return F.expr("case category_number when 1 then 'CI' when 2 then 'PI' else 'P' end")
 
 
 def reported_day() -> Column:

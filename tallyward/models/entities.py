@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.functions.flags import category_number, is_adjustment_bill
 from tallyward.functions.money import total
 from tallyward.models.masters import with_code
 from tallyward.operators.copies import collapse_copies
@@ -18,9 +19,10 @@ LINE_TEXTS = ("form_flag", "billing_id", "resp_party_type")
 def bills(src: Sources, where: Column | None = None) -> DataFrame:
     """The distinct bills that meet ``where``, with their ``bill_copies``.
 
-    Their creator and entry time get the prefix ``bill_``, since lines have columns of the same names.
+    Their creator and entry time get the prefix ``bill_``, since lines have columns of the same names. Reading
+    ``is_adjustment`` in place of the text flag lets copies be found by hashing, with no sort.
     """
-    headers = _filtered(src["billing_header"], where)
+    headers = _filtered(src["billing_header"], where).withColumn("is_adjustment", is_adjustment_bill())
     renamed = headers.withColumnsRenamed({name: f"bill_{name}" for name in ("createdby_id", "created_date")})
     return collapse_copies(renamed, BILL_KEY, "bill_copies")
 
@@ -35,8 +37,12 @@ def bill_lines(src: Sources, where: Column | None = None, texts: Sequence[str] =
 
 
 def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
-    """The distinct payer lines that meet ``where``, with their ``payer_copies``."""
-    return collapse_copies(_filtered(src["billing_subdetail"], where), PAYER_KEY, "payer_copies")
+    """The distinct payer lines that meet ``where``, with their ``payer_copies``.
+
+    Their one text column becomes ``category_number``, so that copies are found by hashing, with no sort.
+    """
+    payers = _filtered(src["billing_subdetail"], where).withColumn("category_number", category_number())
+    return collapse_copies(payers.drop("ins_category"), PAYER_KEY, "payer_copies")
 
 
 def coded_lines(src: Sources, where: Column | None = None, texts: Sequence[str] = ()) -> DataFrame:

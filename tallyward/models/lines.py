@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import utc_day
-from tallyward.functions.flags import reported_code, reported_day
+from tallyward.functions.flags import is_adjustment_bill, reported_code, reported_day
 from tallyward.models.entities import bills, coded_lines, procedure_rows, with_bill
 from tallyward.models.fees import fee_calendar, with_fee
 from tallyward.models.masters import with_code, with_creator
@@ -104,6 +104,7 @@ def fold_lines(billing_lines: DataFrame) -> DataFrame:
     shared = [name for name in billing_lines.columns if name not in (*LINE_KEY, "allowed_amt", *ROW_NUMBERS)]
     return billing_lines.groupBy(LINE_KEY).agg(
         *(F.expr(f"max({name}) as {name}") for name in shared),
+        F.bool_or(is_adjustment_bill()).alias("is_adjustment"),
         F.expr("count(*) as line_copies"),
         F.expr("sum(allowed_amt) as allowed_total"),
         F.expr("bool_or(patient_rowid = 1) as opens_patient"),

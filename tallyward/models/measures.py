@@ -41,7 +41,7 @@ def anchored_measures() -> dict[str, Column]:
     def anchored(value: str, here: Column = on_anchor) -> Column:
         return F.when(here, F.col(value)).otherwise(elsewhere)
 
-    adjustment = flags.is_adjustment_bill()
+    adjustment = F.col("is_adjustment")
     adjusted_here = adjustment & F.expr(f"line_id = coalesce(min_line_id, {NO_LINE})")
     measures = _for_all_copies(
         cpt_count=anchored("billing_qty", here=on_anchor | F.isnull("line_id")),

@@ -119,6 +119,12 @@ def test_the_charge_model_scans_bill_lines_twice_and_sorts_neither_them_nor_a_lo
     assert not [name for name in ("billing_id", "form_flag", "provider#", "descr") if name in sorted_aggregates]
 
 
+def test_the_charge_model_finds_copies_of_bills_and_payer_lines_without_a_sort(spark, messy):
+    plan = plan_of(build_charge_data(Sources.from_folder(spark, messy)))
+
+    assert not [step for step in plan.split("\n\n")[1:] if ") SortAggregate" in step and "tran_id" in step]
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
