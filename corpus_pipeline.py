@@ -24,13 +24,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three lines or fifty words that stood earlier, and correct ``n_chars`` where a text has changed.
+    """Delete the later copies of runs of two lines or fifty words, and of lines that stand three times or more.
 
-    A document goes only if this leaves it without a word.
+    ``n_chars`` is corrected where a text has changed. A document goes only if this leaves it without a word.
     """
     report = "removed_" + "_" * max(map(len, docs.columns))
     changed = F.size(report) > 0
-    shortened = remove_repeated_lines(docs, min_lines=3, min_words=50, report=report)
+    shortened = remove_repeated_lines(docs, min_lines=2, min_words=50, min_copies=3, report=report)
     kept = shortened.where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))

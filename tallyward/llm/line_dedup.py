@@ -3,7 +3,8 @@
 A window is a few consecutive lines, or fewer that have many words. The least line hash of each window is a fingerprint,
 so any two equal runs that hold a window have a fingerprint at the same place. The positions of a fingerprint that
 occurs twice are extended in both directions to windows, and each is matched with the earliest position that extends
-alike. So a common passage costs one match per occurrence, not per pair. Only DataFrame functions are used.
+alike. So a common passage costs one match per occurrence, not per pair. A short line on its own fills no window, so
+boilerplate of that kind is found by counting the hashes of all lines. Only DataFrame functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,12 @@ from tallyward.session import checkpoint
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, min_words: int = 50, report: str = "removed_lines"
+    docs: DataFrame, min_lines: int = 2, min_words: int = 50, min_copies: int = 3, report: str = "removed_lines"
 ) -> DataFrame:
-    """Delete from ``text`` each line that lies in a long run of lines that also begins at an earlier place.
+    """Delete from ``text`` each long run of lines, and each line of boilerplate, that also stands earlier.
 
     A run is long if it has ``min_lines`` lines or ``min_words`` words. So a repeated paragraph goes even if it is one
-    line, while a heading or a short sentence that recurs by chance stays.
+    line. A line is boilerplate, however short, if it stands at ``min_copies`` places or more in all documents together.
 
     Places are ordered by id (null last), then by a hash of the text, then by line, so a run may also repeat within its
     own document, and the first occurrence of every line stays. Lines end at line feeds and must be exactly equal. Blank
@@ -32,13 +33,10 @@ def remove_repeated_lines(
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run has at least one line and one word.")
-    positions = checkpoint(_fingerprints(docs, min_lines, min_words))
-    recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = checkpoint(_extend(join_parent(positions, recurring, ["fingerprint"], "left_semi"), min_lines, min_words))
-    earliest = runs.groupBy("fingerprint", "run").agg(F.min("place").alias("earliest"))
+    hashed = checkpoint(_hashed_lines(docs))
     deleted = (
-        join_parent(runs, earliest, ["fingerprint", "run"], "inner", where="earliest < place")
-        .select("place.key", F.explode(F.sequence("place.first_line", "last_line")).alias("number"))
+        _later_runs(hashed, min_lines, min_words)
+        .unionByName(_later_boilerplate(hashed, min_copies))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     )
@@ -55,13 +53,41 @@ def remove_repeated_lines(
     return rows.select(document.alias("document")).select("document.*")
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The selected lines: ``key``, ``fingerprint``, and ``numbers``, ``hashes`` and ``words`` of the lines around."""
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, and in ``lines`` the ``number``, ``hash`` and ``words`` of those that are not blank."""
 
     def measured(line: Column, number: Column) -> Column:
         words = F.regexp_count(line, F.lit(r"\S+"))
         return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
 
+    lines = F.filter(F.transform(F.split("text", "\n"), measured), lambda line: line["words"] > 0)
+    return docs.select(document_key(), lines.alias("lines"))
+
+
+def _later_runs(hashed: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The ``key`` and ``number`` of the lines in long runs that also begin at an earlier place."""
+    positions = _fingerprints(hashed, min_lines, min_words)
+    recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    runs = checkpoint(_extend(join_parent(positions, recurring, ["fingerprint"], "left_semi"), min_lines, min_words))
+    earliest = runs.groupBy("fingerprint", "run").agg(F.min("place").alias("earliest"))
+    later = join_parent(runs, earliest, ["fingerprint", "run"], "inner", where="earliest < place")
+    return later.select("place.key", F.explode(F.sequence("place.first_line", "last_line")).alias("number"))
+
+
+def _later_boilerplate(hashed: DataFrame, min_copies: int) -> DataFrame:
+    """The ``key`` and ``number`` of all but the first copy of each line that stands at ``min_copies`` places."""
+    places = hashed.select("key", F.inline("lines")).select("hash", F.struct("key", "number").alias("place"))
+    enough = F.col("count") >= min_copies
+    # The first count moves only hashes. The second takes a document that was delivered twice as one.
+    suspects = places.groupBy("hash").count().where(enough).select("hash")
+    copies = checkpoint(join_parent(places, suspects, ["hash"], "left_semi").distinct())
+    earliest = copies.groupBy("hash").agg(F.min("place").alias("earliest"), F.count("*").alias("count")).where(enough)
+    return join_parent(copies, earliest, ["hash"], "inner", where="earliest < place").select("place.*")
+
+
+def _fingerprints(hashed: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The selected lines: ``key``, ``fingerprint``, and ``numbers``, ``hashes`` and ``words`` of the lines around."""
+
     def minima(_: Column, at: Column) -> Column:
         """Where the rightmost least hash lies in each window that begins here."""
         run = [F.get("lines", at + step) for step in range(min_lines)]
@@ -83,9 +109,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             F.array(*(line["words"] for line in around)).alias("words"),
         )
 
-    lines = F.filter(F.transform(F.split("text", "\n"), measured), lambda line: line["words"] > 0)
     selected = F.array_compact(F.array_distinct(F.flatten(F.transform("lines", minima))))
-    return docs.select(document_key(), lines.alias("lines")).select("key", F.inline(F.transform(selected, position)))
+    return hashed.select("key", F.inline(F.transform(selected, position)))
 
 
 def _extend(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:

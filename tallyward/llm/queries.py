@@ -112,9 +112,12 @@ def perplexity_rules(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Every text without the runs of three lines or fifty words that stood earlier, and the numbers of those lines."""
+    """Every text without the passages and boilerplate that stood earlier, and the numbers of those lines.
+
+    A passage has two lines or fifty words. Boilerplate is any line that stands three times or more in the corpus.
+    """
     texts = read_table(spark, source, "documents").select("doc_id", "text")
-    return remove_repeated_lines(texts, min_lines=3, min_words=50)
+    return remove_repeated_lines(texts, min_lines=2, min_words=50, min_copies=3)
 
 
 def crf_quality(spark: SparkSession, source: str) -> DataFrame:

@@ -1,26 +1,34 @@
+import math
+from collections import Counter
+
 import pytest
 
+from corpus_pipeline import delete_repeated_lines
 from tallyward.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
-def brute_force(texts, min_lines, min_words):
+def brute_force(texts, min_lines, min_words, min_copies):
     """The deleted line numbers and the rest of each text, for texts in order."""
-    seen = set()
+    seen, copies = set(), Counter(line for text in texts for line in (text or "").split("\n"))
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
         for length in range(1, min_lines + 1):
             for at in range(len(numbers) - length + 1):
                 run = tuple(lines[number] for number in numbers[at : at + length])
-                if run in seen and (length == min_lines or len(words_of(" ".join(run))) >= min_words):
+                boilerplate = length == 1 and copies[run[0]] >= min_copies
+                if run in seen and (boilerplate or length == min_lines or len(words_of(" ".join(run))) >= min_words):
                     gone |= set(range(numbers[at], numbers[at + length - 1] + 1))
                 seen.add(run)
         yield sorted(gone), text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (5, 50), (1, 50), (3, 4), (5, 6)])
-def test_deleted_lines_equal_brute_force(spark, dice, min_lines, min_words):
+@pytest.mark.parametrize(
+    ("min_lines", "min_words", "min_copies"),
+    [*((*run, math.inf) for run in [(3, 50), (5, 50), (1, 50), (3, 4), (5, 6), (2, 50)]), (2, 50, 3), (3, 50, 22)],
+)
+def test_deleted_lines_equal_brute_force(spark, dice, min_lines, min_words, min_copies):
     texts = ["\n".join(dice.choices(["a", "b", "c", "a ", "", " \r"], k=dice.randrange(25))) for _ in range(60)]
     wordy = ["", *(prose(dice, words) for words in [1, 1, 2, 2, 3, 4, 7] * 2)]
     texts += ["\n".join(dice.choices(wordy, k=dice.randrange(12))) for _ in range(60)]
@@ -29,9 +37,9 @@ def test_deleted_lines_equal_brute_force(spark, dice, min_lines, min_words):
     rows = [*zip(ids, texts), (2, texts[2])]
     docs = documents(spark, rows[::-1])
 
-    result = remove_repeated_lines(docs, min_lines, min_words).collect()
+    result = remove_repeated_lines(docs, min_lines, min_words, min_copies).collect()
 
-    expected = dict(zip(ids, brute_force(texts, min_lines, min_words)))
+    expected = dict(zip(ids, brute_force(texts, min_lines, min_words, min_copies)))
     assert len(result) == len(rows) and list(result[0].asDict()) == [*docs.columns, "removed_lines"]
     assert all((row.removed_lines, row.text) == expected[row.doc_id] and row.lines == "lines" for row in result)
 
@@ -41,8 +49,25 @@ def test_a_repeated_passage_goes_from_fifty_words_on_however_few_its_lines(spark
     rows = [(at, f"before {at}\n{passage}\nafter {at}") for at, passage in enumerate(passages * 2)]
 
     result = sorted(remove_repeated_lines(documents(spark, rows)).collect())
+    by_three_lines = sorted(remove_repeated_lines(documents(spark, rows), min_lines=3).collect())
+
+    assert [row.removed_lines for row in result] == [[], [], [], [], [1], [1, 2], [], [1, 2]]
+    assert [row.removed_lines for row in by_three_lines] == [[], [], [], [], [1], [1, 2], [], []]
+
+
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    # The footer is made up for the test.
+    docs = documents(spark, [(at, f"body {at}\nAll rights reserved.") for at in range(30)])
+    expected = ["body 0\nAll rights reserved.", *(f"body {at}" for at in range(1, 30))]
+
+    for result in (remove_repeated_lines(docs), delete_repeated_lines(spark, docs, "")):
+        assert [row.text for row in sorted(result.collect())] == expected
+
+
+def test_a_document_delivered_twice_does_not_make_its_lines_boilerplate(spark):
+    rows = [(1, "a\nheading"), (2, "heading\nb"), (2, "heading\nb")]
 
-    assert [row.removed_lines for row in result] == [[], [], [], [], [1], [1, 2], [], []]
+    assert [row.removed_lines for row in remove_repeated_lines(documents(spark, rows)).collect()] == [[], [], []]
 
 
 def test_of_two_texts_under_one_id_exactly_one_keeps_the_run(spark):

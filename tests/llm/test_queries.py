@@ -85,7 +85,7 @@ def test_line_dedup_equals_brute_force_without_python(spark, sample, rows, plans
     result = queries.line_dedup(spark, sample)
 
     found = [(row.removed_lines, row.text) for row in sorted(result.collect())]
-    assert found == list(without_repeated_lines([text for _, text in rows], 3, 50))
+    assert found == list(without_repeated_lines([text for _, text in rows], 2, 50, 3))
     assert plans and not runs_python([*plans, plan_of(result)])
 
 
