@@ -2,10 +2,11 @@
 
 The features are the last word, the last two words, the word before the last alone, and how the last word begins. Tasks
 run gradient descent on their own texts and their weights are averaged (McDonald, Hall and Mann, "Distributed training
-strategies for the structured perceptron", 2010). The weights have a fixed size. The vocabulary has not, so it stays a
-table: only its common words are broadcast, and the rare ones are joined.
+strategies for the structured perceptron", 2010). The weights grow with the corpus as far as a task can hold them. The
+vocabulary stays a table: its common words are broadcast and have an output each, and the rare ones are joined.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,13 +26,16 @@ from tallyward.llm.arrays import (
     to_lists,
     to_structs,
 )
-from tallyward.llm.softmax import SPELLINGS, WIDTH, learn, log_probabilities, tokenize
+from tallyward.llm.softmax import SPELLINGS, WIDTH, Tree, learn, log_probabilities, tokenize
 from tallyward.llm.texts import chunks, text_bytes, text_chunks
 from tallyward.operators.joins import join_parent
 from tallyward.session import checkpoint
 
 # Weights are averaged in this many blocks.
 BLOCKS = 256
+# Every task holds all weights, at 68 bytes a row, and sends them on. So it is given several tokens for each row.
+MIN_HASH_BITS, MAX_HASH_BITS = 16, 20
+TASK_TOKENS_PER_ROW = 8
 
 
 class MaxentModel(NamedTuple):
@@ -45,16 +49,22 @@ class MaxentModel(NamedTuple):
 
 
 class Lexicon:
-    """The common tokens with their counts and outputs, the output of each spelling group, and each output's mass.
+    """The common tokens with their counts and outputs, the output for the rest of each spelling group, and the tree.
 
-    A token has the mass of its count plus 1, and takes that share of its output. Each spelling group keeps a mass of
-    1 for unknown words.
+    A token has the mass of its count plus 1, and takes that share of its output's mass. Each spelling group keeps a
+    mass of 1 for unknown words.
     """
 
     def __init__(
-        self, tokens: np.ndarray, counts: np.ndarray, outputs: np.ndarray, spelled: np.ndarray, masses: np.ndarray
+        self,
+        tokens: np.ndarray,
+        counts: np.ndarray,
+        outputs: np.ndarray,
+        spelled: np.ndarray,
+        masses: np.ndarray,
+        tree: Tree,
     ):
-        self._tokens, self._spelled, self.masses = SortedHashes(tokens), spelled, masses
+        self._tokens, self._spelled, self.masses, self.tree = SortedHashes(tokens), spelled, masses, tree
         self._counts, self._outputs = np.append(counts, 0), np.append(outputs, 0)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,13 +75,13 @@ class Lexicon:
 
 
 def train_maxent_model(
-    docs: DataFrame, hash_bits: int = 16, steps: int = 2, rate: float = 0.25, common_limit: int = 2**21
+    docs: DataFrame, hash_bits: int | None = None, steps: int = 2, rate: float = 0.25, common_limit: int = 2**21
 ) -> MaxentModel:
     """Learn from every text once. A null text is empty, and a repeated row counts each time.
 
-    The weights have 2 ** ``hash_bits`` rows, and are averaged ``steps`` times, each time after another share of the
-    texts. They depend a little on how the texts are partitioned. A token is common if it makes up more than one in
-    ``common_limit`` of all, so fewer than that many are broadcast.
+    The weights have 2 ** ``hash_bits`` rows, by default as ``hash_bits_for`` the training tokens. They are averaged
+    ``steps`` times, each time after another share of the texts, and depend a little on how the texts are partitioned.
+    A token is common if it makes up more than one in ``common_limit`` of all, so fewer than that many are broadcast.
     """
     texts = docs.select(text_bytes().alias("text"))
 
@@ -88,13 +98,19 @@ def train_maxent_model(
     lexicon = docs.sparkSession.sparkContext.broadcast(_assign_outputs(common, by_spelling.sum(axis=1) + 1))
 
     # The last column is AdaGrad's history.
-    state = np.zeros((2**hash_bits, WIDTH + 1), np.float32)
+    state = np.zeros((2 ** (hash_bits or hash_bits_for(total)), WIDTH + 1), np.float32)
     state[:, WIDTH] = 4
+    tasks = total // (steps * len(state) * TASK_TOKENS_PER_ROW) + 1
     for step in range(steps):
-        state = _descend(texts.where(F.crc32("text") % steps == step), state, lexicon, rate)
+        state = _descend(texts.where(F.crc32("text") % steps == step).coalesce(tasks), state, lexicon, rate)
     return MaxentModel(vocabulary, total, distinct, lexicon, state[:, :WIDTH].copy())
 
 
+def hash_bits_for(train_tokens: int) -> int:
+    """Enough bits for a row of weights per token, up to what fits a task with a gigabyte of memory."""
+    return min(max(train_tokens.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+
+
 def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
     """For each row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and two log10 probabilities.
 
@@ -132,7 +148,7 @@ def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
 
 
 def _assign_outputs(common: pa.Table, spelling_masses: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The arguments of a Lexicon. Outputs are numbered by falling mass, so a class holds equally likely ones."""
+    """The arguments of a Lexicon. The second step is ordered by falling mass, so a class holds equally likely slots."""
     tokens, counts = common["token"].to_numpy().astype(np.uint64), common["count"].to_numpy()
     order = np.argsort(tokens)
     tokens, counts = tokens[order], counts[order]
@@ -144,8 +160,38 @@ def _assign_outputs(common: pa.Table, spelling_masses: np.ndarray) -> tuple[np.n
     units[commonest] = SPELLINGS + np.arange(len(commonest))
     masses[units[commonest]] = counts[commonest] + 1
     by_mass = np.argsort(-masses, kind="stable")
-    outputs = np.argsort(by_mass).astype(np.int16)
-    return tokens, counts, outputs[units], outputs[:SPELLINGS], masses[by_mass]
+    slots = WIDTH + np.argsort(by_mass)
+
+    # The leaves are the common tokens, and then the rest of each spelling group.
+    rests = (masses - np.bincount(units, counts + 1, WIDTH**2))[:SPELLINGS]
+    leaf_units, leaf_masses = np.append(units, np.arange(SPELLINGS)), np.append(counts + 1, rests)
+    outputs, parents = slots[leaf_units], [0, *range(WIDTH)]
+    slot_masses = [*masses[by_mass].reshape(WIDTH, WIDTH).sum(axis=1), *masses[by_mass]]
+    for group in range(SPELLINGS):
+        leaves = np.flatnonzero(leaf_units == group)
+        outputs[leaves] = _branch(slots[group], leaf_masses[leaves].tolist(), parents, slot_masses)
+
+    masses = np.array(slot_masses)
+    offered = np.maximum(masses, 1e-9).reshape(-1, WIDTH)
+    tree = Tree(np.array(parents), np.log(offered / offered.sum(axis=1, keepdims=True)).astype(np.float32))
+    return tokens, counts, outputs[: len(tokens)], outputs[len(tokens) :], masses, tree
+
+
+def _branch(slot: int, leaf_masses: list[float], parents: list[int], slot_masses: list[float]) -> list[int]:
+    """The slots of leaves in a Huffman tree below ``slot``, whose classes are added to the two lists."""
+    waiting = sorted((mass, member) for member, mass in enumerate(leaf_masses))
+    slots = [slot] * len(waiting)
+    while len(waiting) > 1:
+        # Only the first class, of the lightest leaves, may have empty slots.
+        lightest = [heapq.heappop(waiting) for _ in range((len(waiting) - 2) % (WIDTH - 1) + 2)]
+        for mass, member in lightest:
+            slots[member] = len(slot_masses)
+            slot_masses.append(mass)
+        slot_masses.extend([0] * (WIDTH - len(lightest)))
+        heapq.heappush(waiting, (sum(slot_masses[-WIDTH:]), len(slots)))
+        slots.append(slot)
+    parents.extend(slots[len(leaf_masses) :])
+    return slots[: len(leaf_masses)]
 
 
 def _descend(texts: DataFrame, state: np.ndarray, arrays: Broadcast, rate: float) -> np.ndarray:
@@ -153,19 +199,20 @@ def _descend(texts: DataFrame, state: np.ndarray, arrays: Broadcast, rate: float
     start = texts.sparkSession.sparkContext.broadcast(state)
     block_size = state.size // BLOCKS
 
-    def in_blocks(values: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-        blocks = np.flatnonzero(tokens)
-        packed = to_blobs(values[blocks].astype(np.float32).ravel(), block_size * np.arange(len(blocks) + 1))
-        return pa.record_batch({"block": blocks, "tokens": tokens[blocks], "state": packed})
+    def packed(block: int, tokens: int, values: np.ndarray) -> pa.RecordBatch:
+        blob = to_blobs(values.astype(np.float32).ravel(), [0, block_size])
+        return pa.record_batch({"block": [block], "tokens": [tokens], "state": blob})
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(*arrays.value)
         weights, history, seen = start.value[:, :WIDTH].copy(), start.value[:, WIDTH].copy(), 0
         for chunk in text_chunks(batches):
             tokens, _ = tokenize(chunk)
-            learn(weights, history, lexicon.masses, tokens, lexicon.look_up(tokens)[0], rate)
+            learn(weights, history, lexicon.tree, tokens, lexicon.look_up(tokens)[0], rate)
             seen += len(tokens)
-        yield in_blocks(np.column_stack([weights, history]).reshape(BLOCKS, -1), np.full(BLOCKS, seen))
+        if seen:
+            for block, columns in enumerate(zip(np.split(weights, BLOCKS), np.split(history, BLOCKS))):
+                yield packed(block, seen, np.column_stack(columns))
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, tokens = np.zeros((BLOCKS, block_size)), np.zeros(BLOCKS, np.int64)
@@ -174,11 +221,12 @@ def _descend(texts: DataFrame, state: np.ndarray, arrays: Broadcast, rate: float
             for block, seen, values in zip(batch["block"].to_numpy(), batch["tokens"].to_numpy(), states):
                 sums[block] += seen * values
                 tokens[block] += seen
-        sums[tokens > 0] /= tokens[tokens > 0, None]
-        yield in_blocks(sums, tokens)
+        for block in np.flatnonzero(tokens):
+            yield packed(block, tokens[block], sums[block] / tokens[block])
 
     schema = "block long, tokens long, state binary"
     means = texts.mapInArrow(descend, schema).repartition("block").mapInArrow(average, schema).toArrow()
+    start.destroy()
     if len(means) == 0:
         return state
     return from_blobs(means.sort_by("block")["state"].combine_chunks(), np.float32)[0].reshape(state.shape)
@@ -188,7 +236,7 @@ def _score(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> pa.Array:
     """A token's probability is its mass times its output's probability per mass. The masses of rare ones come later."""
     tokens, bounds = tokenize(texts)
     outputs, counts = lexicon.look_up(tokens)
-    per_mass = log_probabilities(weights, lexicon.masses, tokens, outputs) - np.log10(lexicon.masses[outputs])
+    per_mass = log_probabilities(weights, lexicon.tree, tokens, outputs) - np.log10(lexicon.masses[outputs])
     rare = np.flatnonzero(counts == 0)
     return to_structs(
         n_tokens=np.diff(bounds),

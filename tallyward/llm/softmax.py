@@ -1,14 +1,15 @@
-"""The arithmetic of the maximum-entropy model inside a task: tokens, hashed features and a softmax in two steps.
+"""The arithmetic of the maximum-entropy model inside a task: tokens, hashed features and a softmax in steps.
 
-A word is predicted by way of its output: first one of WIDTH classes, then one of the class's WIDTH outputs (Goodman,
-"Classes for fast maximum entropy training", 2001). The commonest words are outputs of their own. All others, unknown
-ones too, share an output with the words that begin alike.
+A word is predicted by way of nested classes, each step a choice among WIDTH (Goodman, "Classes for fast maximum entropy
+training", 2001). Two steps lead to one of the commonest words, or to a group of words that begin alike. Further steps,
+as many as the group needs, lead to the word's output.
 
-Each feature of the context hashes to a row of WIDTH weights for the classes, and the rows after that one hold its
+Each feature of the context hashes to a row of WIDTH weights for the first step, and the rows after that one hold its
 weights within each class (Mikolov et al., "Strategies for training large scale neural network language models", 2011).
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,17 @@ END = GOLDEN >> 1
 BATCH_TOKENS = 4096
 
 
+class Tree(NamedTuple):
+    """The nested classes. Class c offers the WIDTH slots from c * WIDTH on, each an output or a further class.
+
+    ``parents`` has the slot of each class but the root, class 0. ``biases`` make each slot as likely as its share of
+    the class's mass, the best that can be done without a context.
+    """
+
+    parents: np.ndarray
+    biases: np.ndarray
+
+
 def tokenize(texts: pa.Array) -> Ragged:
     """The words of each text, with A to Z lowered, and then END."""
     data, bounds = framed(texts)
@@ -34,21 +46,21 @@ def tokenize(texts: pa.Array) -> Ragged:
     return np.insert(tokens, words.bounds[1:], END), words.bounds + np.arange(len(bounds))
 
 
-def log_probabilities(weights: np.ndarray, masses: np.ndarray, tokens: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+def log_probabilities(weights: np.ndarray, tree: Tree, tokens: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """The log10 probability of each token's output after the tokens before it."""
     found = np.zeros(len(tokens))
-    for batch, rows, bias, chosen in _decisions(len(weights), masses, tokens, outputs):
+    for batch, rows, bias, chosen in _decisions(len(weights), tree, tokens, outputs):
         odds = _odds(weights, rows, bias)
         found[batch] += np.log10(odds[np.arange(len(odds)), chosen] / (odds @ np.ones(WIDTH, np.float32)))
     return found
 
 
 def learn(
-    weights: np.ndarray, history: np.ndarray, masses: np.ndarray, tokens: np.ndarray, outputs: np.ndarray, rate: float
+    weights: np.ndarray, history: np.ndarray, tree: Tree, tokens: np.ndarray, outputs: np.ndarray, rate: float
 ) -> None:
     """Move the weights up the gradient, a batch at a time. AdaGrad keeps each row's squared errors in ``history``."""
     ones, columns = np.ones(WIDTH, np.float32), np.arange(WIDTH)
-    for _, rows, bias, chosen in _decisions(len(weights), masses, tokens, outputs):
+    for _, rows, bias, chosen in _decisions(len(weights), tree, tokens, outputs):
         errors = _odds(weights, rows, bias)
         errors /= (errors @ ones)[:, None]
         errors[np.arange(len(errors)), chosen] -= 1
@@ -60,26 +72,23 @@ def learn(
 
 
 def _decisions(
-    table_rows: int, masses: np.ndarray, tokens: np.ndarray, outputs: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each batch of tokens, its two choices: the rows of their features, their biases, and what was chosen.
-
-    The biases make each output as likely as its share of ``masses``, the best that can be done without a context.
-    """
+    table_rows: int, tree: Tree, tokens: np.ndarray, outputs: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each batch's choices from the outputs up: which tokens make one, their features' rows, biases and choices."""
     last = np.roll(tokens, 1)
     skipped = np.where(last == END, last, np.roll(tokens, 2))
     contexts = np.stack([last, last * GOLDEN + skipped, ~skipped, (last & SPELLINGS - 1) + 1])
-    rows = ((contexts * GOLDEN >> 32) * (table_rows - WIDTH) >> 32).view(np.int64)
+    rows = ((contexts * GOLDEN >> 32) * table_rows >> 32).view(np.int64)
 
-    masses = np.maximum(masses, 1e-9).reshape(WIDTH, WIDTH)
-    class_masses = masses.sum(axis=1)
-    class_bias = np.log(class_masses / class_masses.sum()).astype(np.float32)
-    member_bias = np.log(masses / class_masses[:, None]).astype(np.float32)
     for start in range(0, len(tokens), BATCH_TOKENS):
-        batch = slice(start, start + BATCH_TOKENS)
-        classes, members = np.divmod(outputs[batch], WIDTH)
-        yield batch, rows[:, batch], class_bias, classes
-        yield batch, rows[:, batch] + (classes + 1), member_bias.take(classes, axis=0), members
+        batch = np.arange(start, min(start + BATCH_TOKENS, len(tokens)))
+        slots = outputs[batch]
+        while len(batch):
+            classes, chosen = np.divmod(slots, WIDTH)
+            class_rows = (rows.take(batch, axis=1) + classes) & table_rows - 1
+            yield batch, class_rows, tree.biases.take(classes, axis=0), chosen
+            nested = np.flatnonzero(classes)
+            batch, slots = batch[nested], tree.parents[classes[nested]]
 
 
 def _odds(weights: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:

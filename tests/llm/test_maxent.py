@@ -59,7 +59,7 @@ def test_all_words_after_a_context_are_together_certain(model):
     tokens = np.column_stack([np.tile(context, (len(candidates), 1)), candidates]).ravel()
     outputs, _ = lexicon.look_up(tokens)
 
-    per_mass = 10 ** log_probabilities(model.weights, lexicon.masses, tokens, outputs) / lexicon.masses[outputs]
+    per_mass = 10 ** log_probabilities(model.weights, lexicon.tree, tokens, outputs) / lexicon.masses[outputs]
 
     assert per_mass[2::3] @ masses == pytest.approx(1, abs=1e-4)
 
@@ -73,6 +73,23 @@ def test_neighbour_and_skip_features_beat_unigrams_on_held_out_texts(spark, dice
     assert sum(row.score for row in scores) > 0.6 * sum(row.base_score for row in scores)
 
 
+def test_context_tells_apart_hundreds_of_words_that_begin_alike(spark, dice):
+    pairs = [f"from{number} to{number}" for number in range(400)]
+    training = [(at, " ".join(dice.choices(pairs, k=50))) for at in range(800)]
+    rows = [*enumerate(pairs), *((400 + number, f"from{(number + 1) % 400} to{number}") for number in range(400))]
+
+    scores = score_texts(documents(spark, rows), train_maxent_model(documents(spark, training))).collect()
+
+    gains = [row.score - row.base_score for row in sorted(scores)]
+    assert sum(seen > unseen + 0.5 for seen, unseen in zip(gains[:400], gains[400:])) >= 360
+
+
+def test_the_weights_grow_with_the_corpus(spark, model):
+    docs = spark.range(100).selectExpr("id as doc_id", "concat(repeat('ka lo ', 500), id) as text")
+
+    assert len(train_maxent_model(docs).weights) == 2 * len(model.weights) == 2**17
+
+
 def test_a_model_of_nothing_knows_no_token_and_no_documents_give_no_rows(spark):
     model = train_maxent_model(documents(spark, []))
 
