@@ -43,8 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words, thinning large sources most. No document is drawn twice, so ids stay unique."""
-    return drawn_documents(docs, mix_sources(docs, target_entropy=0.95, max_epochs=1, budget_share=0.8))
+    """Thin only over-represented sources: draw the largest mix that needs no document twice, so ids stay unique.
+
+    Sources that are diverse enough stay whole. The weights never move so far that over a fifth of the words would go,
+    or one tiny source could shrink all the others to its own scale.
+    """
+    return drawn_documents(docs, mix_sources(docs, target_entropy=0.95, max_epochs=1, budget_share=0.8, fill=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

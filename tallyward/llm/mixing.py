@@ -24,12 +24,16 @@ def mix_sources(
     budget_share: float = 1.0,
     tokens: Column | None = None,
     seed: int = 0,
+    fill: bool = False,
 ) -> DataFrame:
     """One row for each time a document is drawn into a mix of ``budget_share`` times the tokens of the corpus.
 
     The weights reach ``target_entropy``, as a share of the entropy of equal weights, unless that would take some source
     more than ``max_epochs`` times. ``tokens`` counts a document's tokens; the default is its words.
 
+    With ``fill``, ``budget_share`` is only the least that is drawn. The budget is then the largest that the weights
+    allow within ``max_epochs``, so a source gets fewer epochs only as far as it is over-represented.
+
     A source is dealt into blocks, which are read in a new order in each epoch, until the document that ends nearest to
     its budget. There are as many blocks as a block has documents, so no task sorts more than the root of a source.
 
@@ -54,6 +58,8 @@ def mix_sources(
     sizes = dict(sources.groupBy("size").count().collect())
     exponent = choose_exponent(sizes, target_entropy, max_epochs / budget_share)
     weight = F.pow("size", exponent) / F.lit(_power_sum(sizes, exponent) or 1.0)
+    if fill and sizes:
+        budget_share = max_epochs / _boost(sizes, exponent)
     budget = F.least(F.round(weight * budget_share * _power_sum(sizes, 1)), F.floor(F.col("size") * max_epochs))
     sources = sources.withColumns({"weight": weight, "budget": budget.cast("bigint")})
     return _draw(units, sources, seed).select(
@@ -83,11 +89,13 @@ def choose_exponent(sizes: Mapping[int, int], target_entropy: float, max_boost:
         weights = ((size**exponent / total, count) for size, count in sizes.items())
         return -math.fsum(count * weight * math.log(weight) for weight, count in weights)
 
-    def boost(exponent: float) -> float:
-        return min(sizes) ** (exponent - 1) * _power_sum(sizes, 1) / _power_sum(sizes, exponent)
-
     target = target_entropy * math.log(sum(sizes.values()))
-    return _bisect(lambda exponent: entropy(exponent) <= target and boost(exponent) <= max_boost)
+    return _bisect(lambda exponent: entropy(exponent) <= target and _boost(sizes, exponent) <= max_boost)
+
+
+def _boost(sizes: Mapping[int, int], exponent: float) -> float:
+    """The greatest ratio of a source's weight to its share of the tokens, which is that of the smallest source."""
+    return min(sizes) ** (exponent - 1) * _power_sum(sizes, 1) / _power_sum(sizes, exponent)
 
 
 def _bisect(holds: Callable[[float], bool]) -> float:

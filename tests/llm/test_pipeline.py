@@ -1,6 +1,8 @@
+from collections import Counter
+
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, balance_sources, run
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 
 
@@ -36,6 +38,24 @@ def test_later_stages_take_rows_that_the_first_would_have_rejected(spark, dice,
     assert result.count() > 0 and (result.dtypes == docs.dtypes or stage is STAGES[-1][1])
 
 
+@pytest.mark.parametrize(
+    ("given", "kept"),
+    [
+        ({"a": 50, "b": 45, None: 40}, {"a": 50, "b": 45, None: 40}),
+        # Two sources reach 95% of the entropy of equal weights at 63.1% to 36.9%.
+        ({"a": 80, "b": 40}, {"a": 68, "b": 40}),
+        ({"a": 99, "b": 1}, {"a": 79, "b": 1}),
+    ],
+)
+def test_only_over_represented_sources_are_thinned(spark, dice, given, kept):
+    sources = list(Counter(given).elements())
+    docs = documents(spark, [(at, prose(dice, 10)) for at in range(len(sources))], source=sources)
+
+    mixed = balance_sources(spark, docs, "").collect()
+
+    assert Counter(row.source for row in mixed) == kept and len({row.doc_id for row in mixed}) == len(mixed)
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
 
