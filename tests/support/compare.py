@@ -4,6 +4,7 @@ import io
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -14,6 +15,12 @@ from tallyward.definitions import definition
 from tallyward.sources.schemas import SCHEMAS
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    partitions: int
+
+
 def run_sql(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run SQL in DuckDB over the source tables of a folder and any further named tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -53,6 +60,23 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Compute the rows, and tell what each shuffle on the way has moved."""
+    rows.collect()
+    found, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            moved = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(step.schema().fieldNames()), moved, step.numPartitions()))
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     """Run a block under other session settings."""
