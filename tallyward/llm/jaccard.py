@@ -3,7 +3,7 @@
 Put every set in one order, rarest shingle first. Two similar sets differ in few shingles, so they have some in common
 among their first: their prefixes overlap. Most documents have a prefix of shingles that no other has, and drop out.
 The prefixes of the rest go through the size-aware overlap join, and the pairs it finds are checked on the whole sets.
-Documents with equal sets are joined as one.
+Documents with equal sets are joined as one, and sets that share a long list only by chance are first taken off it.
 
 Shingles and sets are identified by 64-bit hashes. Of n different sets, about n**2 / 2**65 pairs are confused.
 """
@@ -21,8 +21,10 @@ from tallyward.llm.documents import keyed_rows, keyed_texts
 from tallyward.llm.overlap import overlapping_pairs
 from tallyward.llm.sharing import shared_hashes
 from tallyward.llm.shingles import are_similar, shingle_column, shingle_sets
+from tallyward.llm.sketches import sketch_column, thinned_postings
 from tallyward.operators.components import connected_components
 from tallyward.operators.joins import join_parent
+from tallyward.operators.screens import likely_matches, screen
 from tallyward.session import checkpoint
 
 # Prefixes are long enough to have this many shingles in common.
@@ -58,9 +60,10 @@ def similar_sets(
     overlap = OVERLAP if threshold == 1 else min(OVERLAP, math.ceil(threshold / (1 - threshold)))
     texts = keyed_texts(docs)
     members = checkpoint(_prefixes(shared_hashes(texts, partial(shingle_sets, width=width)), threshold, overlap))
-    candidates = checkpoint(_candidates(members, overlap, longest_list))
+    candidates = checkpoint(_candidates(members, threshold, overlap, longest_list))
     sets = checkpoint(
-        texts.join(candidates.select("key", "set_id", "leader", "long_lists"), "key")
+        likely_matches(texts, candidates, ["key"])
+        .join(candidates.select("key", "set_id", "leader", "long_lists"), "key")
         .dropDuplicates(["key"])
         .select("set_id", "leader", "long_lists", shingle_column(width).alias("shingles"))
     )
@@ -106,14 +109,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 def first_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of ``near_duplicate_groups``: the one with the least id.
 
-    Of rows that are equal in id and text, any one stays.
+    Of rows that are equal in id and text, any one stays. What goes is decided on the keys, so that hardly a text is
+    shuffled unless it is repeated or dropped.
     """
-    firsts = groups.where("is_first").select("key").distinct()
-    return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("document.*")
+    rows = keyed_rows(docs)
+    firsts = groups.where("is_first").select("key", "is_first").distinct()
+    counted = rows.groupBy("key").agg(F.count("*").alias("copies")).join(firsts, "key", "left")
+    thinned = checkpoint(counted.where("copies > 1 or is_first is null"))
+    doubtful, kept = screen(rows, thinned, ["key"])
+    spared = join_parent(doubtful, thinned, ["key"]).where("copies is null or is_first").select(rows.columns)
+    return kept.union(spared.dropDuplicates(["key"])).select("document.*")
 
 
 def _prefixes(ranked: DataFrame, threshold: Fraction, overlap: int) -> DataFrame:
-    """Each row's ``prefix`` without the shingles that it alone has, and how ``typical`` it is: their mean count."""
+    """Each row's ``prefix`` without the shingles that it alone has, and how ``typical`` it is: their mean count.
+
+    ``own`` counts the shingles that it alone has. If the prefix can overlap another, ``sketch`` covers all the others.
+    """
     length = F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator} + {overlap}")
     shared = F.greatest(length - (F.col("size") - F.size("tokens")), F.lit(0)).cast("int")
     total = F.aggregate(F.slice("counts", 1, shared), F.lit(0.0), lambda total, count: total + count)
@@ -123,17 +135,19 @@ def _prefixes(ranked: DataFrame, threshold: Fraction, overlap: int) -> DataFrame
         F.expr("if(size > 0, fingerprint, null) as set_id"),
         F.slice("tokens", 1, shared).alias("prefix"),
         (total / length).alias("typical"),
+        (F.col("size") - F.size("tokens")).alias("own"),
+        sketch_column(F.when(shared >= overlap, F.col("tokens"))).alias("sketch"),
     )
 
 
-def _candidates(members: DataFrame, overlap: int, longest_list: int) -> DataFrame:
+def _candidates(members: DataFrame, threshold: Fraction, overlap: int, longest_list: int) -> DataFrame:
     """The distinct sets whose prefix may overlap another's, each with the ``key`` of a document that has it.
 
     The prefix is parted into the ``tokens`` of short inverted lists and those of ``long_lists``. Two prefixes that
     overlap either do so in the first, or have a long list in common.
     """
     sets = checkpoint(members.where(F.size("prefix") >= overlap).dropDuplicates(["set_id"]))
-    postings = sets.select("set_id", "typical", F.explode("prefix").alias("token"))
+    postings = checkpoint(thinned_postings(sets, threshold, longest_list))
     lists = postings.groupBy("token").agg(F.expr("count(*) as length"), F.expr("max(struct(typical, set_id)) as best"))
     short, long = f"filter (where length <= {longest_list})", f"filter (where length > {longest_list})"
     return (

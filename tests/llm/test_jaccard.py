@@ -5,11 +5,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.llm.crowds import crowd_links
 from tallyward.llm.jaccard import first_documents, near_duplicate_groups, similar_sets
 from tallyward.llm.overlap import cheapest_boundary, overlapping_pairs
 from tallyward.session import checkpoint
 from tests.llm.corpus import documents, lowered, prose, with_odd_rows, words_of
-from tests.support.compare import bag
+from tests.support.compare import bag, settings, shuffles_of
 from tests.support.tables import frame
 
 
@@ -88,5 +89,34 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, dice):
     }
 
 
+def test_texts_that_share_shingles_only_by_chance_are_not_compared_in_blocks(spark, dice, monkeypatch):
+    # These texts of five words are made up for the test. Their sizes lie on both sides of a change of sketch width.
+    texts = [" ".join(dice.choices("abcde", k=dice.randrange(60, 160))) for _ in range(400)]
+    texts += [f"{text} {' '.join(dice.choices('abcdef', k=len(text) // 9))}" for text in texts[:20]]
+    crowded = []
+
+    def counting(sets, *rest):
+        crowded.append(sets.count())
+        return crowd_links(sets, *rest)
+
+    monkeypatch.setattr("tallyward.llm.jaccard.crowd_links", counting)
+    members, found = similar_sets(documents(spark, list(enumerate(texts))), 5, 0.8, longest_list=4)
+
+    sets = {row.set_id: shingles(texts[row.key.doc_id], 5) for row in members.collect()}
+    expected = Counter(links(sets.values(), 0.8))
+    assert expected and Counter(frozenset(map(sets.get, link)) for link in found.collect()) == expected
+    assert crowded[0] <= 40
+
+
+def test_documents_without_a_near_copy_are_kept_without_a_shuffle(spark, dice):
+    rows = [(at, prose(dice, 30)) for at in range(300)]
+    docs = documents(spark, [*rows, rows[0], (300, rows[1][1])])
+    firsts = first_documents(docs, near_duplicate_groups(docs))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sum(shuffle.rows for shuffle in shuffles_of(firsts)) < 30
+    assert bag(firsts.select("doc_id", "text")) == Counter(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
