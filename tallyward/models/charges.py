@@ -12,7 +12,7 @@ from tallyward.functions.flags import reported_day
 from tallyward.functions.money import as_totals, or_zero
 from tallyward.models.entities import bill_lines, bills, payer_lines, with_bill
 from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, any_of, in_mart_layout
-from tallyward.models.lines import fold_lines, stage_lines, with_creators
+from tallyward.models.lines import fold_lines, stage_lines, with_creators, with_texts
 from tallyward.models.masters import with_employee, with_party
 from tallyward.models.measures import (
     anchored_measures,
@@ -39,6 +39,9 @@ GROUP_KEYS = """
     billing_id cpt_descr bill_created_by cpt_created_by billheader_created_date billdetail_created_date
 """.split()
 
+# The group keys by which items are dealt out to tasks. None of them takes a look-up.
+SHUFFLE_KEYS = ["service_date", "bill_no", "patient_id", "billing_id"]
+
 # The measures that have a patient's part, an insurers' part and a total.
 SPLIT_MEASURES = ["write_off", "balance_due", "net_revenue"]
 
@@ -50,12 +53,17 @@ def build_charge_data(
 
     Balances are aged to ``as_of``, by default today. The model builds on ``billing_lines``, which is staged here unless
     it is given. If ``src`` holds only some of the bills, ``openers`` must give the ``opening_lines`` of all of them.
+
+    Few items share a group, so summing before the shuffle would only widen them. They are shuffled with their ids and
+    plain amounts, and labelled and summed where they arrive.
     """
     if billing_lines is None:
-        lines = _patient_lines(src, LABELS, openers)
+        lines = _patient_lines(src, PATIENT_LABELS, openers)
     else:
         lines = fold_lines(with_patient_keys(billing_lines, src, "inner"))
-    items = _with_payer_labels(_items(lines, with_balances(payer_lines(src), src)), src)
+    tasks = src.tasks_for("billing_detail", "billing_subdetail")
+    items = _items(lines, with_balances(payer_lines(src), src)).repartition(tasks, *SHUFFLE_KEYS)
+    items = _with_payer_labels(with_texts(items, src) if billing_lines is None else items, src)
     sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), *SPLIT_MEASURES)
     return in_mart_layout(with_aging(_with_names(sums, src, LABELS), as_of))
 

@@ -80,6 +80,11 @@ def with_creators(lines: DataFrame, src: Sources) -> DataFrame:
     return with_creator(lines, src, "createdby_id", "cpt_created_by")
 
 
+def with_texts(lines: DataFrame, src: Sources) -> DataFrame:
+    """Look up the procedure's description and the creators' names, so that no earlier shuffle has to carry them."""
+    return with_creators(with_code(lines.drop("cpt_descr"), src, "procedure", "lookup_code", cpt_descr="descr"), src)
+
+
 def spell_out(folded: DataFrame) -> DataFrame:
     """All rows that the folded lines stand for, numbered within their bill, visit and patient's history.
 

@@ -15,6 +15,9 @@ from tallyward.sources.schemas import SCHEMAS
 # A look-up table is broadcast while it is within both of these.
 LOOKUP_FILES, LOOKUP_BYTES = 64, 8 * 1024**2
 
+# Rows take about a hundred times their size in Parquet once they are labelled, grouped and sorted.
+TASK_FILE_BYTES = 3 * 1024**2
+
 
 class Sources:
     """The source tables by name, as in ``src["billing_header"]``. A table is opened on first use."""
@@ -51,6 +54,14 @@ class Sources:
         """Mark ``rows`` for broadcast if the table ``name``, which they come from and do not outgrow, is small."""
         return F.broadcast(rows) if self.is_small(name) else rows
 
+    def tasks_for(self, *names: str) -> int:
+        """How many tasks should share the rows of these tables, so that a task's part does not grow with them."""
+        sizes = [_estimated_bytes(self[name]) for name in names]
+        least = self.spark.sparkContext.defaultParallelism
+        if not all(sizes):
+            least = max(least, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return max(least, sum(sizes) // TASK_FILE_BYTES)
+
 
 Source = str | Sources
 
@@ -63,3 +74,10 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
 def _has_small_files(table: DataFrame) -> bool:
     files = table.inputFiles()
     return 0 < len(files) <= LOOKUP_FILES and sum(file_size(table.sparkSession, uri) for uri in files) <= LOOKUP_BYTES
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size of a table's files, going by some of them if they are many; 0 if it does not come from files."""
+    files = sorted(table.inputFiles())
+    some = files[:: len(files) // LOOKUP_FILES + 1]
+    return sum(file_size(table.sparkSession, uri) for uri in some) * len(files) // max(len(some), 1)

@@ -17,7 +17,7 @@ from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
 from tallyward.year_end import final_bill
 from tests.support.clinic import Clinic
-from tests.support.compare import assert_matches_definition, bag, plan_of, settings
+from tests.support.compare import assert_matches_definition, bag, plan_of, settings, shuffles_of
 from tests.support.tables import write_tables
 
 # Under these, a few thousand rows behave like large tables: Spark broadcasts nothing unasked, and notices skew.
@@ -125,6 +125,13 @@ def test_the_charge_model_finds_copies_of_bills_and_payer_lines_without_a_sort(s
     assert not [step for step in plan.split("\n\n")[1:] if ") SortAggregate" in step and "tran_id" in step]
 
 
+def test_the_charge_model_shuffles_neither_names_nor_partial_sums_of_its_items(spark, messy, as_if_large):
+    shuffles = shuffles_of(build_charge_data(Sources.from_folder(spark, messy)))
+
+    moved = {name for shuffle in shuffles if "bill_no" in shuffle.columns for name in shuffle.columns}
+    assert "adjusted_amt" in moved and not moved & {"cpt_descr", "cpt_created_by", "insurance_plan", "sum"}
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
