@@ -10,7 +10,7 @@ from tallyward.functions.columns import ColumnLike, named
 from tallyward.functions.dates import month_start
 from tallyward.functions.flags import reported_day
 from tallyward.functions.money import as_totals, or_zero
-from tallyward.models.entities import bill_lines, bills, payer_lines, with_bill
+from tallyward.models.entities import bill_lines, bills, line_tasks, payer_lines, with_bill
 from tallyward.models.layout import AMOUNTS, CHARGE_ROW, LABELS, PAYER_LABELS, any_of, in_mart_layout
 from tallyward.models.lines import fold_lines, stage_lines, with_creators, with_texts
 from tallyward.models.masters import with_employee, with_party
@@ -24,7 +24,7 @@ from tallyward.models.measures import (
     with_totals,
 )
 from tallyward.models.patients import PATIENT_LABELS, with_known_patient, with_patient_keys, with_patient_labels
-from tallyward.models.payers import billing_order, with_balances, with_open_balance, with_paid
+from tallyward.models.payers import balanced_payers, billing_order, with_open_balance, with_paid
 from tallyward.operators.copies import expand_copies
 from tallyward.session import checkpoint
 from tallyward.sources import Source, Sources, open_sources
@@ -61,8 +61,7 @@ def build_charge_data(
         lines = _patient_lines(src, PATIENT_LABELS, openers)
     else:
         lines = fold_lines(with_patient_keys(billing_lines, src, "inner"))
-    tasks = src.tasks_for("billing_detail", "billing_subdetail")
-    items = _items(lines, with_balances(payer_lines(src), src)).repartition(tasks, *SHUFFLE_KEYS)
+    items = _items(lines, balanced_payers(src)).repartition(line_tasks(src), *SHUFFLE_KEYS)
     items = _with_payer_labels(with_texts(items, src) if billing_lines is None else items, src)
     sums = _sum_items(items, GROUP_KEYS + PAYER_LABELS, _all_measures(), *SPLIT_MEASURES)
     return in_mart_layout(with_aging(_with_names(sums, src, LABELS), as_of))
@@ -75,7 +74,7 @@ def itemized_charges(src: Sources, as_of: date | None = None, labels: Collection
     as in the model. That holds for the totals too: one is null only where all items belong to one side, so that the
     other side's part is 0.
     """
-    items = _items(_patient_lines(src, labels), with_balances(payer_lines(src), src))
+    items = _items(_patient_lines(src, labels), balanced_payers(src))
     if any_of(labels, *PAYER_LABELS):
         items = _with_payer_labels(items, src)
     keys = [name for name in GROUP_KEYS + PAYER_LABELS if name in items.columns]
@@ -129,7 +128,7 @@ def receivable_aging(spark: SparkSession, source: Source, as_of: date | None = N
 def _patient_lines(src: Sources, labels: Collection[str] = (), openers: DataFrame | None = None) -> DataFrame:
     """The folded billing lines of known patients, with what it takes to find ``labels``."""
     with_patient = with_patient_keys if any_of(labels, *PATIENT_LABELS) else with_known_patient
-    lines = stage_lines(src, with_patient(bills(src), src, "inner"), openers)
+    lines = stage_lines(src, with_patient(bills(src).drop("adjustment_bill"), src, "inner"), openers)
     return with_creators(lines, src) if any_of(labels, "bill_created_by", "cpt_created_by") else lines
 
 

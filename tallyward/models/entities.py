@@ -36,13 +36,35 @@ def bill_lines(src: Sources, where: Column | None = None, texts: Sequence[str] =
     return collapse_copies(lines, [*LINE_KEY, *texts], "line_copies")
 
 
-def payer_lines(src: Sources, where: Column | None = None) -> DataFrame:
+def payer_lines(src: Sources, where: Column | None = None, by_line: bool = False) -> DataFrame:
     """The distinct payer lines that meet ``where``, with their ``payer_copies``.
 
-    Their one text column becomes ``category_number``, so that copies are found by hashing, with no sort.
+    Their one text column becomes ``category_number``, so that copies are found by hashing, with no sort. With
+    ``by_line`` they are ``dealt_by_line``.
     """
     payers = _filtered(src["billing_subdetail"], where).withColumn("category_number", category_number())
-    return collapse_copies(payers.drop("ins_category"), PAYER_KEY, "payer_copies")
+    payers = payers.drop("ins_category")
+    return collapse_copies(dealt_by_line(payers, src) if by_line else payers, PAYER_KEY, "payer_copies")
+
+
+def dealt_by_line(rows: DataFrame, src: Sources) -> DataFrame:
+    """Bring the rows of a bill line together. No grouping within lines or join by line then needs another shuffle."""
+    return rows.repartition(line_tasks(src), *LINE_KEY)
+
+
+def line_tasks(src: Sources) -> int:
+    """The number of tasks that share the bill lines and their payers."""
+    return src.tasks_for("billing_detail", "billing_subdetail")
+
+
+def billed_lines(src: Sources, headers: DataFrame) -> DataFrame:
+    """The ``coded_lines`` of ``headers`` with all texts and the columns of their bill, ``dealt_by_line``.
+
+    Lines meet their bill as delivered, so that one more shuffle finds their copies and serves every join by line.
+    """
+    texts = [name for name, kind in headers.dtypes if kind == "string"]
+    lines = dealt_by_line(with_bill(src["billing_detail"], headers), src)
+    return _with_case(collapse_copies(lines, [*LINE_KEY, *LINE_TEXTS, *texts], "line_copies"), src, by_line=True)
 
 
 def coded_lines(src: Sources, where: Column | None = None, texts: Sequence[str] = ()) -> DataFrame:
@@ -78,8 +100,9 @@ def open_items(src: Sources) -> DataFrame:
     return items.selectExpr(*PAYER_KEY, "amount - amt_adjusted as open_amount")
 
 
-def _with_case(lines: DataFrame, src: Sources) -> DataFrame:
+def _with_case(lines: DataFrame, src: Sources, by_line: bool = False) -> DataFrame:
     cases = src["case_bill_detail"].withColumnRenamed("billing_id", "case_code")
+    cases = dealt_by_line(cases, src) if by_line else cases
     lines = lines.join(collapse_copies(cases, cases.columns, "case_copies"), LINE_KEY, "left")
     return lines.withColumn("lookup_code", F.expr("coalesce(billing_id, case_code)"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import utc_day
 from tallyward.functions.flags import is_adjustment_bill, reported_code, reported_day
-from tallyward.models.entities import bills, coded_lines, procedure_rows, with_bill
+from tallyward.models.entities import billed_lines, bills, dealt_by_line, procedure_rows
 from tallyward.models.fees import fee_calendar, with_fee
 from tallyward.models.masters import with_code, with_creator
 from tallyward.operators.copies import expand_copies
@@ -52,11 +52,10 @@ def stage_lines(src: Sources, headers: DataFrame | None = None, openers: DataFra
     ``headers`` can be some of the ``bills``, whose further columns are passed through. If ``src`` holds only a part
     of the history, ``openers`` must give the ``opening_lines`` of all of it.
     """
-    flags = (opening_lines(src) if openers is None else openers).groupBy(LINE_KEY).agg(
+    flags = dealt_by_line(opening_lines(src) if openers is None else openers, src).groupBy(LINE_KEY).agg(
         F.expr("bool_or(scope = 'patient_id') as opens_patient"), F.expr("bool_or(scope = 'ref_id') as opens_visit")
     )
-    lines = coded_lines(src, texts=["form_flag", "resp_party_type"]).join(flags, LINE_KEY, "left")
-    billed = with_bill(lines, bills(src) if headers is None else headers)
+    billed = billed_lines(src, bills(src) if headers is None else headers).join(flags, LINE_KEY, "left")
     known = with_code(billed, src, "procedure", "lookup_code", "inner", cpt_descr="descr")
     deliveries = F.expr("line_copies * bill_copies * coalesce(case_copies, 1)")
     return with_fee(known, src, fee_calendar(src)).withColumns(

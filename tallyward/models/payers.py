@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.flags import is_patient_line, moves_money, payer_class
 from tallyward.functions.money import as_totals
-from tallyward.models.entities import open_items, payer_lines
+from tallyward.models.entities import dealt_by_line, open_items, payer_lines
 from tallyward.models.payments import applications
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import join_parent
@@ -15,6 +15,9 @@ from tallyward.sources.schemas import LINE_KEY, PAYER_KEY
 # The patient is billed after insurer lines up to this number, and before the re-billed ones above it.
 PATIENT_TURN = 999
 
+# What one of the ``paying_applications`` has paid.
+PAID = "amount * receipt_rows"
+
 
 def payer_line_order(spark: SparkSession, source: Source) -> DataFrame:
     """Every payer line with its class and its place in the billing order of its bill line."""
@@ -45,13 +48,25 @@ def with_balances(payers: DataFrame, src: Sources) -> DataFrame:
     return with_paid(with_open_balance(payers, src), src)
 
 
+def balanced_payers(src: Sources) -> DataFrame:
+    """The payer lines ``with_balances``, but ``dealt_by_line``, so that they reach their bill line in one shuffle."""
+    payers = payer_lines(src, by_line=True)
+    parts = [("open_balance", open_items(src), "open_amount"), ("paid", paying_applications(src), PAID)]
+    for name, rows, amount in parts:
+        rows = dealt_by_line(rows.dropna(subset=PAYER_KEY), src)
+        sums = rows.groupBy(PAYER_KEY).agg(F.expr(f"sum({amount}) as amount"))
+        by_payer = sums.groupBy(LINE_KEY).agg(F.expr("map_from_entries(collect_list(struct(line_id, amount))) as sums"))
+        payers = payers.join(by_payer, LINE_KEY, "left").withColumn(name, F.expr("sums[line_id]")).drop("sums")
+    return payers
+
+
 def with_open_balance(payers: DataFrame, src: Sources) -> DataFrame:
     open_balances = open_items(src).groupBy(PAYER_KEY).agg(F.expr("sum(open_amount) as open_balance"))
     return payers.join(open_balances, PAYER_KEY, "left")
 
 
 def with_paid(payers: DataFrame, src: Sources) -> DataFrame:
-    paid = paying_applications(src).groupBy(PAYER_KEY).agg(F.expr("sum(amount * receipt_rows) as paid"))
+    paid = paying_applications(src).groupBy(PAYER_KEY).agg(F.expr(f"sum({PAID}) as paid"))
     return payers.join(paid, PAYER_KEY, "left")
 
 

@@ -26,6 +26,7 @@ class Sources:
         self.spark = spark
         self._open_table = cache(open_table)
         self._small: dict[str, bool] = {}
+        self._bytes_of = cache(lambda name: _estimated_bytes(self[name]))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -56,7 +57,7 @@ class Sources:
 
     def tasks_for(self, *names: str) -> int:
         """How many tasks should share the rows of these tables, so that a task's part does not grow with them."""
-        sizes = [_estimated_bytes(self[name]) for name in names]
+        sizes = [self._bytes_of(name) for name in names]
         least = self.spark.sparkContext.defaultParallelism
         if not all(sizes):
             least = max(least, int(self.spark.conf.get("spark.sql.shuffle.partitions")))

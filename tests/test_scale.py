@@ -132,6 +132,13 @@ def test_the_charge_model_shuffles_neither_names_nor_partial_sums_of_its_items(s
     assert "adjusted_amt" in moved and not moved & {"cpt_descr", "cpt_created_by", "insurance_plan", "sum"}
 
 
+def test_the_mart_shuffles_bill_lines_three_times_and_payer_lines_twice(spark, messy, as_if_large):
+    shuffles = shuffles_of(final_bill(spark, messy))
+
+    assert sum("resp_party_type" in shuffle.columns for shuffle in shuffles) == 3
+    assert sum("adjusted_amt" in shuffle.columns for shuffle in shuffles) == 2
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
