@@ -12,6 +12,7 @@ from tallyward.models.receipts import receipt_payer_labels
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import broadcast_if_small, join_parent
 from tallyward.operators.running import running_sum
+from tallyward.plans.units import within
 from tallyward.receivables.insurers import collection_worklist
 from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
@@ -139,6 +140,16 @@ def test_the_mart_shuffles_bill_lines_three_times_and_payer_lines_twice(spark, m
     assert sum("adjusted_amt" in shuffle.columns for shuffle in shuffles) == 2
 
 
+def test_rows_outside_the_changed_units_are_not_shuffled(spark, as_if_large):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) as patient_id", "id as bill_no")
+    units = rows.where("bill_no < 3").withColumn("row_type", F.lit("C"))
+
+    found = within(rows, checkpoint(units), "C", ["patient_id", "bill_no"])
+
+    assert sum(shuffle.rows for shuffle in shuffles_of(found)) < 50
+    assert bag(found) == {(None, 0): 1, (1, 1): 1, (2, 2): 1}
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
