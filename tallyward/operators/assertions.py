@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.joins import join_parent
+from tallyward.operators.joins import join_parent, stack
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -39,10 +39,20 @@ def orphaned_rows(children: DataFrame, column: str, parents: DataFrame, parent_c
     return join_parent(children.where(F.col(column).isNotNull()), known, [column], "left_anti")
 
 
-def orphaned_keys(children: DataFrame, key: Sequence[str], parents: DataFrame, parent_key: Sequence[str]) -> DataFrame:
-    """The children's keys that no parent has, with their ``row_count``. Keys with a null pass."""
-    known = parents.select(*parent_key).toDF(*key).distinct()
-    return _count_by(children, key).join(known, list(key), "left_anti")
+def orphaned_keys(
+    children: DataFrame, key: Sequence[str], parents: DataFrame, parent_key: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """The children's keys that no parent has, with their ``row_count``. Keys with a null pass.
+
+    Both sides are counted in one grouping, so a task holds each key once and sorts nothing. Keys with only a few rows
+    each gain nothing from a count before the shuffle; with ``tasks`` they are first dealt out to that many.
+    """
+    held = parents.select(*parent_key).toDF(*key).withColumn("_is_parent", F.lit(True))
+    both = _with_whole_key(stack([children.select(*key), held]), key)
+    if tasks:
+        both = both.repartition(tasks, *key)
+    counted = both.groupBy(*key).agg(F.count("*").alias("row_count"), F.count("_is_parent").alias("_parents"))
+    return counted.where("_parents = 0").drop("_parents")
 
 
 def reference_counts(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:

@@ -95,8 +95,13 @@ def relationship_failures(spark: SparkSession, source: Source) -> DataFrame:
     """The foreign keys that lead nowhere, and how many child rows hold each."""
     src = open_sources(spark, source)
     src = src.with_tables(plans=parties(src, "plan"))
+
+    def tasks(child: str, key: Sequence[str], parent: str) -> int | None:
+        # A line or payer line has few children; a patient, plan, bill or receipt can have any number.
+        return src.tasks_for(child, parent) if len(key) > 1 else None
+
     return stack(
-        orphaned_keys(src[child], key, src[parent], parent_key).selectExpr(
+        orphaned_keys(src[child], key, src[parent], parent_key, tasks(child, key, parent)).selectExpr(
             f"'{relation}' as relation", *_key_as(key, "parent_id"), "row_count as child_rows"
         )
         for relation, (child, key, parent, parent_key) in RELATIONS.items()

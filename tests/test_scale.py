@@ -13,6 +13,7 @@ from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import broadcast_if_small, join_parent
 from tallyward.operators.running import running_sum
 from tallyward.plans.units import within
+from tallyward.quality.source_rules import relationship_failures
 from tallyward.receivables.insurers import collection_worklist
 from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
@@ -150,6 +151,16 @@ def test_rows_outside_the_changed_units_are_not_shuffled(spark, as_if_large):
     assert bag(found) == {(None, 0): 1, (1, 1): 1, (2, 2): 1}
 
 
+def test_references_are_checked_without_a_sort_by_more_tasks_as_tables_grow(spark, messy, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyward.sources.tables.file_size", lambda spark, uri: 32 * 1024**2)
+
+    failures = relationship_failures(spark, messy)
+
+    assert min(shuffle.partitions for shuffle in shuffles_of(failures) if "line_id" in shuffle.columns) > 20
+    assert "Sort" not in plan_of(failures)
+    assert_matches_definition(failures, "relationship_failures", messy)
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
