@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.flags import moves_money
 from tallyward.functions.money import or_zero, total
 from tallyward.operators.joins import join_parent
+from tallyward.operators.screens import likely_matches
 from tallyward.sources import Sources
 
 
@@ -56,7 +57,12 @@ def latest_versions(receipts: DataFrame) -> DataFrame:
 
 
 def unapplied_payments(src: Sources, payer: Column) -> DataFrame:
-    """Current payments of one kind of payer with money that is neither applied nor refunded, as ``credit``."""
+    """Current payments of one kind of payer with money that is neither applied nor refunded, as ``credit``.
+
+    Most receipts never had such money in any version, and are dropped before versions are sorted and compared.
+    """
     receipts = src["receipt_detail"].drop("note")
     credit = or_zero("unapply_amount") - or_zero("refund_amount")
-    return latest_versions(receipts).withColumn("credit", credit).where(payer & moves_money() & (credit > 0))
+    unapplied = payer & moves_money() & (credit > 0)
+    versions = likely_matches(receipts, receipts.where(unapplied), ["receipt_id"])
+    return latest_versions(versions).withColumn("credit", credit).where(unapplied)

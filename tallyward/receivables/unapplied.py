@@ -8,6 +8,7 @@ from tallyward.functions.money import total
 from tallyward.models.entities import bills, open_items
 from tallyward.models.payments import unapplied_payments
 from tallyward.operators.allocation import allocate_oldest_first
+from tallyward.operators.screens import likely_matches
 from tallyward.sources import Source, open_sources
 from tallyward.sources.schemas import BILL_KEY
 
@@ -20,12 +21,13 @@ def unapplied_cash_allocation(spark: SparkSession, source: Source) -> DataFrame:
         .where("patient_id is not null")
         .selectExpr("patient_id", "receipt_id", "receipt_date as day", "credit as amount")
     )
+    owed = open_items(src).where(is_patient_line())
+    headers = likely_matches(src["billing_header"], owed, BILL_KEY)
+    open_bills = src.with_tables(billing_header=headers.repartition(src.tasks_for("billing_aging"), *BILL_KEY))
     debts = (
-        open_items(src)
-        .where(is_patient_line())
-        .groupBy(BILL_KEY)
+        owed.groupBy(BILL_KEY)
         .agg(total("open_amount").alias("amount"))
-        .join(bills(src, F.col("patient_id").isNotNull()), BILL_KEY)
+        .join(bills(open_bills, F.col("patient_id").isNotNull()), BILL_KEY)
         .withColumnRenamed("service_from", "day")
     )
     return allocate_oldest_first(credits, debts, ["patient_id"], ["receipt_id"], BILL_KEY)

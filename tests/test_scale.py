@@ -15,6 +15,7 @@ from tallyward.operators.running import running_sum
 from tallyward.plans.units import within
 from tallyward.quality.source_rules import relationship_failures
 from tallyward.receivables.insurers import collection_worklist
+from tallyward.receivables.unapplied import unapplied_cash_allocation
 from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
 from tallyward.year_end import final_bill
@@ -161,6 +162,19 @@ def test_references_are_checked_without_a_sort_by_more_tasks_as_tables_grow(spar
     assert_matches_definition(failures, "relationship_failures", messy)
 
 
+def test_settled_bills_and_applied_receipts_are_not_shuffled_for_allocation(spark, folder_of, as_if_large, monkeypatch):
+    clinic = Clinic().bill(0).line().payer().owed(70).receipt(0, paid_by="P", patient_id=1, unapply_amount=50)
+    for number in range(1, 500):
+        clinic.bill(number).receipt(number, paid_by="P", patient_id=1, unapply_amount=0)
+    source = folder_of(clinic.tables)
+    assert bag(unapplied_cash_allocation(spark, source)) == {(1, 0, 0, 50): 1}
+
+    monkeypatch.setattr("tallyward.receivables.unapplied.allocate_oldest_first", lambda *arguments: arguments[:2])
+
+    for side in unapplied_cash_allocation(spark, source):
+        assert sum(shuffle.rows for shuffle in shuffles_of(side)) < 50
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
