@@ -33,6 +33,9 @@ VALUE_COLUMNS = """
     bill_created_by cpt_created_by billheader_created_date billdetail_created_date
 """.split()
 
+# The columns that ``with_texts`` looks up, and the key of each.
+TEXT_KEYS = {"cpt_descr": "lookup_code", "bill_created_by": "bill_createdby_id", "cpt_created_by": "createdby_id"}
+
 # Each row number, and the column within whose values it counts.
 ROW_NUMBERS = {"rowid": "tran_id", "ref_rowid": "ref_id", "patient_rowid": "patient_id"}
 
@@ -43,7 +46,7 @@ PAGE_KEY = ["tran_id", "page"]
 
 def build_billing_lines(src: Sources) -> DataFrame:
     """The model with all its rows."""
-    return spell_out(with_creators(stage_lines(src), src))
+    return with_texts(spell_out(stage_lines(src)), src).select(*VALUE_COLUMNS, *ROW_NUMBERS)
 
 
 def stage_lines(src: Sources, headers: DataFrame | None = None, openers: DataFrame | None = None) -> DataFrame:
@@ -87,12 +90,14 @@ def with_texts(lines: DataFrame, src: Sources) -> DataFrame:
 def spell_out(folded: DataFrame) -> DataFrame:
     """All rows that the folded lines stand for, numbered within their bill, visit and patient's history.
 
-    Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page.
+    Only row counts per page are put in order of visit and patient; the wide rows are sorted within a page. They have
+    the ``TEXT_KEYS`` in place of the texts.
     """
-    own = [name for name in VALUE_COLUMNS if name != "allowed_amt"]
+    values = [TEXT_KEYS.get(name, name) for name in VALUE_COLUMNS]
+    own = [name for name in values if name != "allowed_amt"]
     lines = checkpoint(
         folded.select(*own, "deliveries", F.inline_outer("fees")).selectExpr(
-            *VALUE_COLUMNS, f"shiftright(sr_id, {PAGE_BITS}) as page", "deliveries * coalesce(fee_copies, 1) as copies"
+            *values, f"shiftright(sr_id, {PAGE_BITS}) as page", "deliveries * coalesce(fee_copies, 1) as copies"
         )
     )
     so_far = Window.partitionBy(PAGE_KEY).orderBy("sr_id", "allowed_amt").rowsBetween(Window.unboundedPreceding, 0)
@@ -100,7 +105,7 @@ def spell_out(folded: DataFrame) -> DataFrame:
     placed = lines.join(_rows_before(pages), PAGE_KEY).withColumn("through_line", F.sum("copies").over(so_far))
     rows = expand_copies(placed, "copies", at_most=pages.agg(F.max("page_rows")).first()[0] or 0)
     numbers = [f"before_{number} + through_line - copies + copy as {number}" for number in ROW_NUMBERS]
-    return rows.selectExpr(*VALUE_COLUMNS, *numbers)
+    return rows.selectExpr(*values, *numbers)
 
 
 def fold_lines(billing_lines: DataFrame) -> DataFrame:

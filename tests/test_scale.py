@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyward.models.charges import build_charge_data, itemized_charges
 from tallyward.models.entities import bill_lines, bills, with_bill
+from tallyward.models.lines import build_billing_lines
 from tallyward.models.receipts import receipt_payer_labels
 from tallyward.operators.copies import expand_copies
 from tallyward.operators.joins import broadcast_if_small, join_parent
@@ -175,6 +176,12 @@ def test_settled_bills_and_applied_receipts_are_not_shuffled_for_allocation(spar
         assert sum(shuffle.rows for shuffle in shuffles_of(side)) < 50
 
 
+def test_bill_lines_are_numbered_before_their_texts_are_looked_up(spark, messy, as_if_large):
+    shuffles = shuffles_of(build_billing_lines(Sources.from_folder(spark, messy)))
+
+    assert not {name for shuffle in shuffles for name in shuffle.columns} & {"cpt_descr", "cpt_created_by"}
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
