@@ -19,7 +19,7 @@ from tallyward.receivables.insurers import collection_worklist
 from tallyward.receivables.unapplied import unapplied_cash_allocation
 from tallyward.session import checkpoint, shared_folder
 from tallyward.sources import Sources
-from tallyward.year_end import final_bill
+from tallyward.year_end import CLOSING_DAY, final_bill
 from tests.support.clinic import Clinic
 from tests.support.compare import assert_matches_definition, bag, plan_of, settings, shuffles_of
 from tests.support.tables import write_tables
@@ -182,6 +182,15 @@ def test_bill_lines_are_numbered_before_their_texts_are_looked_up(spark, messy,
     assert not {name for shuffle in shuffles for name in shuffle.columns} & {"cpt_descr", "cpt_created_by"}
 
 
+def test_published_bill_lines_are_shuffled_once_to_their_payers_and_once_to_their_group(spark, messy, as_if_large):
+    src = Sources.from_folder(spark, messy)
+
+    charges = build_charge_data(src, CLOSING_DAY, checkpoint(build_billing_lines(src)))
+
+    assert sum(len(shuffle.columns) > 20 for shuffle in shuffles_of(charges)) == 2
+    assert_matches_definition(charges, "charge_data", messy)
+
+
 def test_children_without_a_key_are_dealt_over_all_tasks(spark, as_if_large):
     children = spark.range(800).selectExpr("id", "if(id = 0, 0L, null) as key")
     parents = spark.range(1).selectExpr("id as key", "7 as label")
