@@ -21,7 +21,7 @@ from tallyward.llm.documents import keyed_rows, keyed_texts
 from tallyward.llm.overlap import overlapping_pairs
 from tallyward.llm.sharing import shared_hashes
 from tallyward.llm.shingles import are_similar, shingle_column, shingle_sets
-from tallyward.llm.sketches import sketch_column, thinned_postings
+from tallyward.llm.sketches import thinned_postings, token_sketches
 from tallyward.operators.components import connected_components
 from tallyward.operators.joins import join_parent
 from tallyward.operators.screens import likely_matches, screen
@@ -59,7 +59,8 @@ def similar_sets(
     # Sets that differ and are similar have at least threshold / (1 - threshold) shingles in common.
     overlap = OVERLAP if threshold == 1 else min(OVERLAP, math.ceil(threshold / (1 - threshold)))
     texts = keyed_texts(docs)
-    members = checkpoint(_prefixes(shared_hashes(texts, partial(shingle_sets, width=width)), threshold, overlap))
+    ranked = shared_hashes(texts, partial(shingle_sets, width=width), token_sketches)
+    members = checkpoint(_prefixes(ranked, threshold, overlap))
     candidates = checkpoint(_candidates(members, threshold, overlap, longest_list))
     sets = checkpoint(
         likely_matches(texts, candidates, ["key"])
@@ -136,7 +137,7 @@ def _prefixes(ranked: DataFrame, threshold: Fraction, overlap: int) -> DataFrame
         F.slice("tokens", 1, shared).alias("prefix"),
         (total / length).alias("typical"),
         (F.col("size") - F.size("tokens")).alias("own"),
-        sketch_column(F.when(shared >= overlap, F.col("tokens"))).alias("sketch"),
+        F.when(shared >= overlap, F.col("sketch")).alias("sketch"),
     )
 
 

@@ -62,12 +62,17 @@ class Routing(NamedTuple):
         return np.uint64 if self.part_bits else np.uint32
 
 
-def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) -> DataFrame:
+def shared_hashes(
+    texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged], sketches_of: Callable[[pa.Array], pa.Array] | None = None
+) -> DataFrame:
     """For each row of (``key``, ``text``), what it shares of the hashes that ``hashes_of`` gives for its text.
 
     Returns ``key``, ``size`` (how many hashes), ``fingerprint`` (their sum), and the arrays ``tokens`` and
     ``counts`` of those that occur twice or more, by rising count and token. A token is the low 32 to 52 bits of a
     hash, more for a larger corpus. So a few hashes pass for shared and are not, but no shared one is missed.
+
+    With ``sketches_of``, the binary that it makes of each row's ``tokens`` is returned as ``sketch``. A UDF on the
+    result would start a second Python worker on every core, and executors keep their workers for all later jobs.
     """
     spark = texts.sparkSession
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -77,12 +82,17 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
     member = f"key {texts.schema['key'].dataType.simpleString()}, size bigint, fingerprint bigint"
     parcel = f"""shard int, batch bigint, tokens binary, holders binary, counts binary,
                  members array<struct<{member}>>, repeats binary"""
+    result = f"{member}, tokens array<bigint>, counts array<bigint>" + (", sketch binary" if sketches_of else "")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for part in chunk_slices(rows["text"], BATCH_BYTES, 2**TEXT_BITS):
                 yield _ask(rows[part], hashes_of, routing)
 
+    def deal(batch: pa.Table) -> pa.Table:
+        dealt = _deal(batch, routing)
+        return dealt.append_column("sketch", sketches_of(dealt["tokens"].combine_chunks())) if sketches_of else dealt
+
     # Answers name a text by its place in a batch. The sort makes a task that runs again form the same batches.
     numbered = texts.sortWithinPartitions("key").withColumn("number", F.monotonically_increasing_id())
     parcels = numbered.mapInArrow(ask, parcel)
@@ -93,9 +103,7 @@ def shared_hashes(texts: DataFrame, hashes_of: Callable[[pa.Array], Ragged]) ->
     else:
         answers = parcels.repartitionById(routing.tasks, "shard").groupBy("shard").applyInArrow(_count, parcel)
     returned = answers.withColumn("origin", F.expr(PARTITION_OF_BATCH)).repartitionById(routing.tasks, "origin")
-    return returned.groupBy("origin", "batch").applyInArrow(
-        lambda batch: _deal(batch, routing), f"{member}, tokens array<bigint>, counts array<bigint>"
-    )
+    return returned.groupBy("origin", "batch").applyInArrow(deal, result)
 
 
 def _count_in_parts(parcels: DataFrame, routing: Routing) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import bounds_of, from_blobs, from_lists, owners, to_blobs
@@ -23,18 +23,14 @@ LONGEST_THINNED = 8192
 WORDS_AT_ONCE = 2**17
 
 
-def sketch_column(tokens: Column) -> Column:
-    """The sketch of an array of tokens: a power of two of 64-bit words, with about a bit for each token."""
-
-    def sketches(lists: pa.Array) -> pa.Array:
-        values, bounds = from_lists(lists)
-        widths = 2 ** np.ceil(np.log2(np.clip(np.diff(bounds) / 64, 1, SKETCH_WORDS))).astype(np.int64)
-        starts, owner = bounds_of(widths), owners(bounds)
-        words = np.zeros(starts[-1], np.int64)
-        np.bitwise_xor.at(words, starts[owner] + (values >> 6) % widths[owner], 1 << (values & 63))
-        return to_blobs(words, starts)
-
-    return F.arrow_udf(sketches, "binary")(tokens)
+def token_sketches(tokens: pa.Array) -> pa.Array:
+    """The sketch of each array of tokens: a power of two of 64-bit words, with about a bit for each token."""
+    values, bounds = from_lists(tokens)
+    widths = 2 ** np.ceil(np.log2(np.clip(np.diff(bounds) / 64, 1, SKETCH_WORDS))).astype(np.int64)
+    starts, owner = bounds_of(widths), owners(bounds)
+    words = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(words, starts[owner] + (values >> 6) % widths[owner], 1 << (values & 63))
+    return to_blobs(words, starts)
 
 
 def thinned_postings(sets: DataFrame, threshold: Fraction, longest_list: int) -> DataFrame:

@@ -1,7 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import ctypes
 import json
 import os
+import sys
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -51,9 +53,20 @@ def token_pieces(
                 ended = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _pieces(part["doc_id"], *ended, capacity)
 
+    def cut_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        _release_memory()
+
     valid = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
     texts = valid.select("doc_id", text_bytes().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut_and_release, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses a Python worker, which would else stay at its largest."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -98,9 +111,11 @@ def _by_text(tokenizer: Tokenizer, chunks: list[pa.Array]) -> Iterator[Ragged]:
 
 def _by_word(tokenizer: Tokenizer, chunks: list[pa.Array], word_leads: np.ndarray) -> Iterator[Ragged]:
     """The same ids several times faster, since each distinct word of the batch is encoded only once."""
-    split = [_split(chunk, word_leads) for chunk in chunks]
-    coded = pa.chunked_array([words for words, _ in split]).dictionary_encode().chunks
+    split, word_bounds = zip(*(_split(chunk, word_leads) for chunk in chunks))
+    coded = pa.chunked_array(split).dictionary_encode().chunks
     distinct = coded[0].dictionary.cast(pa.string())
+    del split
+    _release_memory()
 
     def encode(words: pa.Array) -> np.ndarray:
         [encoding] = tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
@@ -113,7 +128,7 @@ def _by_word(tokenizer: Tokenizer, chunks: list[pa.Array], word_leads: np.ndarra
     spans[used] = [len(tokenizer.id_to_token(token)) for token in used.tolist()]
     firsts = np.searchsorted(bounds_of(spans[ids]), from_blobs(distinct)[1])
     sizes = np.diff(firsts)
-    for (_, bounds), words in zip(split, coded):
+    for bounds, words in zip(word_bounds, coded):
         words = words.indices.to_numpy()
         yield ids[ranges(firsts[words], sizes[words])], bounds_of(sizes[words])[bounds]
 

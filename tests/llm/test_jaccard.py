@@ -10,7 +10,7 @@ from tallyward.llm.jaccard import first_documents, near_duplicate_groups, simila
 from tallyward.llm.overlap import cheapest_boundary, overlapping_pairs
 from tallyward.session import checkpoint
 from tests.llm.corpus import documents, lowered, prose, with_odd_rows, words_of
-from tests.support.compare import bag, settings, shuffles_of
+from tests.support.compare import bag, python_workers_of, settings, shuffles_of
 from tests.support.tables import frame
 
 
@@ -118,5 +118,19 @@ def test_documents_without_a_near_copy_are_kept_without_a_shuffle(spark, dice):
     assert bag(firsts.select("doc_id", "text")) == Counter(rows)
 
 
+def test_no_task_needs_a_second_python_worker(spark, dice, monkeypatch):
+    docs, workers = documents(spark, list(enumerate(families(dice)))), []
+    store = type(docs).checkpoint
+
+    def counting(rows):
+        workers.append(python_workers_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(type(docs), "checkpoint", counting)
+    checkpoint(first_documents(docs, near_duplicate_groups(docs)))
+
+    assert max(workers) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

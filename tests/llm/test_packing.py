@@ -1,10 +1,12 @@
 import json
 import os
+import re
 from collections import Counter
 from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,6 +51,21 @@ def test_a_tokenizer_that_truncates_still_gives_whole_texts(spark, tmp_path):
     assert bag(pieces) == Counter(expected_pieces(rows, path, 2048))
 
 
+def test_a_task_gives_back_the_memory_in_which_it_has_tokenized(spark, dice, monkeypatch):
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    docs = documents(spark, [])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    task, texts = token_pieces(docs), [prose(dice, 500).encode() for _ in range(100)] * 60
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    pa.default_memory_pool().release_unused()
+    before = resident_mb()
+
+    assert sum(map(len, task([batch]))) == len(texts)
+    assert resident_mb() - before < 20
+
+
 def test_packed_sequences_hold_every_piece_without_gaps(spark, dice):
     rows = with_odd_rows([prose(dice, dice.randrange(1, 80)) for _ in range(200)] + ["a common text"] * 100)
     pieces = checkpoint(token_pieces(documents(spark, rows), capacity=128).selectExpr("*", "1 as offset", "2 as row"))

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and reading query plans."""
 
 import io
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -77,6 +78,21 @@ def shuffles_of(rows: DataFrame) -> list[Shuffle]:
     return found
 
 
+def python_workers_of(rows: DataFrame) -> int:
+    """The most Python workers that one task of the plan needs at once: one for each Python step between shuffles."""
+
+    def needs(step) -> list[int]:
+        """The workers of the step's own task, then those of all steps below it."""
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return needs(step.initialPlan())
+        below = [needs(step.children().apply(at)) for at in range(step.children().size())]
+        together = max if step.nodeName() == "Union" else sum
+        own = together(child[0] for child in below) + bool(re.search("Python|Arrow|Pandas", step.nodeName()))
+        return [0 if step.nodeName().endswith("Exchange") else own, *map(max, below)]
+
+    return max(needs(rows._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]):
     """Run a block under other session settings."""
